@@ -44,7 +44,11 @@ def identity_profile(registry: DataFrame, pairs: DataFrame, thresholds=THRESHOLD
     Missing values are written as zero throughout, as the profile export expects: a null age or a
     missing symbol or Ensembl id reads ``'0'``.
     """
-    counts = threshold_counts(pairs, thresholds, two_way)
+    return profile_from_counts(registry, threshold_counts(pairs, thresholds, two_way), thresholds)
+
+
+def profile_from_counts(registry: DataFrame, counts: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
+    """Attach (gene, age) threshold counts to every registry gene, writing missing values as zero."""
     genes = registry.select("hgnc_id", "symbol", "ensembl_gene_id")
     joined = genes.join(counts, genes["hgnc_id"] == counts[GENE], "left")
     zero = F.lit("0")

@@ -105,3 +105,14 @@ def output_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/genedup-scratch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but yields a plain file scan, which joins cleanly with
+    other reads of the same data (iterative jobs join each round's result with earlier ones).
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
