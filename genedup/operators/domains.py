@@ -126,6 +126,9 @@ def domain_cooccurrence(registry: DataFrame, domains: DataFrame, min_genes: int
 
 ISSUES = ("null", "blank", "padded", "lower_case", "unknown_gene")
 
+# Leading or trailing white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE_EDGE = "^[ \\t\\n\\x0B\\f\\r]|[ \\t\\n\\x0B\\f\\r]$"
+
 
 def domain_id_anomalies(registry: DataFrame, domains: DataFrame) -> DataFrame:
     """Rows per (issue, column) whose id would be lost or split by exact matching.
@@ -142,7 +145,7 @@ def domain_id_anomalies(registry: DataFrame, domains: DataFrame) -> DataFrame:
         after_prefix = F.substring(c, 6, 1 << 30) if col == "hgnc_id" else c
         tests[("null", col)] = c.isNull()
         tests[("blank", col)] = c == F.lit("")
-        tests[("padded", col)] = nonempty & c.rlike(r"^\s|\s$")
+        tests[("padded", col)] = nonempty & c.rlike(WHITESPACE_EDGE)
         tests[("lower_case", col)] = nonempty & after_prefix.rlike("[a-z]")
     hg = F.col("hgnc_id")
     tests[("unknown_gene", "hgnc_id")] = hg.isNotNull() & (hg != F.lit("")) & F.col("_known").isNull()

@@ -51,11 +51,16 @@ class Corpus:
         self.sizes = self.terms.groupBy("entrez_id", "ontology").agg(F.count(F.lit(1)).alias("n_terms"))
 
 
-def scoring_pairs(pairs: DataFrame) -> DataFrame:
-    """Distinct directed (entrez_gene, entrez_paralog) with both ends present and different, both directions."""
-    p = pairs.select("entrez_gene", "entrez_paralog").where(
+def requested_pairs(pairs: DataFrame) -> DataFrame:
+    """Distinct (entrez_gene, entrez_paralog) with both ends present and different."""
+    return pairs.select("entrez_gene", "entrez_paralog").where(
         F.col("entrez_gene").isNotNull() & F.col("entrez_paralog").isNotNull()
-        & (F.col("entrez_gene") != F.col("entrez_paralog")))
+        & (F.col("entrez_gene") != F.col("entrez_paralog"))).distinct()
+
+
+def scoring_pairs(pairs: DataFrame) -> DataFrame:
+    """The requested pairs in both directions: each direction contributes one half sum."""
+    p = requested_pairs(pairs)
     rev = p.select(F.col("entrez_paralog").alias("entrez_gene"), F.col("entrez_gene").alias("entrez_paralog"))
     return p.unionByName(rev).distinct()
 
@@ -82,7 +87,7 @@ def best_match_average(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     size_a = corpus.sizes.select(F.col("entrez_id").alias("entrez_gene"), "ontology", F.col("n_terms").alias("n_a"))
     size_b = corpus.sizes.select(F.col("entrez_id").alias("entrez_paralog"), "ontology",
                                  F.col("n_terms").alias("n_b"))
-    scorable = directed.join(size_a, "entrez_gene").join(size_b, ["entrez_paralog", "ontology"])
+    scorable = requested_pairs(pairs).join(size_a, "entrez_gene").join(size_b, ["entrez_paralog", "ontology"])
     halves = half_sums(directed, corpus)
     forward = halves.withColumnRenamed("half", "h_ab")
     backward = halves.select(F.col("entrez_gene").alias("entrez_paralog"), F.col("entrez_paralog").alias("entrez_gene"),
@@ -106,9 +111,7 @@ def pair_go_similarity(pairs: DataFrame, corpus: Corpus, branches=BRANCHES) -> D
 
 def needed_term_pairs(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """Distinct (ontology, term_a, term_b) over every scorable pair: the first gene's terms times the second's."""
-    base = pairs.select("entrez_gene", "entrez_paralog").where(
-        F.col("entrez_gene").isNotNull() & F.col("entrez_paralog").isNotNull()
-        & (F.col("entrez_gene") != F.col("entrez_paralog"))).distinct()
+    base = requested_pairs(pairs)
     ta = corpus.graph_terms.select(F.col("entrez_id").alias("entrez_gene"), "ontology", F.col("term").alias("term_a"))
     tb = corpus.graph_terms.select(F.col("entrez_id").alias("entrez_paralog"), "ontology",
                                    F.col("term").alias("term_b"))
