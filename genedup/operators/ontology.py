@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genedup.session import checkpoint_root, materialize
+from genedup.session import checkpoint_root, materialize_path, remove_scratch
 
 BRANCHES = ("BP", "MF", "CC")
 ELECTRONIC = "IEA"
@@ -53,36 +53,66 @@ def branch_terms(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """(rows, sum of distance): equal between two rounds exactly when a monotone doubling step changed nothing."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum("distance").alias("s")).first()
+    return row["n"], row["s"]
+
+
+def path_doubling(base: DataFrame, keep: str, label: str, max_rounds: int = 10000) -> DataFrame:
+    """Close (ontology, term, ancestor, distance) rows under path composition, keeping the min or max distance.
+
+    ``base`` holds every reflexive row at distance 0 and every edge at distance 1. Each round joins the
+    table with itself on ``x.ancestor = y.term``; because reflexive rows are present, a round keeps
+    what it had and adds every path made of two known paths, so after k rounds all paths of up to 2^k
+    edges are covered and the loop ends after about log2(depth) rounds. With ``keep="min"`` the
+    result is the shortest distance between every reachable pair. With ``keep="max"`` it is the
+    longest, which is only finite on a graph without cycles, so callers remove cycles first.
+
+    Rows only get added and distances only move one way, so the (row count, distance sum) pair of a
+    round equals the previous one exactly when nothing changed. Each round is written as a table in
+    the shared checkpoint folder, which cuts the lineage; the previous round's table is then removed.
+    More than ``max_rounds`` rounds raises instead of returning a truncated result.
+    """
+    agg = F.min if keep == "min" else F.max
+    keys = ["ontology", "term", "ancestor"]
+    reached, path = materialize_path(base.groupBy(*keys).agg(agg("distance").cast("int").alias("distance")), label)
+    fingerprint = _fingerprint(reached)
+    for _ in range(max_rounds):
+        x, y = reached.alias("x"), reached.alias("y")
+        composed = (x.join(y, (F.col("x.ontology") == F.col("y.ontology")) & (F.col("x.ancestor") == F.col("y.term")))
+                    .select(F.col("x.ontology").alias("ontology"), F.col("x.term").alias("term"),
+                            F.col("y.ancestor").alias("ancestor"),
+                            (F.col("x.distance") + F.col("y.distance")).alias("distance")))
+        nxt, nxt_path = materialize_path(composed.groupBy(*keys).agg(agg("distance").alias("distance")), label)
+        nxt_fingerprint = _fingerprint(nxt)
+        remove_scratch(reached.sparkSession, path)
+        if nxt_fingerprint == fingerprint:
+            return nxt
+        reached, path, fingerprint = nxt, nxt_path, nxt_fingerprint
+    raise GraphLoopLimit(f"{label} still changing after {max_rounds} rounds")
+
+
 def ancestor_closure(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """(ontology, term, ancestor, distance): every ancestor of every term, itself at distance 0.
 
-    Breadth-first frontier loop: each round follows one more edge from the newest rows, drops
-    pairs already reached, and stops when nothing new appears. Rows first reached in round k have
-    shortest distance k, and cycles end because the reached set only grows. Each round's result is
-    written as a table in the shared checkpoint folder, which cuts the lineage and survives lost
-    executors. More than ``max_rounds`` rounds raises instead of returning a truncated closure.
+    Terms of a branch are the ends of its edges; repeated edges count once and every relation is
+    followed. The shortest distances come from min-plus path doubling (``path_doubling``), which
+    needs about log2(depth) rounds rather than one per level. Cycles are allowed: the reachable set is
+    finite, so the loop still ends. The closure is bounded by the vocabulary (terms times their
+    ancestors), not by the annotation volume.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = materialize(distinct_edges(edges), "edges")
-    reached = materialize(branch_terms(e).select("ontology", "term", F.col("term").alias("ancestor"),
-                                                 F.lit(0).alias("distance")), "closure")
-    frontier = reached
-    for round_no in range(1, max_rounds + 2):
-        if round_no > max_rounds:
-            raise GraphLoopLimit(f"ancestor closure still growing after {max_rounds} rounds")
-        f = frontier.alias("f")
-        g = e.alias("g")
-        step = (f.join(g, (F.col("f.ontology") == F.col("g.ontology")) & (F.col("f.ancestor") == F.col("g.term")))
-                .select(F.col("f.ontology").alias("ontology"), F.col("f.term").alias("term"),
-                        F.col("g.parent").alias("ancestor"), F.lit(round_no).alias("distance"))
-                .distinct())
-        new = materialize(step.join(reached, ["ontology", "term", "ancestor"], "left_anti"), "closure-step")
-        if new.isEmpty():
-            return reached
-        reached = materialize(reached.unionByName(new), "closure")
-        frontier = new
-    return reached
+    checkpoint_root(edges.sparkSession)
+    e = distinct_edges(edges)
+    base = (branch_terms(e).select("ontology", "term", F.col("term").alias("ancestor"), F.lit(0).alias("distance"))
+            .unionByName(e.select("ontology", "term", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))))
+    return path_doubling(base, "min", "closure", max_rounds)
+
+
+def cycle_terms(edges: DataFrame, closure: DataFrame) -> DataFrame:
+    """(ontology, term) of terms that are their own ancestor through at least one edge, self loops included."""
+    back = closure.select("ontology", F.col("term").alias("parent"), F.col("ancestor").alias("term"))
+    return distinct_edges(edges).join(back, ["ontology", "term", "parent"], "left_semi").select("ontology", "term").distinct()
 
 
 def closure_terms(closure: DataFrame) -> DataFrame:
@@ -117,34 +147,29 @@ def information_content(closure: DataFrame, branch_annotations: DataFrame) -> Da
 def go_term_depth(edges: DataFrame, closure: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """(ontology, term, min_depth, max_depth): shortest and longest path up to a root of the branch.
 
-    A root has no outgoing edge. The shortest path comes from the closure. The longest is found by
-    peeling: roots have depth 0, and a term gets 1 + the largest parent depth once all its parents
-    have one. Terms that can reach a cycle never qualify and keep a null longest depth.
+    A root has no outgoing edge. The shortest path comes from the closure. A term that can reach a
+    cycle has no longest path; the rest of the graph has none, so the longest distances come from
+    max-plus path doubling over the terms that reach no cycle (their edges stay among themselves:
+    a parent of such a term cannot reach a cycle either).
     """
     checkpoint_root(edges.sparkSession)
-    e = materialize(distinct_edges(edges), "edges")
+    e = distinct_edges(edges)
     terms = closure_terms(closure)
     roots = terms.join(e.select("ontology", "term"), ["ontology", "term"], "left_anti")
-    min_depth = (closure.join(roots.withColumnRenamed("term", "ancestor"), ["ontology", "ancestor"], "left_semi")
-                 .groupBy("ontology", "term").agg(F.min("distance").alias("min_depth")))
-    out_degree = e.groupBy("ontology", "term").agg(F.count(F.lit(1)).alias("k"))
-    assigned = materialize(roots.select("ontology", "term", F.lit(0).alias("max_depth")), "depth")
-    for round_no in range(1, max_rounds + 2):
-        if round_no > max_rounds:
-            raise GraphLoopLimit(f"depth peeling still growing after {max_rounds} rounds")
-        parents = assigned.select("ontology", F.col("term").alias("parent"), F.col("max_depth").alias("pd"))
-        ready = (e.join(parents, ["ontology", "parent"])
-                 .groupBy("ontology", "term").agg(F.count(F.lit(1)).alias("c"), F.max("pd").alias("m"))
-                 .join(out_degree, ["ontology", "term"])
-                 .where(F.col("c") == F.col("k"))
-                 .join(assigned, ["ontology", "term"], "left_anti")
-                 .select("ontology", "term", (F.col("m") + 1).alias("max_depth")))
-        ready = materialize(ready, "depth-step")
-        if ready.isEmpty():
-            break
-        assigned = materialize(assigned.unionByName(ready), "depth")
+    to_root = closure.join(roots.withColumnRenamed("term", "ancestor"), ["ontology", "ancestor"], "left_semi")
+    min_depth = to_root.groupBy("ontology", "term").agg(F.min("distance").alias("min_depth"))
+    tainted = (closure.join(cycle_terms(e, closure).withColumnRenamed("term", "ancestor"), ["ontology", "ancestor"],
+                            "left_semi")
+               .select("ontology", "term").distinct())
+    acyclic = terms.join(tainted, ["ontology", "term"], "left_anti")
+    base = (acyclic.select("ontology", "term", F.col("term").alias("ancestor"), F.lit(0).alias("distance"))
+            .unionByName(e.join(acyclic, ["ontology", "term"], "left_semi")
+                         .select("ontology", "term", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))))
+    longest = path_doubling(base, "max", "longest-paths", max_rounds)
+    max_depth = (longest.join(roots.withColumnRenamed("term", "ancestor"), ["ontology", "ancestor"], "left_semi")
+                 .groupBy("ontology", "term").agg(F.max("distance").alias("max_depth")))
     return (terms.join(min_depth, ["ontology", "term"], "left")
-            .join(assigned, ["ontology", "term"], "left")
+            .join(max_depth, ["ontology", "term"], "left")
             .select("ontology", "term", F.col("min_depth").cast("int").alias("min_depth"),
                     F.col("max_depth").cast("int").alias("max_depth")))
 
@@ -220,10 +245,8 @@ def ontology_integrity_check(terms: DataFrame, edges: DataFrame, closure: DataFr
     repeated = (edges.groupBy("ontology", "term", "parent", "relation").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1)
                 .select(F.lit("repeated_edge").alias("issue"), "ontology", "term", "parent").distinct())
-    back = closure.select("ontology", F.col("term").alias("parent"), F.col("ancestor").alias("term"))
-    cycles = (e.join(back, ["ontology", "term", "parent"], "left_semi")
-              .select(F.lit("on_cycle").alias("issue"), "ontology", "term", F.lit(None).cast("string").alias("parent"))
-              .distinct())
+    cycles = cycle_terms(e, closure).select(F.lit("on_cycle").alias("issue"), "ontology", "term",
+                                            F.lit(None).cast("string").alias("parent"))
     return edge_issues.unionByName(repeated).unionByName(cycles)
 
 

@@ -12,7 +12,8 @@ from genedup.functions.clades import CLADE_LEVELS, age_ordinal, numeric_age, rec
 from genedup.functions.cleaning import blank_to_null, present
 from genedup.operators.pairs import HOMOLOG_COLUMNS, HP, short_name, with_clean_identities
 
-REGISTRY_ID_PATTERN = "^HGNC:[0-9]+$"
+# Registry ids: the prefix and one or more ASCII digits, nothing after (``\\z``, unlike ``$``, allows no final newline).
+REGISTRY_ID_PATTERN = "^HGNC:[0-9]+\\z"
 
 
 def registry_validate(registry: DataFrame) -> DataFrame:
@@ -41,10 +42,11 @@ def duplicate_homolog_rows(homologs: DataFrame) -> DataFrame:
 
 
 def missing_reverse_edges(homologs: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose reverse row is absent (``no_reverse``) or disagrees (``mismatch``).
+    """Pairs (a, b) with a row whose reverse row is absent (``no_reverse``) or disagrees (``mismatch``).
 
     A matching reverse row has perc_id equal to this row's perc_id_r1, perc_id_r1 equal to its
-    perc_id (null equal to null) and the same subtype. One join on the swapped pair key.
+    perc_id (null equal to null) and the same subtype. A pair with several distinct rows is listed
+    when any of them has no match. One join on the swapped pair key.
     """
     h = (with_clean_identities(homologs).where(present(F.col(f"{HP}ensembl_gene"))).distinct()
          .select(F.col("ensembl_gene_id").alias("a"), F.col(f"{HP}ensembl_gene").alias("b"),
@@ -54,8 +56,11 @@ def missing_reverse_edges(homologs: DataFrame) -> DataFrame:
                    F.col("s").alias("rs"), F.lit(True).alias("_has"))
     j = h.join(rev, ["a", "b"], "left")
     match = (F.col("rp").eqNullSafe(F.col("r")) & F.col("rr").eqNullSafe(F.col("p")) & F.col("rs").eqNullSafe(F.col("s")))
-    per_pair = j.groupBy("a", "b").agg(F.max(F.col("_has").isNotNull().cast("int")).alias("has"),
-                                       F.max(F.coalesce(match, F.lit(False)).cast("int")).alias("ok"))
+    # A row is matched when some reverse row mirrors it; a pair is listed when any of its rows is not.
+    # Both aggregations are keyed by (a, b) or a superset, so they reuse the join's partitioning.
+    per_row = j.groupBy("a", "b", "p", "r", "s").agg(F.max(F.col("_has").isNotNull().cast("int")).alias("has"),
+                                                     F.max(F.coalesce(match, F.lit(False)).cast("int")).alias("ok"))
+    per_pair = per_row.groupBy("a", "b").agg(F.max("has").alias("has"), F.min("ok").alias("ok"))
     return (per_pair.where(F.col("ok") == 0)
             .select(F.col("a").alias("ensembl_gene_id"), F.col("b").alias(f"{HP}ensembl_gene"),
                     F.when(F.col("has") == 0, F.lit("no_reverse")).otherwise(F.lit("mismatch")).alias("issue")))

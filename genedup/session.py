@@ -95,8 +95,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs write their tables: ``genedup.output.dir`` if set, else under the checkpoint folder."""
-    root = spark.conf.get("genedup.output.dir", None)
+    """Where jobs write their tables: ``spark.genedup.output.dir`` if set, else under the checkpoint folder."""
+    root = spark.conf.get("spark.genedup.output.dir", None)
     if root:
         return root.rstrip("/")
     return checkpoint_root(spark) + "/genedup-output"
@@ -107,6 +107,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/genedup-scratch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize_path(df, label: str):
+    """``materialize`` that also returns the folder written, for callers that remove it when done."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote with ``materialize_path`` once nothing reads it any more."""
+    if "/genedup-scratch/" not in path:
+        raise ValueError(f"not a scratch folder: {path}")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def materialize(df, label: str):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 

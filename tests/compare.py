@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 
@@ -26,6 +27,8 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "NaN"
         return round(v, digits) + 0.0
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v
