@@ -6,19 +6,21 @@ Within one branch, with ``w(x)`` the normalised information content of term ``x`
 * ``BMA(A, B) = (sum_s max_t sim(s, t) + sum_t max_s sim(s, t)) / (|A| + |B|)``.
 
 The best match of ``s`` among the terms of gene ``b`` is the largest ``w(x)`` with ``x`` an ancestor of
-``s`` that is also an ancestor of some term of ``b``. So a pair is scored by meeting each term-ancestor
-row of one gene with the ancestor set ``U(b)`` of the other gene: a semi join on (gene, branch,
-ancestor), then two grouped maxima and sums. No term-by-term product is built and nothing runs in
-Python; the pair side is the only large input and it is shuffled by gene, so the hub gene's share is
-split by the skew-join rule.
+``s`` that is also an ancestor of some term of ``b``. Each gene gets one profile row per branch: its
+terms' ancestor arrays, sorted best first, and their union ``U``. A pair row meets both profiles and
+the score is computed inside the row with array functions (intersection, minimum, fold), so no
+term-by-term product and no per-term rows are built or shuffled, and nothing runs in Python. The pair
+side is the only large input; it is shuffled by gene, so the hub gene's share is split by the
+skew-join rule.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genedup.operators.ontology import BRANCHES, closure_terms
+from genedup.session import checkpoint_root, materialize
 
 SCORE_COLUMNS = {"BP": "sim_bp", "MF": "sim_mf", "CC": "sim_cc"}
 
@@ -28,9 +30,11 @@ class Corpus:
 
     ``graph_terms``: (entrez_id, ontology, term), each gene's non-electronic terms in the branch graph.
     ``terms``: the same, in branches whose normalised IC is defined.
-    ``term_ancestors``: (entrez_id, ontology, term, ancestor, w), those terms with every ancestor.
-    ``ancestor_sets``: (entrez_id, ontology, ancestor, w), the union of a gene's ancestors.
-    ``sizes``: (entrez_id, ontology, n_terms).
+    ``profiles``: (entrez_id, ontology, n_terms, term_ancestors, ancestors), one row per gene and branch:
+    for each of the gene's terms its ancestors as aligned arrays of numbers ``r`` (best first) and
+    weights ``w``, and the union of the numbers. A gene's row is bounded by its own annotations and the
+    depth of the ontology, not by the data volume. The profiles are written once to the shared
+    checkpoint folder, since every scoring job joins them twice.
     """
 
     def __init__(self, closure: DataFrame, ic: DataFrame, term_sets: DataFrame):
@@ -43,12 +47,30 @@ class Corpus:
         self.graph_terms = (term_sets.select("entrez_id", "ontology", "term")
                             .join(closure_terms(closure), ["ontology", "term"], "left_semi"))
         self.terms = self.graph_terms.join(self.scorable, "ontology", "left_semi")
-        self.term_ancestors = (self.terms.join(self.closure, ["ontology", "term"])
-                               .join(w, ["ontology", "ancestor"])
-                               .select("entrez_id", "ontology", "term", "ancestor", "w")
-                               .persist())
-        self.ancestor_sets = self.term_ancestors.select("entrez_id", "ontology", "ancestor", "w").distinct()
-        self.sizes = self.terms.groupBy("entrez_id", "ontology").agg(F.count(F.lit(1)).alias("n_terms"))
+        # Ancestors are numbered per branch from the most informative down (ties by id), so the best
+        # shared ancestor of two arrays is the smallest shared number, found by a hash intersection
+        # of plain longs. The numbering covers the vocabulary only: at most a few tens of thousands
+        # of rows per branch, whatever the annotation volume.
+        ranked = w.select("ontology", "ancestor", "w", F.row_number().over(
+            Window.partitionBy("ontology").orderBy(F.col("w").desc(), F.col("ancestor"))).cast("long").alias("r"))
+        per_term = (self.terms.join(self.closure, ["ontology", "term"])
+                    .join(ranked, ["ontology", "ancestor"])
+                    .groupBy("entrez_id", "ontology", "term")
+                    .agg(F.array_sort(F.collect_list(F.struct("r", "w"))).alias("_a"))
+                    .select("entrez_id", "ontology",
+                            F.struct(F.col("_a.r").alias("r"), F.col("_a.w").alias("w")).alias("anc")))
+        profiles = (per_term.groupBy("entrez_id", "ontology")
+                    .agg(F.count(F.lit(1)).alias("n_terms"), F.collect_list("anc").alias("term_ancestors"))
+                    .withColumn("ancestors", F.array_distinct(F.flatten(F.col("term_ancestors.r")))))
+        self._profiles = profiles
+        self._materialized = None
+
+    @property
+    def profiles(self) -> DataFrame:
+        if self._materialized is None:
+            checkpoint_root(self._profiles.sparkSession)
+            self._materialized = materialize(self._profiles, "gene-profiles")
+        return self._materialized
 
 
 def requested_pairs(pairs: DataFrame) -> DataFrame:
@@ -58,45 +80,55 @@ def requested_pairs(pairs: DataFrame) -> DataFrame:
         & (F.col("entrez_gene") != F.col("entrez_paralog"))).distinct()
 
 
-def scoring_pairs(pairs: DataFrame) -> DataFrame:
-    """The requested pairs in both directions: each direction contributes one half sum."""
+def unordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Each requested pair once, as (gene_lo, gene_hi) with gene_lo < gene_hi, and which directions were asked."""
     p = requested_pairs(pairs)
-    rev = p.select(F.col("entrez_paralog").alias("entrez_gene"), F.col("entrez_gene").alias("entrez_paralog"))
-    return p.unionByName(rev).distinct()
+    low_first = F.col("entrez_gene") < F.col("entrez_paralog")
+    return (p.select(F.least("entrez_gene", "entrez_paralog").alias("gene_lo"),
+                     F.greatest("entrez_gene", "entrez_paralog").alias("gene_hi"), low_first.alias("_f"))
+            .groupBy("gene_lo", "gene_hi")
+            .agg(F.max(F.col("_f")).alias("want_lo_hi"), F.max(~F.col("_f")).alias("want_hi_lo")))
 
 
-def half_sums(directed: DataFrame, corpus: Corpus) -> DataFrame:
-    """(entrez_gene, entrez_paralog, ontology, half): sum over the first gene's terms of each best match.
+def _half_sum(term_ancestors: str, other_ancestors: str):
+    """Sum over one gene's terms of the best match in the other gene.
 
-    Terms with no shared ancestor add 0, so they simply have no row here.
+    A term's best match is the largest w over its ancestors that are also ancestors of some term of
+    the other gene: the smallest shared ancestor number, whose w sits at the same position of the
+    term's w array; 0 when they share none. Evaluated inside the row, so no term-by-term rows are
+    built or shuffled.
     """
-    a = corpus.term_ancestors.withColumnRenamed("entrez_id", "entrez_gene")
-    u = corpus.ancestor_sets.select(F.col("entrez_id").alias("entrez_paralog"), "ontology", "ancestor")
-    best = (directed.join(a, "entrez_gene")
-            .join(u, ["entrez_paralog", "ontology", "ancestor"], "left_semi")
-            .groupBy("entrez_gene", "entrez_paralog", "ontology", "term").agg(F.max("w").alias("best")))
-    return best.groupBy("entrez_gene", "entrez_paralog", "ontology").agg(F.sum("best").alias("half"))
+    def best(anc):
+        top = F.array_min(F.array_intersect(anc["r"], F.col(other_ancestors)))
+        return F.coalesce(F.element_at(anc["w"], F.array_position(anc["r"], top).cast("int")), F.lit(0.0))
+    return F.aggregate(F.col(term_ancestors), F.lit(0.0), lambda acc, anc: acc + best(anc))
 
 
 def best_match_average(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """(entrez_gene, entrez_paralog, ontology, score) for every pair and branch where both genes score.
 
-    Both directions of a pair are scored from the same two half sums, so the result is symmetric.
+    Each unordered pair is scored once: it meets the profile of its lower id, then the profile of its
+    higher id in the same branch (two shuffle joins on the gene; a hub gene's share of the pairs is
+    split by the skew-join rule), and the two half sums are evaluated in the row. Both directions are
+    then emitted with the same score, so the result is symmetric by construction.
     """
-    directed = scoring_pairs(pairs)
-    size_a = corpus.sizes.select(F.col("entrez_id").alias("entrez_gene"), "ontology", F.col("n_terms").alias("n_a"))
-    size_b = corpus.sizes.select(F.col("entrez_id").alias("entrez_paralog"), "ontology",
-                                 F.col("n_terms").alias("n_b"))
-    scorable = requested_pairs(pairs).join(size_a, "entrez_gene").join(size_b, ["entrez_paralog", "ontology"])
-    halves = half_sums(directed, corpus)
-    forward = halves.withColumnRenamed("half", "h_ab")
-    backward = halves.select(F.col("entrez_gene").alias("entrez_paralog"), F.col("entrez_paralog").alias("entrez_gene"),
-                             "ontology", F.col("half").alias("h_ba"))
-    keys = ["entrez_gene", "entrez_paralog", "ontology"]
-    joined = scorable.join(forward, keys, "left").join(backward, keys, "left")
-    score = (F.coalesce("h_ab", F.lit(0.0)) + F.coalesce("h_ba", F.lit(0.0))) / (F.col("n_a") + F.col("n_b"))
-    # The two half sums are computed from different row orders; clamp float rounding into [0, 1].
-    return joined.select(*keys, F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
+    prof = corpus.profiles
+    lo = prof.select(F.col("entrez_id").alias("gene_lo"), "ontology", F.col("n_terms").alias("n_lo"),
+                     F.col("term_ancestors").alias("ta_lo"), F.col("ancestors").alias("u_lo"))
+    hi = prof.select(F.col("entrez_id").alias("gene_hi"), "ontology", F.col("n_terms").alias("n_hi"),
+                     F.col("term_ancestors").alias("ta_hi"), F.col("ancestors").alias("u_hi"))
+    joined = unordered_pairs(pairs).join(lo, "gene_lo").join(hi, ["gene_hi", "ontology"])
+    score = (_half_sum("ta_lo", "u_hi") + _half_sum("ta_hi", "u_lo")) / (F.col("n_lo") + F.col("n_hi"))
+    scored = joined.select("gene_lo", "gene_hi", "want_lo_hi", "want_hi_lo", "ontology",
+                           F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
+    # Emit each requested direction: a pair asked for one way only is not returned reversed.
+    both = F.explode(F.array(
+        F.when(F.col("want_lo_hi"), F.struct(F.col("gene_lo").alias("entrez_gene"),
+                                             F.col("gene_hi").alias("entrez_paralog"))),
+        F.when(F.col("want_hi_lo"), F.struct(F.col("gene_hi").alias("entrez_gene"),
+                                             F.col("gene_lo").alias("entrez_paralog"))))).alias("p")
+    return (scored.select(both, "ontology", "score").where(F.col("p").isNotNull())
+            .select("p.entrez_gene", "p.entrez_paralog", "ontology", "score"))
 
 
 def pair_go_similarity(pairs: DataFrame, corpus: Corpus, branches=BRANCHES) -> DataFrame:
