@@ -53,12 +53,13 @@ class Corpus:
         # of rows per branch, whatever the annotation volume.
         ranked = w.select("ontology", "ancestor", "w", F.row_number().over(
             Window.partitionBy("ontology").orderBy(F.col("w").desc(), F.col("ancestor"))).cast("long").alias("r"))
-        per_term = (self.terms.join(self.closure, ["ontology", "term"])
-                    .join(ranked, ["ontology", "ancestor"])
-                    .groupBy("entrez_id", "ontology", "term")
-                    .agg(F.array_sort(F.collect_list(F.struct("r", "w"))).alias("_a"))
-                    .select("entrez_id", "ontology",
-                            F.struct(F.col("_a.r").alias("r"), F.col("_a.w").alias("w")).alias("anc")))
+        # Each term's ancestor arrays are built once per term (a table the size of the closure), then
+        # attached to the genes' terms: a gene's profile is the list of its terms' arrays.
+        term_arrays = (self.closure.join(ranked, ["ontology", "ancestor"])
+                       .groupBy("ontology", "term")
+                       .agg(F.array_sort(F.collect_list(F.struct("r", "w"))).alias("_a"))
+                       .select("ontology", "term", F.struct(F.col("_a.r").alias("r"), F.col("_a.w").alias("w")).alias("anc")))
+        per_term = self.terms.join(term_arrays, ["ontology", "term"])
         profiles = (per_term.groupBy("entrez_id", "ontology")
                     .agg(F.count(F.lit(1)).alias("n_terms"), F.collect_list("anc").alias("term_ancestors"))
                     .withColumn("ancestors", F.array_distinct(F.flatten(F.col("term_ancestors.r")))))
