@@ -53,44 +53,40 @@ def branch_terms(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _fingerprint(df: DataFrame) -> tuple:
-    """(rows, sum of distance): equal between two rounds exactly when a monotone doubling step changed nothing."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum("distance").alias("s")).first()
-    return row["n"], row["s"]
-
-
 def path_doubling(base: DataFrame, keep: str, label: str, max_rounds: int = 10000) -> DataFrame:
     """Close (ontology, term, ancestor, distance) rows under path composition, keeping the min or max distance.
 
     ``base`` holds every reflexive row at distance 0 and every edge at distance 1. Each round joins the
     table with itself on ``x.ancestor = y.term``; because reflexive rows are present, a round keeps
-    what it had and adds every path made of two known paths, so after k rounds all paths of up to 2^k
-    edges are covered and the loop ends after about log2(depth) rounds. With ``keep="min"`` the
-    result is the shortest distance between every reachable pair. With ``keep="max"`` it is the
-    longest, which is only finite on a graph without cycles, so callers remove cycles first.
-
-    Rows only get added and distances only move one way, so the (row count, distance sum) pair of a
-    round equals the previous one exactly when nothing changed. Each round is written as a table in
-    the shared checkpoint folder, which cuts the lineage; the previous round's table is then removed.
-    More than ``max_rounds`` rounds raises instead of returning a truncated result.
+    what it had and adds every path made of two known paths, so after round k all paths of up to 2^k
+    edges are covered. With ``keep="min"`` the result is the shortest distance between every reachable
+    pair; with ``keep="max"`` it is the longest, which is only finite on a graph without cycles, so
+    callers remove cycles first.
+
+    The loop stops after round k when the largest distance is below 2^k: a pair whose shortest (or
+    longest) path were longer than 2^k would have a prefix pair at exactly 2^k. So it needs about
+    log2(depth) rounds and no extra confirming round. Each round is written as a table in the shared
+    checkpoint folder, which cuts the lineage; the previous round's table is then removed. More than
+    ``max_rounds`` rounds, or distances beyond 2^30 (a cycle under ``max``), raise instead of returning
+    a truncated result.
     """
     agg = F.min if keep == "min" else F.max
     keys = ["ontology", "term", "ancestor"]
-    reached, path = materialize_path(base.groupBy(*keys).agg(agg("distance").cast("int").alias("distance")), label)
-    fingerprint = _fingerprint(reached)
-    for _ in range(max_rounds):
+    reached, path = base.select(*keys, F.col("distance").cast("int").alias("distance")), None
+    for k in range(1, min(max_rounds, 31) + 1):
         x, y = reached.alias("x"), reached.alias("y")
         composed = (x.join(y, (F.col("x.ontology") == F.col("y.ontology")) & (F.col("x.ancestor") == F.col("y.term")))
                     .select(F.col("x.ontology").alias("ontology"), F.col("x.term").alias("term"),
                             F.col("y.ancestor").alias("ancestor"),
                             (F.col("x.distance") + F.col("y.distance")).alias("distance")))
         nxt, nxt_path = materialize_path(composed.groupBy(*keys).agg(agg("distance").alias("distance")), label)
-        nxt_fingerprint = _fingerprint(nxt)
-        remove_scratch(reached.sparkSession, path)
-        if nxt_fingerprint == fingerprint:
-            return nxt
-        reached, path, fingerprint = nxt, nxt_path, nxt_fingerprint
-    raise GraphLoopLimit(f"{label} still changing after {max_rounds} rounds")
+        if path is not None:
+            remove_scratch(reached.sparkSession, path)
+        reached, path = nxt, nxt_path
+        longest = reached.agg(F.max("distance")).first()[0]
+        if longest is None or longest < (1 << k):
+            return reached
+    raise GraphLoopLimit(f"{label} still changing after {min(max_rounds, 31)} rounds")
 
 
 def ancestor_closure(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
