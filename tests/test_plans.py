@@ -22,8 +22,12 @@ def test_no_python_or_cartesian(spark, sf_small, job):
 
 
 def test_profile_counts_in_one_aggregation(spark, sf_small):
+    spark.catalog.clearCache()
     plan = paralogs.identity_profile_two_way(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Aggregate [") == 2    # the pair distinct and the single counting pass
+    aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
+    # The pair distinct and one counting pass that yields all six thresholds.
+    assert len(aggregates) == 2
+    assert sum("n_ge_0" in a and "n_ge_50" in a for a in aggregates) == 1
 
 
 def test_domain_scan_is_pruned_and_filtered(spark, sf_small):
