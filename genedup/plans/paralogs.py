@@ -115,3 +115,11 @@ def family_size_distribution(spark: SparkSession, data_dir: str, threshold: floa
     """How many families there are of each size."""
     from genedup.operators.families import family_size_distribution as sizes
     return sizes(paralog_families(spark, data_dir, threshold))
+
+
+def family_age_profile(spark: SparkSession, data_dir: str, threshold: float = 40) -> DataFrame:
+    """Per gene family: size, pair rows inside it, oldest and youngest duplication, mean two-way identity."""
+    from genedup.operators.families import family_age_profile as profile
+    from genedup.operators.families import paralog_families as families
+    registry, pairs = _pairs(spark, data_dir)
+    return profile(families(registry, pairs, threshold), pairs)

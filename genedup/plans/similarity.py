@@ -68,14 +68,14 @@ def top_similar_pairs(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
 
 
 def _scored_pair_rows(spark: SparkSession, data_dir: str, fraction: float | None = None,
-                      seed: int | None = None) -> DataFrame:
+                      seed: int | None = None, keep=("hp_subtype_ordinal",)) -> DataFrame:
     """Coding pair rows (repeats kept, optionally a uniform sample) with their score per branch."""
     registry = read_input(spark, data_dir, "registry")
     pairs = pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs"))
     if fraction is not None:
         pairs = pairs.sample(withReplacement=False, fraction=fraction, seed=seed)
-    rows = pair_ops.with_entrez_ends(registry, pairs.select("hgnc_gene_id", "hp_hgnc_gene_id", "hp_subtype_ordinal"))
-    rows = rows.select("hp_subtype_ordinal", "entrez_gene", "entrez_paralog")
+    rows = pair_ops.with_entrez_ends(registry, pairs.select("hgnc_gene_id", "hp_hgnc_gene_id", *keep))
+    rows = rows.select(*keep, "entrez_gene", "entrez_paralog")
     scores = sim.best_match_average(rows.select("entrez_gene", "entrez_paralog").distinct(),
                                     build_corpus(spark, data_dir))
     return rows.join(scores, ["entrez_gene", "entrez_paralog"])
@@ -107,3 +107,16 @@ def similarity_table_merge(spark: SparkSession, data_dir: str, table_dir: str |
     current = pair_go_similarity(spark, data_dir)
     root = table_dir or f"{output_root(spark)}/tables/pair_similarity"
     return merge_into(spark, root, current, ["entrez_gene", "entrez_paralog"])
+
+
+def similarity_by_identity_bin(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """Mean similarity of coding pair rows per forward-identity bin and branch.
+
+    Asks whether sequence identity predicts shared function: bins are ``width`` points wide, 100 falls
+    in the last bin, rows without a forward identity are left out, repeats count each time.
+    """
+    rows = _scored_pair_rows(spark, data_dir, keep=("hp_perc_id",)).where(F.col("hp_perc_id").isNotNull())
+    x = F.col("hp_perc_id")
+    bin_ = F.when(x == F.lit(100.0), F.lit(100 - width)).otherwise(F.floor(x / width) * width).cast("int")
+    return (rows.groupBy(bin_.alias("bin"), "ontology")
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("score").alias("mean_score")))
