@@ -55,11 +55,14 @@ class Corpus:
             Window.partitionBy("ontology").orderBy(F.col("w").desc(), F.col("ancestor"))).cast("long").alias("r"))
         # Each term's ancestor arrays are built once per term (a table the size of the closure), then
         # attached to the genes' terms: a gene's profile is the list of its terms' arrays.
-        term_arrays = (self.closure.join(ranked, ["ontology", "ancestor"])
-                       .groupBy("ontology", "term")
-                       .agg(F.array_sort(F.collect_list(F.struct("r", "w"))).alias("_a"))
-                       .select("ontology", "term", F.struct(F.col("_a.r").alias("r"), F.col("_a.w").alias("w")).alias("anc")))
-        per_term = self.terms.join(term_arrays, ["ontology", "term"])
+        self.term_arrays = (self.closure.join(ranked, ["ontology", "ancestor"])
+                            .groupBy("ontology", "term")
+                            .agg(F.array_sort(F.collect_list(F.struct("r", "w", F.col("ancestor").alias("id"))))
+                                 .alias("_a"))
+                            .select("ontology", "term", F.struct(F.col("_a.r").alias("r"), F.col("_a.w").alias("w"),
+                                                                 F.col("_a.id").alias("id")).alias("anc")))
+        per_term = self.terms.join(self.term_arrays, ["ontology", "term"]).select(
+            "entrez_id", "ontology", F.struct(F.col("anc.r").alias("r"), F.col("anc.w").alias("w")).alias("anc"))
         profiles = (per_term.groupBy("entrez_id", "ontology")
                     .agg(F.count(F.lit(1)).alias("n_terms"), F.collect_list("anc").alias("term_ancestors"))
                     .withColumn("ancestors", F.array_distinct(F.flatten(F.col("term_ancestors.r")))))
@@ -152,39 +155,42 @@ def needed_term_pairs(pairs: DataFrame, corpus: Corpus) -> DataFrame:
         .select("ontology", "term_a", "term_b").distinct()
 
 
-def _common_ancestors(term_pairs: DataFrame, corpus: Corpus) -> DataFrame:
-    ca = corpus.closure.select("ontology", F.col("term").alias("term_a"), "ancestor")
-    cb = corpus.closure.select("ontology", F.col("term").alias("term_b"), "ancestor")
-    return term_pairs.join(ca, ["ontology", "term_a"]).join(cb, ["ontology", "term_b", "ancestor"], "left_semi")
+def _best_shared(term_pairs: DataFrame, corpus: Corpus) -> DataFrame:
+    """Term pairs with their ancestor arrays met in the row: ``_pos`` is the position, in term_a's
+    arrays, of the most informative shared ancestor (ties to the smallest id), null when none is shared.
+
+    The term arrays are bounded by the vocabulary (terms times their ancestors), so adaptive execution
+    can broadcast them; no per-ancestor rows are built.
+    """
+    ta = corpus.term_arrays.select("ontology", F.col("term").alias("term_a"), F.col("anc").alias("_a"))
+    tb = corpus.term_arrays.select("ontology", F.col("term").alias("term_b"), F.col("anc.r").alias("_rb"))
+    j = term_pairs.join(ta, ["ontology", "term_a"], "left").join(tb, ["ontology", "term_b"], "left")
+    top = F.array_min(F.array_intersect(F.col("_a.r"), F.col("_rb")))
+    return j.withColumn("_pos", F.array_position(F.col("_a.r"), top).cast("int"))
 
 
 def resnik_term_similarity(pairs: DataFrame, corpus: Corpus) -> DataFrame:
-    """(ontology, term_a, term_b, sim) for every term pair that scoring the pairs needs."""
-    tp = needed_term_pairs(pairs, corpus)
-    w = corpus.ic.where(F.col("ic_norm").isNotNull()).select("ontology", F.col("term").alias("ancestor"),
-                                                             F.col("ic_norm").alias("w"))
-    best = (_common_ancestors(tp, corpus).join(w, ["ontology", "ancestor"])
-            .groupBy("ontology", "term_a", "term_b").agg(F.max("w").alias("best")))
+    """(ontology, term_a, term_b, sim) for every term pair that scoring the pairs needs.
+
+    sim is the normalised IC of the most informative common ancestor, 0 when there is none, and null in
+    a branch whose normalised IC is undefined.
+    """
+    j = _best_shared(needed_term_pairs(pairs, corpus), corpus)
     defined = corpus.scorable.select("ontology", F.lit(True).alias("_defined"))
-    sim = F.when(F.col("_defined"), F.coalesce("best", F.lit(0.0)))
-    return (tp.join(best, ["ontology", "term_a", "term_b"], "left")
-            .join(defined, "ontology", "left")
-            .select("ontology", "term_a", "term_b", sim.alias("sim")))
+    best = F.coalesce(F.element_at(F.col("_a.w"), F.col("_pos")), F.lit(0.0))
+    return (j.join(defined, "ontology", "left")
+            .select("ontology", "term_a", "term_b", F.when(F.col("_defined"), best).alias("sim")))
 
 
 def most_informative_common_ancestor(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """(ontology, term_a, term_b, mica, ic_norm) for needed term pairs with a positive similarity.
 
-    The ancestor with the largest IC wins, ties to the smallest term id: the minimum of
-    (-ic, term) per pair.
+    Ancestors are numbered by IC descending, ties by id, so the smallest shared number is the common
+    ancestor with the largest IC and, among equals, the smallest id.
     """
-    tp = needed_term_pairs(pairs, corpus)
-    ic = corpus.ic.select("ontology", F.col("term").alias("ancestor"), "ic", "ic_norm")
-    pick = (_common_ancestors(tp, corpus).join(ic, ["ontology", "ancestor"])
-            .groupBy("ontology", "term_a", "term_b")
-            .agg(F.min(F.struct((-F.col("ic")).alias("k"), F.col("ancestor").alias("mica"),
-                                F.col("ic_norm").alias("ic_norm"))).alias("m")))
-    return (pick.select("ontology", "term_a", "term_b", "m.mica", "m.ic_norm")
+    j = _best_shared(needed_term_pairs(pairs, corpus), corpus)
+    return (j.select("ontology", "term_a", "term_b", F.element_at(F.col("_a.id"), F.col("_pos")).alias("mica"),
+                     F.element_at(F.col("_a.w"), F.col("_pos")).alias("ic_norm"))
             .where(F.col("ic_norm") > 0))
 
 
