@@ -156,3 +156,23 @@ def domain_id_anomalies(registry: DataFrame, domains: DataFrame) -> DataFrame:
         for i, (issue, col) in enumerate(keys)
     ])).alias("s")
     return counts.select(stacked).select("s.issue", "s.column", "s.n_rows").where(F.col("n_rows") > 0)
+
+
+def singleton_domains(registry: DataFrame, domains: DataFrame, pairs: DataFrame, source: str = "interpro") -> DataFrame:
+    """Per domain: registry genes carrying it and how many of them have no coding paralog at all.
+
+    A gene is paired when it stands at either end of a coding pair row whose other end is a
+    different gene. The paired set is reduced to distinct genes (partial aggregation first) and
+    meets the gene-domain links on the gene; the count per domain is a partial aggregation too, so a
+    domain carried by a large share of the genes costs one small row per map task.
+    """
+    ends = pairs.where(F.col("hgnc_gene_id") != F.col("hp_hgnc_gene_id"))
+    paired = (ends.select(F.col("hgnc_gene_id").alias("hgnc_id"))
+              .unionByName(ends.select(F.col("hp_hgnc_gene_id").alias("hgnc_id")))
+              .distinct().select("hgnc_id", F.lit(True).alias("_paired")))
+    links = gene_domains(registry, domains, source)
+    counted = (links.join(paired, "hgnc_id", "left")
+               .groupBy(source).agg(F.count(F.lit(1)).alias("n_genes"),
+                                    F.count_if(F.col("_paired").isNull()).alias("n_singletons")))
+    return counted.select(source, "n_genes", "n_singletons",
+                          (F.col("n_singletons") / F.col("n_genes")).alias("singleton_share"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from genedup.operators import domains as dom
 from genedup.operators import ontology as onto
 from genedup.operators import pairs as pair_ops
 from genedup.operators import similarity as sim
@@ -120,3 +121,29 @@ def similarity_by_identity_bin(spark: SparkSession, data_dir: str, width: int =
     bin_ = F.when(x == F.lit(100.0), F.lit(100 - width)).otherwise(F.floor(x / width) * width).cast("int")
     return (rows.groupBy(bin_.alias("bin"), "ontology")
             .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("score").alias("mean_score")))
+
+
+def domain_vs_function(spark: SparkSession, data_dir: str, source: str = "pfam", branch: str = "BP") -> DataFrame:
+    """Per duplication age, whether shared Pfam domains go with shared function.
+
+    Each coding pair row (repeats kept) gets the Jaccard overlap of its two genes' Pfam sets and its
+    best-match-average score in the process branch; rows lacking either are left out. Per age: the
+    rows, the mean overlap, the mean score and the Pearson correlation of the two, which is null when
+    either value is constant within the age. All four are algebraic aggregates, so each map task sends
+    one partial row per age.
+    """
+    registry = read_input(spark, data_dir, "registry")
+    pairs = pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs"))
+    overlap = dom.pair_jaccard(registry, read_input(spark, data_dir, "domains"), pairs, source) \
+        .where(F.col("jaccard").isNotNull())
+    rows = pair_ops.with_entrez_ends(registry, pairs.select("hgnc_gene_id", "hp_hgnc_gene_id", "hp_subtype_ordinal"))
+    scores = sim.best_match_average(rows.select("entrez_gene", "entrez_paralog").distinct(),
+                                    build_corpus(spark, data_dir)).where(F.col("ontology") == branch)
+    x, y = F.col("jaccard"), F.col("score")
+    sx, sy = F.stddev_pop(x), F.stddev_pop(y)
+    corr = F.when((sx > 0) & (sy > 0), F.covar_pop(x, y) / (sx * sy))
+    return (rows.join(overlap, ["hgnc_gene_id", "hp_hgnc_gene_id"])
+            .join(scores, ["entrez_gene", "entrez_paralog"])
+            .groupBy("hp_subtype_ordinal")
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(x).alias("mean_jaccard"), F.avg(y).alias("mean_score"),
+                 corr.alias("correlation")))

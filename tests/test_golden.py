@@ -101,6 +101,29 @@ def test_domain_sets(spark):
     assert {tuple(r) for r in domains.genes_without_domains(spark, folder).collect()} == {("HGNC:3", "S")}
 
 
+def test_singleton_genes_by_domain(spark):
+    registry = [{"hgnc_id": f"HGNC:{i}", "symbol": "S", "ensembl_gene_id": f"ENSG{i}", "entrez_id": i}
+                for i in (1, 2, 3, 4)]
+    homologs = [
+        _h("ENSG1", "ENSG2", "Vertebrata", 50.0, 50.0),
+        _h("ENSG1", "ENSG2", "Vertebrata", 50.0, 50.0),      # repeated row
+        _h("ENSG3", "ENSG3", "Vertebrata", 100.0, 100.0),    # a self edge is no paralog
+        _h("ENSG4", "ENSG9", "Bilateria", 70.0, 70.0),       # paralog outside the registry
+    ]
+    dom_rows = [
+        {"hgnc_id": "HGNC:1", "ensembl_transcript_id": "ENST1", "interpro": "IPR1"},
+        {"hgnc_id": "HGNC:1", "ensembl_transcript_id": "ENST2", "interpro": "IPR1"},
+        {"hgnc_id": "HGNC:3", "ensembl_transcript_id": "ENST3", "interpro": "IPR1"},
+        {"hgnc_id": "HGNC:4", "ensembl_transcript_id": "ENST4", "interpro": "IPR2"},
+        {"hgnc_id": "HGNC:4", "ensembl_transcript_id": "ENST5", "interpro": ""},
+        {"hgnc_id": "HGNC:2", "ensembl_transcript_id": "ENST6", "interpro": "IPR3"},
+        {"hgnc_id": "HGNC:9", "ensembl_transcript_id": "ENST7", "interpro": "IPR9"},
+    ]
+    folder = write_tables(spark, {"registry": registry, "homologs": homologs, "domains": dom_rows})
+    got = {tuple(r) for r in domains.singleton_genes_by_domain(spark, folder).collect()}
+    assert got == {("IPR1", 2, 1, 0.5), ("IPR2", 1, 1, 1.0), ("IPR3", 1, 0, 0.0)}
+
+
 @pytest.fixture(scope="module")
 def similarity_tables(spark):
     registry = [{"hgnc_id": f"HGNC:{i}", "symbol": "S", "ensembl_gene_id": f"ENSG{i}", "entrez_id": 100 + i}
