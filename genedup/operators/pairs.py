@@ -78,7 +78,7 @@ def map_homolog_endpoints(registry: DataFrame, homologs: DataFrame) -> DataFrame
     )
 
 
-def coding_homolog_rows(registry: DataFrame, homologs: DataFrame) -> DataFrame:
+def coding_homolog_rows(registry: DataFrame, homologs: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Distinct homolog rows (NaN read as null) whose both ends map, with the registry ids of the ends.
 
     One row per (distinct homolog row, source holder, paralog holder). The inner joins do the key
@@ -89,17 +89,40 @@ def coding_homolog_rows(registry: DataFrame, homologs: DataFrame) -> DataFrame:
     h = (with_clean_identities(homologs)
          .where(present(F.col(f"{HP}ensembl_gene")))
          .select(*HOMOLOG_COLUMNS))
+    mapped = _map_both_ends(registry, h)
+    return mapped.distinct() if drop_repeats else mapped
+
+
+def _map_both_ends(registry: DataFrame, h: DataFrame) -> DataFrame:
     src = ensembl_lookup(registry, "hgnc_gene_id")
     par = ensembl_lookup(registry, "hp_hgnc_gene_id")
-    joined = (h.join(src, h["ensembl_gene_id"] == src["_hgnc_gene_id_key"], "inner")
-              .join(par, h[f"{HP}ensembl_gene"] == par["_hp_hgnc_gene_id_key"], "inner")
-              .drop("_hgnc_gene_id_key", "_hp_hgnc_gene_id_key"))
-    return joined.distinct()
+    return (h.join(src, h["ensembl_gene_id"] == src["_hgnc_gene_id_key"], "inner")
+            .join(par, h[f"{HP}ensembl_gene"] == par["_hp_hgnc_gene_id_key"], "inner")
+            .drop("_hgnc_gene_id_key", "_hp_hgnc_gene_id_key"))
+
+
+def coding_pair_keys(registry: DataFrame, homologs: DataFrame) -> DataFrame:
+    """Distinct (hgnc_gene_id, hp_hgnc_gene_id) of the coding pairs.
+
+    The same set as the two id columns of ``coding_pairs`` made distinct, for jobs that need only the
+    gene pairs: removing repeated homolog rows cannot change a set of keys, so the scan reads the two
+    Ensembl ids alone and the only shuffle carries two registry ids, already reduced map-side, instead
+    of every column of every homolog row.
+    """
+    h = (homologs.where(present(F.col(f"{HP}ensembl_gene")))
+         .select("ensembl_gene_id", f"{HP}ensembl_gene"))
+    return _map_both_ends(registry, h).select("hgnc_gene_id", "hp_hgnc_gene_id").distinct()
 
 
-def coding_pairs(registry: DataFrame, homologs: DataFrame, levels: tuple[str, ...] = CLADE_LEVELS) -> DataFrame:
-    """Directed protein-coding paralog pairs in registry ids, with the duplication age as a text code."""
-    rows = coding_homolog_rows(registry, homologs)
+def coding_pairs(registry: DataFrame, homologs: DataFrame, levels: tuple[str, ...] = CLADE_LEVELS,
+                 drop_repeats: bool = True) -> DataFrame:
+    """Directed protein-coding paralog pairs in registry ids, with the duplication age as a text code.
+
+    Repeated homolog rows are removed, which shuffles every column of every row. Jobs whose result
+    cannot change with repeats (sets of pairs, distinct counts, minima and maxima) pass
+    ``drop_repeats=False`` and skip that shuffle.
+    """
+    rows = coding_homolog_rows(registry, homologs, drop_repeats)
     subtype = recode_subtype(F.col(f"{HP}subtype"))
     return rows.select(
         "hgnc_gene_id", "hp_hgnc_gene_id",

@@ -17,11 +17,11 @@ from genedup.sources.tables import read_input
 from genedup.session import apply_job_conf
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _pairs(spark: SparkSession, data_dir: str, drop_repeats: bool = True) -> tuple[DataFrame, DataFrame]:
     apply_job_conf(spark)
     registry = read_input(spark, data_dir, "registry")
     homologs = read_input(spark, data_dir, "homologs")
-    return registry, pair_ops.coding_pairs(registry, homologs)
+    return registry, pair_ops.coding_pairs(registry, homologs, drop_repeats=drop_repeats)
 
 
 def coding_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,9 @@ def count_two_way_at_threshold(spark: SparkSession, data_dir: str, threshold: fl
 
 def entrez_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directed paralog pairs in Entrez ids."""
-    registry, pairs = _pairs(spark, data_dir)
-    return pair_ops.entrez_pairs(registry, pairs)
+    apply_job_conf(spark)
+    registry = read_input(spark, data_dir, "registry")
+    return pair_ops.entrez_pairs(registry, pair_ops.coding_pair_keys(registry, read_input(spark, data_dir, "homologs")))
 
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +86,8 @@ def approx_distinct_genes_by_age(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def paralog_count_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct paralogs and age range per registry gene."""
-    registry, pairs = _pairs(spark, data_dir)
+    """Distinct paralogs and age range per registry gene (repeated rows cannot change either)."""
+    registry, pairs = _pairs(spark, data_dir, drop_repeats=False)
     return paralog_stats.paralog_count_per_gene(registry, pairs)
 
 
@@ -107,7 +108,7 @@ def paralog_chromosome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def paralog_families(spark: SparkSession, data_dir: str, threshold: float = 40) -> DataFrame:
     """Connected gene families over pairs at or above the two-way identity threshold."""
     from genedup.operators.families import paralog_families as families
-    registry, pairs = _pairs(spark, data_dir)
+    registry, pairs = _pairs(spark, data_dir, drop_repeats=False)
     return families(registry, pairs, threshold)
 
 
@@ -122,4 +123,5 @@ def family_age_profile(spark: SparkSession, data_dir: str, threshold: float = 40
     from genedup.operators.families import family_age_profile as profile
     from genedup.operators.families import paralog_families as families
     registry, pairs = _pairs(spark, data_dir)
-    return profile(families(registry, pairs, threshold), pairs)
+    linked = pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs"), drop_repeats=False)
+    return profile(families(registry, linked, threshold), pairs)

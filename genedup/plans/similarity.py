@@ -25,8 +25,7 @@ def build_corpus(spark: SparkSession, data_dir: str) -> sim.Corpus:
 
 def _entrez_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_input(spark, data_dir, "registry")
-    pairs = pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs"))
-    return pair_ops.entrez_pairs(registry, pairs)
+    return pair_ops.entrez_pairs(registry, pair_ops.coding_pair_keys(registry, read_input(spark, data_dir, "homologs")))
 
 
 def best_match_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +132,10 @@ def domain_vs_function(spark: SparkSession, data_dir: str, source: str = "pfam",
     one partial row per age.
     """
     registry = read_input(spark, data_dir, "registry")
-    pairs = pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs"))
-    overlap = dom.pair_jaccard(registry, read_input(spark, data_dir, "domains"), pairs, source) \
+    homologs = read_input(spark, data_dir, "homologs")
+    pairs = pair_ops.coding_pairs(registry, homologs)
+    keys = pair_ops.coding_pair_keys(registry, homologs)
+    overlap = dom.pair_jaccard(registry, read_input(spark, data_dir, "domains"), keys, source) \
         .where(F.col("jaccard").isNotNull())
     rows = pair_ops.with_entrez_ends(registry, pairs.select("hgnc_gene_id", "hp_hgnc_gene_id", "hp_subtype_ordinal"))
     scores = sim.best_match_average(rows.select("entrez_gene", "entrez_paralog").distinct(),

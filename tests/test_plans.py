@@ -36,3 +36,25 @@ def test_domain_scan_is_pruned_and_filtered(spark, sf_small):
     assert "IsNotNull(interpro)" in scan
     read_schema = scan.split("ReadSchema:")[1]
     assert "pfam" not in read_schema and "ensembl_transcript_id" not in read_schema
+
+
+def test_pair_set_jobs_read_two_homolog_columns(spark, sf_small):
+    plan = _plan(paralogs.entrez_pairs(spark, sf_small))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "homologs" in line][0]
+    read_schema = scan.split("ReadSchema:")[1]
+    assert "perc_id" not in read_schema and "subtype" not in read_schema
+
+
+def test_pair_keys_equal_distinct_pair_columns(spark):
+    import os
+
+    from genedup.operators import pairs as pair_ops
+    from genedup.sources.tables import read_input
+    from tests.conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    registry, homologs = read_input(spark, odd, "registry"), read_input(spark, odd, "homologs")
+    full = pair_ops.coding_pairs(registry, homologs).select("hgnc_gene_id", "hp_hgnc_gene_id").distinct()
+    keys = pair_ops.coding_pair_keys(registry, homologs)
+    assert sorted(map(tuple, keys.collect())) == sorted(map(tuple, full.collect()))
+    repeats = pair_ops.coding_pairs(registry, homologs, drop_repeats=False)
+    assert repeats.count() >= full.count()
