@@ -16,11 +16,13 @@ skew-join rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from genedup.operators.ontology import BRANCHES, closure_terms
-from genedup.session import checkpoint_root, materialize
+from genedup.session import broadcast_limit, checkpoint_root, materialize
 
 SCORE_COLUMNS = {"BP": "sim_bp", "MF": "sim_mf", "CC": "sim_cc"}
 
@@ -68,14 +70,34 @@ class Corpus:
                     .withColumn("ancestors", F.array_distinct(F.flatten(F.col("term_ancestors.r")))))
         self._profiles = profiles
         self._materialized = None
+        self.profile_bytes = None
 
     @property
     def profiles(self) -> DataFrame:
+        """The gene profiles, written once; their in-memory size is measured while they are written.
+
+        Nested arrays compress well on disk, so the file size understates what a broadcast would hold;
+        ``profile_bytes`` estimates the row bytes instead (eight per array element plus row, array and
+        struct headers), and pair scoring broadcasts the profiles only below the session's limit.
+        """
         if self._materialized is None:
             checkpoint_root(self._profiles.sparkSession)
-            self._materialized = materialize(self._profiles, "gene-profiles")
+            per_term = F.aggregate(F.col("term_ancestors"), F.lit(0).cast("long"),
+                                   lambda acc, t: acc + 48 + 16 * F.size(t["r"]))
+            row_bytes = 64 + 8 * F.size(F.col("ancestors")) + per_term
+            seen = Observation(f"gene-profile-bytes-{uuid.uuid4().hex[:8]}")
+            self._materialized = materialize(self._profiles.observe(seen, F.sum(row_bytes).alias("bytes")),
+                                             "gene-profiles")
+            self.profile_bytes = seen.get["bytes"] or 0
         return self._materialized
 
+    def profile_side(self, df: DataFrame) -> DataFrame:
+        """A join side built from the profiles: broadcast when their measured size is under the session's
+        limit, otherwise a shuffled hash join, whatever the planner guesses from the compressed files."""
+        self.profiles
+        limit = broadcast_limit(df.sparkSession)
+        return F.broadcast(df) if 0 <= self.profile_bytes <= limit else df.hint("shuffle_hash")
+
 
 def requested_pairs(pairs: DataFrame) -> DataFrame:
     """Distinct (entrez_gene, entrez_paralog) with both ends present and different."""
@@ -112,8 +134,9 @@ def best_match_average(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """(entrez_gene, entrez_paralog, ontology, score) for every pair and branch where both genes score.
 
     Each unordered pair is scored once: it meets the profile of its lower id, then the profile of its
-    higher id in the same branch (two shuffle joins on the gene; a hub gene's share of the pairs is
-    split by the skew-join rule), and the two half sums are evaluated in the row. Both directions are
+    higher id in the same branch, and the two half sums are evaluated in the row. The profiles are
+    broadcast only when their measured size is under the session's limit; otherwise both joins are
+    shuffled hash joins on the gene, and a hub gene's share of the pairs is split by the skew-join rule. Both directions are
     then emitted with the same score, so the result is symmetric by construction.
     """
     prof = corpus.profiles
@@ -121,7 +144,8 @@ def best_match_average(pairs: DataFrame, corpus: Corpus) -> DataFrame:
                      F.col("term_ancestors").alias("ta_lo"), F.col("ancestors").alias("u_lo"))
     hi = prof.select(F.col("entrez_id").alias("gene_hi"), "ontology", F.col("n_terms").alias("n_hi"),
                      F.col("term_ancestors").alias("ta_hi"), F.col("ancestors").alias("u_hi"))
-    joined = unordered_pairs(pairs).join(lo, "gene_lo").join(hi, ["gene_hi", "ontology"])
+    joined = (unordered_pairs(pairs).join(corpus.profile_side(lo), "gene_lo")
+              .join(corpus.profile_side(hi), ["gene_hi", "ontology"]))
     score = (_half_sum("ta_lo", "u_hi") + _half_sum("ta_hi", "u_lo")) / (F.col("n_lo") + F.col("n_hi"))
     scored = joined.select("gene_lo", "gene_hi", "want_lo_hi", "want_hi_lo", "ontology",
                            F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))

@@ -132,3 +132,14 @@ def materialize(df, label: str):
     path = scratch_path(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
+               "t": 1 << 40, "tb": 1 << 40}
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast limit in bytes (``spark.sql.autoBroadcastJoinThreshold``; -1 when disabled)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m")).strip().lower()
+    number = text.rstrip("kmgtb")
+    return int(float(number) * _SIZE_UNITS.get(text[len(number):] or "b", 1))

@@ -58,3 +58,22 @@ def test_pair_keys_equal_distinct_pair_columns(spark):
     assert sorted(map(tuple, keys.collect())) == sorted(map(tuple, full.collect()))
     repeats = pair_ops.coding_pairs(registry, homologs, drop_repeats=False)
     assert repeats.count() >= full.count()
+
+
+def test_profiles_broadcast_only_under_measured_limit(spark, sf_small):
+    from genedup.operators import similarity as sim
+    from tests.compare import spark_rows
+    pairs = similarity._entrez_pairs(spark, sf_small)
+    corpus = similarity.build_corpus(spark, sf_small)
+    corpus.profiles
+    assert corpus.profile_bytes > 0
+    small = sim.best_match_average(pairs, corpus)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sim.best_match_average(pairs, corpus)
+        plan = _plan(shuffled)
+        assert "ShuffledHashJoin" in plan
+        assert spark_rows(shuffled) == spark_rows(small)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
