@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genedup.functions.cleaning import present
+from genedup.operators.pairs import extract_by_keys
 
 SOURCES = ("interpro", "pfam")
 
@@ -22,7 +23,7 @@ def registry_genes(registry: DataFrame) -> DataFrame:
 def gene_domains(registry: DataFrame, domains: DataFrame, source: str = "interpro") -> DataFrame:
     """Distinct (hgnc_id, <source>) of registry genes; blank and null ids dropped, values kept as stored."""
     d = domains.select("hgnc_id", source).where(present(F.col(source)))
-    return d.join(registry_genes(registry), "hgnc_id", "left_semi").distinct()
+    return extract_by_keys(d, registry_genes(registry), "hgnc_id", ["hgnc_id", source])
 
 
 def domain_links(registry: DataFrame, domains: DataFrame, sources=SOURCES) -> DataFrame:
