@@ -125,3 +125,16 @@ def family_age_profile(spark: SparkSession, data_dir: str, threshold: float = 40
     registry, pairs = _pairs(spark, data_dir)
     linked = pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs"), drop_repeats=False)
     return profile(families(registry, linked, threshold), pairs)
+
+
+def family_domain_consistency(spark: SparkSession, data_dir: str, threshold: float = 40) -> DataFrame:
+    """Per gene family of two or more genes, the Pfam domain most of its genes carry and its share.
+
+    A family built from sequence identity whose genes share one domain is consistent; a low share
+    points at families joined through partial or chimeric alignments.
+    """
+    from genedup.operators.domains import gene_domains
+    from genedup.operators.families import family_domain_consistency as consistency
+    registry = read_input(spark, data_dir, "registry")
+    links = gene_domains(registry, read_input(spark, data_dir, "domains"), "pfam")
+    return consistency(paralog_families(spark, data_dir, threshold), links, "pfam")
