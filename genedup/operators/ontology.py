@@ -130,6 +130,23 @@ def information_content(closure: DataFrame, branch_annotations: DataFrame) -> Da
     """
     per_term = (annotations_in_graph(branch_annotations, closure)
                 .groupBy("ontology", "term").agg(F.count(F.lit(1)).alias("c")))
+    return information_content_from_counts(closure, per_term)
+
+
+def gene_term_evidence(branch_annotations: DataFrame) -> DataFrame:
+    """(ontology, term, entrez_id, n_rows, kept) per annotated gene and term.
+
+    ``n_rows`` counts the gene's distinct annotation rows on the term (one per evidence code, a missing
+    code included) and ``kept`` is 1 when any of them is not electronic. One table serves information
+    content (rows summed per term) and the gene term sets (pairs kept), so jobs needing both scan the
+    annotations and make them distinct once.
+    """
+    return (branch_annotations.groupBy("ontology", "term", "entrez_id")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.max(not_electronic().cast("int")).alias("kept")))
+
+
+def information_content_from_counts(closure: DataFrame, per_term: DataFrame) -> DataFrame:
+    """Information content from (ontology, term, c) annotation row counts of terms in the graph."""
     n = (per_term.join(closure.select("ontology", "term", "ancestor"), ["ontology", "term"])
          .groupBy("ontology", F.col("ancestor").alias("term")).agg(F.sum("c").alias("n")))
     total = per_term.groupBy("ontology").agg(F.sum("c").alias("_total"))

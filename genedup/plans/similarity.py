@@ -9,18 +9,27 @@ from genedup.operators import domains as dom
 from genedup.operators import ontology as onto
 from genedup.operators import pairs as pair_ops
 from genedup.operators import similarity as sim
-from genedup.session import apply_job_conf, output_root
+from genedup.session import apply_job_conf, materialize, output_root
 from genedup.sources.snapshots import merge_into
 from genedup.sources.tables import read_input
 
 
 def build_corpus(spark: SparkSession, data_dir: str) -> sim.Corpus:
-    """Closure, information content and gene term sets of all three branches, built once."""
+    """Closure, information content and gene term sets of all three branches, built once.
+
+    The annotations are scanned and reduced once, to one row per gene and term with its row count and
+    whether any row is not electronic; that table is written to the shared checkpoint folder and both
+    the information content and the term sets are read from it.
+    """
     apply_job_conf(spark)
     closure = onto.ancestor_closure(read_input(spark, data_dir, "go_edges"))
     annotations = onto.load_branch_annotations(read_input(spark, data_dir, "go_annotations"))
-    ic = onto.information_content(closure, annotations).persist()
-    return sim.Corpus(closure, ic, onto.gene_term_sets(annotations))
+    evidence = materialize(onto.gene_term_evidence(annotations), "gene-term-evidence")
+    per_term = (onto.annotations_in_graph(evidence, closure)
+                .groupBy("ontology", "term").agg(F.sum("n_rows").alias("c")))
+    ic = onto.information_content_from_counts(closure, per_term).persist()
+    term_sets = evidence.where(F.col("kept") == 1).select("entrez_id", "ontology", "term")
+    return sim.Corpus(closure, ic, term_sets)
 
 
 def _entrez_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

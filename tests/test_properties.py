@@ -77,3 +77,18 @@ def test_pair_scores_symmetric_and_bounded(spark, sf_mid):
     assert joined.count() > 0
     for c in cols:
         assert joined.where(~F.col(c).eqNullSafe(F.col("r_" + c))).count() == 0
+
+
+def test_corpus_reads_ic_and_term_sets_from_one_reduced_table(spark, sf_small):
+    from genedup.operators import ontology as onto
+    from genedup.plans import similarity
+    from genedup.sources.tables import read_input
+    from tests.compare import spark_rows
+    closure = onto.ancestor_closure(read_input(spark, sf_small, "go_edges"))
+    annotations = onto.load_branch_annotations(read_input(spark, sf_small, "go_annotations"))
+    corpus = similarity.build_corpus(spark, sf_small)
+    cols = ["ontology", "term", "ic", "ic_norm"]
+    assert spark_rows(corpus.ic.select(*cols)) == spark_rows(onto.information_content(closure, annotations).select(*cols))
+    direct = onto.gene_term_sets(annotations).join(onto.closure_terms(closure), ["ontology", "term"], "left_semi")
+    assert spark_rows(corpus.graph_terms.select("entrez_id", "ontology", "term")) == \
+        spark_rows(direct.select("entrez_id", "ontology", "term"))
