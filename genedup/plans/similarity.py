@@ -19,7 +19,8 @@ def build_corpus(spark: SparkSession, data_dir: str) -> sim.Corpus:
 
     The annotations are scanned and reduced once, to one row per gene and term with its row count and
     whether any row is not electronic; that table is written to the shared checkpoint folder and both
-    the information content and the term sets are read from it.
+    the information content and the term sets are read from it. The information content (one row per
+    term) is written there too, rather than cached, so a lost executor costs a file read.
     """
     apply_job_conf(spark)
     closure = onto.ancestor_closure(read_input(spark, data_dir, "go_edges"))
@@ -27,7 +28,7 @@ def build_corpus(spark: SparkSession, data_dir: str) -> sim.Corpus:
     evidence = materialize(onto.gene_term_evidence(annotations), "gene-term-evidence")
     per_term = (onto.annotations_in_graph(evidence, closure)
                 .groupBy("ontology", "term").agg(F.sum("n_rows").alias("c")))
-    ic = onto.information_content_from_counts(closure, per_term).persist()
+    ic = materialize(onto.information_content_from_counts(closure, per_term), "information-content")
     term_sets = evidence.where(F.col("kept") == 1).select("entrez_id", "ontology", "term")
     return sim.Corpus(closure, ic, term_sets)
 
