@@ -358,7 +358,8 @@ def encoder(spark: SparkSession, tokenizer: str | None = None) -> Callable[[Colu
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array(_encoder(*names).encode_all(t.as_py() for t in texts), pa.binary(), size=len(texts))
 
-    return encode
+    # Declared so that a query which uses the ids several times still encodes each text once.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, tokenizer: str | None = None) -> Callable[[Column], Column]:
