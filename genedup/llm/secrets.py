@@ -135,3 +135,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (F.size(F.filter("spans", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3))
     return found.select("doc_id", *counts, F.sha2(written(shaped).cast("binary"), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def mask(text: Column, spans_: Column, mark: str = "[secret]") -> Column:
+    """The text with each span, or run of overlapping spans, replaced by ``mark``."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(state: Column, span: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before, F.lit(mark)))).otherwise(state["parts"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+    return F.aggregate(spans_, start, step, lambda state: F.concat(
+        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
