@@ -324,8 +324,10 @@ def ship(spark: SparkSession, name: str, write: Callable[[str], None]) -> str:
     with open(path, "rb") as file:
         stamped = os.path.join(folder, f"{zlib.crc32(file.read()):08x}-{name}")
     os.rename(path, stamped)
-    spark.sparkContext.addFile(stamped)
-    return os.path.basename(stamped)
+    known = os.path.basename(stamped)  # names the content, which one application ships once
+    if not any(f.endswith(f"/{known}") for f in spark.sparkContext.listFiles):
+        spark.sparkContext.addFile(stamped)
+    return known
 
 
 @lru_cache(4)
