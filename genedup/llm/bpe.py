@@ -31,9 +31,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 150_000
 #: Characters of the texts encoded together; a longer text is a group of its own.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 400_000
 #: Bytes from which a word is merged by itself, in time that grows little faster than its length.
 LONG_WORD = 48
 NEVER = 1 << 31
