@@ -13,6 +13,8 @@ the same dimension. Equal scores are ranked by id. Other columns of the input ar
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,42 +27,42 @@ PROJECTIONS = 128
 COLLISIONS = 0.85
 #: Windows stop widening when this share of a block is verified.
 VERIFIED = 0.12
-FIRST_WINDOW, WIDENING = 0.6, 1.12
+FIRST_WINDOW, WIDENING = 1.3, 1.1
 FOUND = "query_id long, vec_id long, score double"
 
 
 class Block:
-    """The sorted projections of one block of vectors."""
+    """The sorted projections of one block of vectors, and each vector's place in them."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, radius: float) -> None:
-        self.ids, self.vectors, self.radius = ids, vectors, radius
+        self.ids, self.vectors = ids, vectors
         rest = np.sqrt(np.maximum(radius ** 2 - (vectors ** 2).sum(axis=1), 0))
         self.directions = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, PROJECTIONS))
         projected = (np.column_stack([vectors, rest]) / radius @ self.directions).T
-        self.order = projected.argsort(axis=1, kind="stable").astype(np.int32)
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` verified vectors other than the query's own."""
-        at = query / np.sqrt((query ** 2).sum()) @ self.directions[:-1]
-        count = np.zeros(len(self.ids), np.int64)
-        low = high = [int(np.searchsorted(row, x)) for row, x in zip(self.sorted, at)]
-        width = FIRST_WINDOW
+        self.sorted = np.sort(projected, axis=1)
+        self.place = projected.argsort(axis=1, kind="stable").argsort(axis=1).astype(np.uint16)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query its id, and the ids and scores of the best ``k`` verified vectors other than itself."""
+        at = queries / np.sqrt((queries ** 2).sum(axis=1, keepdims=True)) @ self.directions[:-1]
         enough = min(len(self.ids), k + 1 + int(VERIFIED * len(self.ids)))
-        hits = np.zeros(0, np.int64)
-        while len(hits) < enough:
-            width *= WIDENING
-            wider_low = [int(row.searchsorted(x - width)) for row, x in zip(self.sorted, at)]
-            wider_high = [int(row.searchsorted(x + width, "right")) for row, x in zip(self.sorted, at)]
-            new = [row[a:b] for row, a, b in zip(self.order, wider_low, low)]
-            new += [row[a:b] for row, a, b in zip(self.order, high, wider_high)]
-            count += np.bincount(np.concatenate(new), minlength=len(count))
-            low, high = wider_low, wider_high
-            hits = np.flatnonzero(count >= COLLISIONS * PROJECTIONS)
-        hits = hits[self.ids[hits] != query_id]
-        score = (self.vectors[hits] * query).sum(axis=1)
-        best = np.lexsort((self.ids[hits], -score))[:k]
-        return self.ids[hits[best]], score[best]
+        width, waiting = FIRST_WINDOW, np.arange(len(queries))
+        while len(waiting):
+            low, high = (np.stack([row.searchsorted(x + side * width, "left" if side < 0 else "right") for row, x in zip(
+                self.sorted, at[waiting].T)], axis=1).astype(np.uint16) for side in (-1, 1))
+            left = []
+            for q, first, size in zip(waiting, low, high - low):
+                # A place before the window wraps around to a large number.
+                inside = (self.place - first[:, None]) < size[:, None]
+                hits = np.flatnonzero(np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8) >= COLLISIONS * PROJECTIONS)
+                if len(hits) < enough:
+                    left.append(q)
+                    continue
+                hits = hits[self.ids[hits] != query_ids[q]]
+                score = (self.vectors[hits] * queries[q]).sum(axis=1)
+                best = np.lexsort((self.ids[hits], -score))[:k]
+                yield query_ids[q], self.ids[hits[best]], score[best]
+            width, waiting = width * WIDENING, np.array(left, np.int64)
 
 
 def usable(vector: Column) -> Column:
@@ -90,8 +92,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         found = []
         if len(asked) and len(held):
             index = Block(held["vec_id"].to_numpy(), np.stack(held["embedding"].to_numpy()), radius)
-            for query_id, query in zip(asked["vec_id"], asked["embedding"]):
-                ids, score = index.search(query_id, np.asarray(query), k)
+            for query_id, ids, score in index.search(asked["vec_id"].to_numpy(), np.stack(asked["embedding"].to_numpy()), k):
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": score}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
