@@ -79,7 +79,7 @@ def paralog_count_per_gene(registry: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def hub_genes(registry: DataFrame, pairs: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` genes by distinct paralogs (ties by id), with their share of all pair rows.
+    """The ``top`` genes by distinct paralog genes (ties by id), with their share of all pair rows.
 
     ``orderBy(...).limit`` plans as a per-partition top-k merged once, not a global sort; the total
     row count is a scalar subquery.
@@ -89,7 +89,7 @@ def hub_genes(registry: DataFrame, pairs: DataFrame, top: int = 10) -> DataFrame
     best = counts.orderBy(F.col("paralog_count").desc(), F.col("hgnc_id").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("paralog_count").desc(), F.col("hgnc_id").asc()))
     return best.select(rank.cast("int").alias("rank"), "hgnc_id", "paralog_count",
-                       (F.col("paralog_count") / total).alias("share"))
+                       F.try_divide(F.col("paralog_count"), total).alias("share"))
 
 
 def paralog_chromosome_counts(coding_rows: DataFrame) -> DataFrame:

@@ -228,7 +228,7 @@ def unscorable_pairs(similarity: DataFrame) -> DataFrame:
 
 
 def gene_mean_similarity(bma: DataFrame) -> DataFrame:
-    """Per (gene, branch): scored paralogs, mean and largest score."""
+    """Per (gene, branch): scored paralog genes, mean and largest score."""
     return bma.groupBy("entrez_gene", "ontology").agg(
         F.count_distinct("entrez_paralog").alias("paralog_count"),
         F.avg("score").alias("mean_score"), F.max("score").alias("max_score"))

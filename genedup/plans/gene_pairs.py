@@ -86,13 +86,13 @@ def approx_distinct_genes_by_age(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def paralog_count_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct paralogs and age range per registry gene (repeated rows cannot change either)."""
+    """Distinct paralog genes and age range per registry gene (repeated rows cannot change either)."""
     registry, pairs = _pairs(spark, data_dir, drop_repeats=False)
     return paralog_stats.paralog_count_per_gene(registry, pairs)
 
 
 def hub_genes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten registry genes with the most distinct paralogs."""
+    """The ten registry genes with the most distinct paralog genes."""
     registry, pairs = _pairs(spark, data_dir)
     return paralog_stats.hub_genes(registry, pairs)
 

@@ -19,13 +19,14 @@ from genedup.operators import similarity as sim
 from genedup.operators.quality import homologs_clean as clean_homologs
 from genedup.plans.similarity import build_corpus
 from genedup.schemas import PAIRS, PROFILE
-from genedup.session import apply_job_conf, output_root
-from genedup.sources.tables import read_input
+from genedup.session import apply_job_conf, materialize, output_root
+from genedup.sources.tables import read_input, table_path
 from genedup.sources.tsv import read_tsv, write_tsv_gzip
 
-PAIRS_FILE = "paralogs/pairs.tsv.gz"
-ONE_WAY_FILE = "paralogs/identity_profile_one_way.tsv.gz"
-TWO_WAY_FILE = "paralogs/identity_profile_two_way.tsv.gz"
+PAIRS_INPUTS = "gene_pairs/inputs"
+PAIRS_FILE = "gene_pairs/pairs.tsv.gz"
+ONE_WAY_FILE = "gene_pairs/identity_profile_one_way.tsv.gz"
+TWO_WAY_FILE = "gene_pairs/identity_profile_two_way.tsv.gz"
 
 
 def run_dir(spark: SparkSession, data_dir: str) -> str:
@@ -42,16 +43,26 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
+def _input_files(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and times of the files that the pair table is made from."""
+    jvm, found = spark.sparkContext._jvm, []
+    for name in ("registry", "homologs"):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        found += [f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}" for f in files]
+    return " ".join(sorted(found))
+
+
 def build_paralog_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The paralog job: pairs and both identity profiles written as gzip TSV; returns the pairs.
 
-    The pair table is persisted once and feeds the pair file and both profiles. Profile files carry
+    The pair table is written once to the shared scratch folder and feeds the pair file and both profiles. Profile files carry
     the count headers ``unidir.%identical.aa>T`` and ``bidir.%identical.aa>T``.
     """
     apply_job_conf(spark)
     out = out_dir or run_dir(spark, data_dir)
     registry = read_input(spark, data_dir, "registry")
-    pairs = pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs")).persist()
+    pairs = materialize(pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs")), "coding-pairs")
     write_tsv_gzip(pairs, f"{out}/{PAIRS_FILE}")
     for two_way, name in ((False, ONE_WAY_FILE), (True, TWO_WAY_FILE)):
         profile = profile_ops.identity_profile(registry, pairs, THRESHOLDS, two_way)
@@ -93,13 +104,15 @@ def build_similarity_output(spark: SparkSession, data_dir: str, out_dir: str | N
     """The similarity job: read the saved pair table by header, score every pair, save the table.
 
     The pair file is the one the paralog job writes for the same inputs; it is produced first when
-    absent. The corpus (closure, information content, term sets) is built once for all branches.
+    absent or made from other input files. The corpus (closure, information content, term sets) is built once for all branches.
     """
     apply_job_conf(spark)
     out = out_dir or run_dir(spark, data_dir)
-    pairs_path = f"{out}/{PAIRS_FILE}"
-    if not _path_exists(spark, pairs_path):
+    pairs_path, inputs = f"{out}/{PAIRS_FILE}", _input_files(spark, data_dir)
+    noted = f"{out}/{PAIRS_INPUTS}"
+    if not (_path_exists(spark, pairs_path) and _path_exists(spark, noted) and spark.read.text(noted).first()[0] == inputs):
         build_paralog_outputs(spark, data_dir, out)
+        spark.createDataFrame([(inputs,)], "value string").write.mode("overwrite").text(noted)
     registry = read_input(spark, data_dir, "registry")
     saved = read_tsv(spark, pairs_path, PAIRS)
     scored = sim.pair_go_similarity(pair_ops.entrez_pairs(registry, saved), build_corpus(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def unscorable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gene_mean_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gene and branch, the mean and largest similarity to its scored paralogs."""
+    """Per gene and branch, the mean and largest similarity to its scored paralog genes."""
     return sim.gene_mean_similarity(best_match_average(spark, data_dir))
 
 
@@ -83,7 +85,10 @@ def _scored_pair_rows(spark: SparkSession, data_dir: str, fraction: float | None
     registry = read_input(spark, data_dir, "registry")
     pairs = pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs"))
     if fraction is not None:
-        pairs = pairs.sample(withReplacement=False, fraction=fraction, seed=seed)
+        # By a hash of the row, so that every use of the sample sees the same rows.
+        steps = 1 << 30
+        seed = random.randrange(steps) if seed is None else seed
+        pairs = pairs.where(F.pmod(F.xxhash64(*pairs.columns, F.lit(seed)), F.lit(steps)) < int(fraction * steps))
     rows = pair_ops.with_entrez_ends(registry, pairs.select("hgnc_gene_id", "hp_hgnc_gene_id", *keep))
     rows = rows.select(*keep, "entrez_gene", "entrez_paralog")
     scores = sim.best_match_average(rows.select("entrez_gene", "entrez_paralog").distinct(),

@@ -1,4 +1,4 @@
--- Distinct paralogs and numeric age range per registry gene.
+-- Distinct paralog genes and numeric age range per registry gene.
 SELECT r.hgnc_id, coalesce(c.paralog_count, 0) AS paralog_count, c.oldest_age, c.youngest_age
 FROM registry r LEFT JOIN (
     SELECT hgnc_gene_id, count(DISTINCT hp_hgnc_gene_id) AS paralog_count,

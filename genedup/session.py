@@ -53,18 +53,12 @@ def build_session(app_name: str = "genedup", master: str | None = None,
 
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings to an existing session, keeping values the caller set."""
+    chosen = spark.conf.getAll
     for key, value in DEFAULT_CONF.items():
         if key == "spark.sql.streaming.stateStore.providerClass":
             continue
-        try:
-            current = spark.conf.get(key, None)
-        except Exception:
-            current = None
-        if current is None or key.startswith("spark.sql.adaptive") or key == "spark.sql.session.timeZone":
-            try:
-                spark.conf.set(key, value)
-            except Exception:
-                pass
+        if key not in chosen:
+            spark.conf.set(key, value)
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -30,7 +30,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Only the columns a query later selects are read: the cast projection prunes through to the scan.
     """
-    return bind_schema(spark.read.parquet(table_path(data_dir, name)), INPUTS[name])
+    table = spark.read.parquet(table_path(data_dir, name))
+    if missing := [c for c in INPUTS[name].names if c not in table.columns]:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    return bind_schema(table, INPUTS[name])
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -3,7 +3,7 @@
 Writing refuses any text value holding a tab or a line break: without quoting such a value would
 shift columns or split rows. The check runs inside the write job itself (``raise_error`` in the
 projection), so it costs no extra pass over the data. Reading binds columns by header name and casts
-them to the requested schema; ``NA`` and empty fields read back as null.
+them to the requested schema. ``NA`` reads back as null, and so does an empty field of a column that is not text.
 """
 
 from __future__ import annotations
@@ -29,17 +29,6 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_READ_OPTIONS = {
-    "sep": "\t",
-    "header": "true",
-    "nullValue": NULL_TEXT,
-    "quote": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-}
-
-
 def refuse_separators(df: DataFrame, what: str = "value") -> DataFrame:
     """Fail the job when a text column holds a tab, carriage return or line feed."""
     cols = []
@@ -68,9 +57,16 @@ def write_tsv_gzip(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None,
              rename: dict[str, str] | None = None) -> DataFrame:
     """Read a gzip (or plain) TSV export by header name; codec comes from the file extension."""
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    lines = spark.read.text(path)
+    first = lines.first()
+    header = first[0] if first else "\t".join(schema.names if schema else [])
+    fields = F.split("value", "\t", -1)
+    # Every part file starts with the header.
+    raw = lines.where(F.col("value") != header).select(
+        *(F.nullif(F.get(fields, F.lit(i)), F.lit(NULL_TEXT)).alias(name) for i, name in enumerate(header.split("\t"))))
     if rename:
         raw = raw.withColumnsRenamed({k: v for k, v in rename.items() if k in raw.columns})
     if schema is None:
         return raw
-    return bind_schema(raw, schema)
+    numbers = [f.name for f in schema.fields if f.name in raw.columns and not isinstance(f.dataType, StringType)]
+    return bind_schema(raw.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in numbers}), schema)

@@ -7,14 +7,14 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from genedup.plans import paralogs, similarity
+from genedup.plans import gene_pairs, similarity
 
 
 def test_quartiles_rank_within_one_percent(spark, sf_mid):
     values = defaultdict(list)
-    for r in paralogs.coding_pairs(spark, sf_mid).where(F.col("hp_perc_id").isNotNull()).collect():
+    for r in gene_pairs.coding_pairs(spark, sf_mid).where(F.col("hp_perc_id").isNotNull()).collect():
         values[r.hp_subtype_ordinal].append(r.hp_perc_id)
-    got = {r.hp_subtype_ordinal: r for r in paralogs.identity_quantiles_by_age(spark, sf_mid).collect()}
+    got = {r.hp_subtype_ordinal: r for r in gene_pairs.identity_quantiles_by_age(spark, sf_mid).collect()}
     assert set(got) == set(values)
     for age, xs in values.items():
         xs.sort()
@@ -28,13 +28,13 @@ def test_quartiles_rank_within_one_percent(spark, sf_mid):
 
 
 def test_distinct_genes_within_five_percent(spark, sf_mid):
-    pairs = paralogs.coding_pairs(spark, sf_mid)
+    pairs = gene_pairs.coding_pairs(spark, sf_mid)
     exact = {r.hp_subtype_ordinal: (r.n_rows, r.n_genes) for r in pairs.select(
         "hp_subtype_ordinal", F.explode(F.array("hgnc_gene_id", "hp_hgnc_gene_id")).alias("g"))
         .groupBy("hp_subtype_ordinal").agg((F.count(F.lit(1)) / 2).cast("long").alias("n_rows"),
                                            F.count_distinct("g").alias("n_genes")).collect()}
     got = {r.hp_subtype_ordinal: (r.n_rows, r.n_genes)
-           for r in paralogs.approx_distinct_genes_by_age(spark, sf_mid).collect()}
+           for r in gene_pairs.approx_distinct_genes_by_age(spark, sf_mid).collect()}
     assert set(got) == set(exact)
     for age, (rows, genes) in exact.items():
         assert got[age][0] == rows

@@ -9,10 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import Row
 
-from genedup.plans import domains, jobs, paralogs
+from genedup.plans import domains, gene_pairs, jobs
 from genedup.schemas import PAIRS
 from genedup.sources.tsv import read_tsv, write_tsv_gzip
 from tests.compare import assert_same, spark_rows
+from tests.tables import write_tables
 
 
 def _lines(folder: str) -> list[str]:
@@ -28,12 +29,12 @@ def _lines(folder: str) -> list[str]:
 
 def test_pairs_round_trip_keeps_nulls_and_numbers(spark, sf_small):
     assert_same(spark_rows(jobs.pairs_tsv_roundtrip(spark, sf_small)),
-                spark_rows(paralogs.coding_pairs(spark, sf_small)), "pairs")
+                spark_rows(gene_pairs.coding_pairs(spark, sf_small)), "pairs")
 
 
 def test_profile_round_trip(spark, sf_small):
     assert_same(spark_rows(jobs.profile_tsv_roundtrip(spark, sf_small)),
-                spark_rows(paralogs.identity_profile_two_way(spark, sf_small)), "profile")
+                spark_rows(gene_pairs.identity_profile_two_way(spark, sf_small)), "profile")
 
 
 def test_awkward_values(spark):
@@ -61,13 +62,13 @@ def test_paralog_outputs_written_and_replaced(spark, sf_small):
     out = tempfile.mkdtemp(prefix="genedup-out-")
     first = spark_rows(jobs.build_paralog_outputs(spark, sf_small, out))
     second = spark_rows(jobs.build_paralog_outputs(spark, sf_small, out))
-    assert first == second == spark_rows(paralogs.coding_pairs(spark, sf_small))
+    assert first == second == spark_rows(gene_pairs.coding_pairs(spark, sf_small))
     header = _lines(f"{out}/{jobs.TWO_WAY_FILE}")[0].split("\t")
     assert header[4:] == [f"bidir.%identical.aa>{t}" for t in (0, 10, 20, 30, 40, 50)]
     header = _lines(f"{out}/{jobs.ONE_WAY_FILE}")[0].split("\t")
     assert header[4] == "unidir.%identical.aa>0"
     profile_lines = _lines(f"{out}/{jobs.TWO_WAY_FILE}")
-    assert len(profile_lines) - 1 == paralogs.identity_profile_two_way(spark, sf_small).count()
+    assert len(profile_lines) - 1 == gene_pairs.identity_profile_two_way(spark, sf_small).count()
 
 
 def test_domain_outputs(spark, sf_small):
@@ -84,3 +85,28 @@ def test_similarity_output_reads_saved_pairs(spark, sf_small):
     assert_same(got, spark_rows(similarity.pair_go_similarity(spark, sf_small)), "similarity")
     again = jobs.build_similarity_output(spark, sf_small, out)
     assert_same(spark_rows(again), got, "rerun")
+
+
+def test_empty_text_survives_the_round_trip(spark, workdir):
+    rows = [("a", "", 1), ("b", None, None), ("", "x y ", 3)]
+    schema = "name string, note string, n long"
+    write_tsv_gzip(spark.createDataFrame(rows, schema), f"{workdir}/t.tsv.gz")
+    back = read_tsv(spark, f"{workdir}/t.tsv.gz", spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_similarity_job_notices_new_homologs(spark, workdir):
+    """Made-up genes: after the homologs change, a rerun in the same folder scores the new pairs."""
+    def gene(n):
+        return {"hgnc_id": f"HGNC:{n}", "symbol": f"G{n}", "ensembl_gene_id": f"ENSG{n:011d}", "entrez_id": n}
+
+    def edge(a, b):
+        return {"ensembl_gene_id": f"ENSG{a:011d}", "hsapiens_paralog_ensembl_gene": f"ENSG{b:011d}",
+                "hsapiens_paralog_subtype": "Vertebrata", "hsapiens_paralog_perc_id": 50.0, "hsapiens_paralog_perc_id_r1": 50.0}
+
+    folder = write_tables(spark, {"registry": [gene(n) for n in (1, 2, 3)], "homologs": [edge(1, 2)]})
+    assert jobs.build_similarity_output(spark, folder, workdir).count() == 1
+    newer = write_tables(spark, {"homologs": [edge(1, 3), edge(3, 1)]})
+    changed = spark.read.parquet(f"{newer}/homologs.parquet")
+    changed.write.mode("overwrite").parquet(f"{folder}/homologs.parquet")
+    assert jobs.build_similarity_output(spark, folder, workdir).count() == 2

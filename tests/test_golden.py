@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from genedup.plans import domains, ontology, paralogs, similarity
+from genedup.plans import domains, ontology, gene_pairs, similarity
 from tests.tables import write_tables
 
 HP = "hsapiens_paralog_"
@@ -47,7 +47,7 @@ def _profile(df):
 
 
 def test_one_way_profile(spark, pair_tables):
-    got = _profile(paralogs.identity_profile_one_way(spark, pair_tables))
+    got = _profile(gene_pairs.identity_profile_one_way(spark, pair_tables))
     assert got == {
         ("HGNC:1", "ENSG1", "4"): (2, 1, 1, 1, 1, 1),
         ("HGNC:2", "ENSG2", "4"): (1, 1, 1, 1, 0, 0),
@@ -61,7 +61,7 @@ def test_one_way_profile(spark, pair_tables):
 
 
 def test_two_way_profile(spark, pair_tables):
-    got = _profile(paralogs.identity_profile_two_way(spark, pair_tables))
+    got = _profile(gene_pairs.identity_profile_two_way(spark, pair_tables))
     assert got == {
         ("HGNC:1", "ENSG1", "4"): (2, 1, 1, 1, 0, 0),
         ("HGNC:2", "ENSG2", "4"): (1, 1, 1, 1, 0, 0),
@@ -74,14 +74,14 @@ def test_two_way_profile(spark, pair_tables):
 
 
 def test_coding_pairs_keep_seven_edges(spark, pair_tables):
-    rows = paralogs.coding_pairs(spark, pair_tables).collect()
+    rows = gene_pairs.coding_pairs(spark, pair_tables).collect()
     assert len(rows) == 7
     ages = sorted({(r.hp_subtype, r.hp_subtype_ordinal) for r in rows})
     assert ages == [("Gnathostomata", "Gnathostomata"), ("Homo.sapiens", "21"), ("Vertebrata", "4")]
 
 
 def test_entrez_pairs(spark, pair_tables):
-    got = {tuple(r) for r in paralogs.entrez_pairs(spark, pair_tables).collect()}
+    got = {tuple(r) for r in gene_pairs.entrez_pairs(spark, pair_tables).collect()}
     assert got == {(101, 102), (102, 101), (101, 103), (103, 101), (102, 104), (104, 102), (103, 104)}
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from genedup.plans import domains, ontology, paralogs, similarity
+from genedup.plans import domains, ontology, gene_pairs, similarity
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [paralogs.coding_pairs, paralogs.identity_profile_two_way,
-                                 paralogs.paralog_count_per_gene, domains.interpro_domains,
+@pytest.mark.parametrize("job", [gene_pairs.coding_pairs, gene_pairs.identity_profile_two_way,
+                                 gene_pairs.paralog_count_per_gene, domains.interpro_domains,
                                  domains.shared_domain_pairs, ontology.information_content,
                                  similarity.pair_go_similarity])
 def test_no_python_or_cartesian(spark, sf_small, job):
@@ -23,7 +23,7 @@ def test_no_python_or_cartesian(spark, sf_small, job):
 
 def test_profile_counts_in_one_aggregation(spark, sf_small):
     spark.catalog.clearCache()
-    plan = paralogs.identity_profile_two_way(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    plan = gene_pairs.identity_profile_two_way(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
     # The pair distinct and one counting pass that yields all six thresholds.
     assert len(aggregates) == 2
@@ -39,7 +39,7 @@ def test_domain_scan_is_pruned_and_filtered(spark, sf_small):
 
 
 def test_pair_set_jobs_read_two_homolog_columns(spark, sf_small):
-    plan = _plan(paralogs.entrez_pairs(spark, sf_small))
+    plan = _plan(gene_pairs.entrez_pairs(spark, sf_small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "homologs" in line][0]
     read_schema = scan.split("ReadSchema:")[1]
     assert "perc_id" not in read_schema and "subtype" not in read_schema

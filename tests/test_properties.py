@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from genedup.plans import ontology, paralogs, similarity
+from genedup.plans import ontology, gene_pairs, similarity
 
 COUNTS = [f"n_ge_{t}" for t in (0, 10, 20, 30, 40, 50)]
 
 
 def test_profile_counts_fall_with_the_threshold(spark, sf_mid):
-    for job in (paralogs.identity_profile_one_way, paralogs.identity_profile_two_way):
+    for job in (gene_pairs.identity_profile_one_way, gene_pairs.identity_profile_two_way):
         df = job(spark, sf_mid)
         broken = df.where(F.exists(F.array(*[F.col(a) < F.col(b) for a, b in zip(COUNTS, COUNTS[1:])]),
                                    lambda x: x))
@@ -19,8 +19,8 @@ def test_profile_counts_fall_with_the_threshold(spark, sf_mid):
 
 def test_two_way_never_exceeds_one_way(spark, sf_mid):
     key = ["hgnc_id", "hp_subtype_ordinal"]
-    one = paralogs.identity_profile_one_way(spark, sf_mid).select(*key, *[F.col(c).alias("o_" + c) for c in COUNTS])
-    two = paralogs.identity_profile_two_way(spark, sf_mid)
+    one = gene_pairs.identity_profile_one_way(spark, sf_mid).select(*key, *[F.col(c).alias("o_" + c) for c in COUNTS])
+    two = gene_pairs.identity_profile_two_way(spark, sf_mid)
     joined = two.join(one, key, "left")
     bad = joined.where(F.exists(F.array(*[F.col(c) > F.coalesce(F.col("o_" + c), F.lit(0)) for c in COUNTS]),
                                 lambda x: x))
@@ -29,15 +29,15 @@ def test_two_way_never_exceeds_one_way(spark, sf_mid):
 
 def test_every_registry_gene_appears(spark, sf_mid):
     registry = spark.read.parquet(f"{sf_mid}/registry.parquet").select("hgnc_id")
-    for job in (paralogs.identity_profile_one_way, paralogs.identity_profile_two_way,
-                paralogs.paralog_count_per_gene, paralogs.paralog_families):
+    for job in (gene_pairs.identity_profile_one_way, gene_pairs.identity_profile_two_way,
+                gene_pairs.paralog_count_per_gene, gene_pairs.paralog_families):
         ids = job(spark, sf_mid).select("hgnc_id").distinct()
         assert registry.join(ids, "hgnc_id", "left_anti").count() == 0
 
 
 def test_families_hold_both_genes_of_each_edge(spark, sf_mid):
-    fam = paralogs.paralog_families(spark, sf_mid)
-    pairs = paralogs.coding_pairs(spark, sf_mid).where(
+    fam = gene_pairs.paralog_families(spark, sf_mid)
+    pairs = gene_pairs.coding_pairs(spark, sf_mid).where(
         (F.col("hp_perc_id") >= 40) & (F.col("hp_perc_id_r1") >= 40))
     a = fam.select(F.col("hgnc_id").alias("hgnc_gene_id"), F.col("family_id").alias("fa"))
     b = fam.select(F.col("hgnc_id").alias("hp_hgnc_gene_id"), F.col("family_id").alias("fb"))

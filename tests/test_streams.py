@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from genedup.operators.pairs import HP
-from genedup.plans import ontology, paralogs, reference_sql
+from genedup.plans import ontology, gene_pairs, reference_sql
 from genedup.sources.tables import read_input
 from genedup.streaming import jobs
 from tests.compare import assert_same, duck, duck_rows, spark_rows
@@ -62,5 +62,5 @@ def test_homolog_profile_stream_counts_repeats_once(spark, sf_small):
     _add(folder, "homologs", chunks, 2, 3)
     pq.write_table(chunks[1], f"{folder}/homologs.parquet/part-repeat.parquet")
     got = jobs.homolog_stream_two_way_profile(spark, folder, registry, state, max_files_per_trigger=1)
-    assert_same(spark_rows(got), spark_rows(paralogs.identity_profile_two_way(spark, sf_small)), "profile")
+    assert_same(spark_rows(got), spark_rows(gene_pairs.identity_profile_two_way(spark, sf_small)), "profile")
     assert HP  # the stream reads the export's own column names
