@@ -29,10 +29,14 @@ def not_electronic(evidence: str = "evidence") -> F.Column:
 
 def load_branch_annotations(annotations: DataFrame, branches=BRANCHES) -> DataFrame:
     """Distinct (entrez_id, term, evidence, ontology) of the three branches, with gene and term present."""
+    return branch_annotation_rows(annotations, branches).distinct()
+
+
+def branch_annotation_rows(annotations: DataFrame, branches=BRANCHES) -> DataFrame:
+    """The same with repeated rows kept, for jobs that repeats cannot change."""
     return (annotations
             .where(F.col("ontology").isin(*branches) & F.col("entrez_id").isNotNull() & F.col("term").isNotNull())
-            .select("entrez_id", "term", "evidence", "ontology")
-            .distinct())
+            .select("entrez_id", "term", "evidence", "ontology"))
 
 
 def gene_term_sets(branch_annotations: DataFrame, drop=(ELECTRONIC,)) -> DataFrame:
@@ -193,17 +197,18 @@ def descendant_counts(closure: DataFrame) -> DataFrame:
             .agg(F.count_if(F.col("term") != F.col("ancestor")).alias("n_descendants")))
 
 
-def term_gene_counts(closure: DataFrame, branch_annotations: DataFrame) -> DataFrame:
+def term_gene_counts(closure: DataFrame, annotations: DataFrame) -> DataFrame:
     """Distinct genes annotated to each term or a descendant, all evidence and non-electronic only.
 
-    Annotations are reduced to (gene, term) with a non-electronic flag, expanded over the closure,
-    made distinct per (term, gene) on a shuffle keyed by both (which spreads the root, reached by every
-    gene), then counted per term.
+    ``annotations`` may repeat rows. They are gathered to one row per gene and branch with its distinct terms,
+    as many as the vocabulary has at most. The rows of that gene, expanded over the closure, then stay in one
+    partition when the closure is broadcast, and are made distinct there without another shuffle.
     """
-    per_gene_term = (annotations_in_graph(branch_annotations, closure)
-                     .groupBy("ontology", "term", "entrez_id")
-                     .agg(F.max(not_electronic().cast("int")).alias("f")))
-    expanded = (per_gene_term.join(closure.select("ontology", "term", "ancestor"), ["ontology", "term"])
+    flag = not_electronic().cast("int").alias("f")
+    genes = (annotations_in_graph(annotations, closure).groupBy("ontology", "entrez_id")
+             .agg(F.collect_set(F.struct("term", flag)).alias("terms")))
+    expanded = (genes.select("ontology", "entrez_id", F.inline("terms"))
+                .join(closure.select("ontology", "term", "ancestor"), ["ontology", "term"])
                 .groupBy("ontology", "ancestor", "entrez_id").agg(F.max("f").alias("f")))
     return (expanded.groupBy("ontology", F.col("ancestor").alias("term"))
             .agg(F.count(F.lit(1)).alias("n_genes"), F.count_if(F.col("f") == 1).alias("n_genes_non_iea")))

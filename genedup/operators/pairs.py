@@ -153,3 +153,18 @@ def entrez_pairs(registry: DataFrame, pairs: DataFrame) -> DataFrame:
     """Distinct directed pairs in Entrez ids; null ends and self pairs are kept."""
     return with_entrez_ends(registry, pairs.select("hgnc_gene_id", "hp_hgnc_gene_id")) \
         .select("entrez_gene", "entrez_paralog").distinct()
+
+
+def homolog_entrez_pairs(registry: DataFrame, homologs: DataFrame) -> DataFrame:
+    """``entrez_pairs`` of all coding pairs, straight from the homolog rows.
+
+    The registry is first reduced to a lookup from Ensembl to Entrez ids, so the homologs meet it once per end
+    and only two of their columns are read.
+    """
+    holders = ensembl_lookup(registry, "hgnc_id")
+    ids = holders.join(registry.select("hgnc_id", "entrez_id"), "hgnc_id").select("_hgnc_id_key", "entrez_id").distinct()
+    gene, paralog = (ids.select(F.col("_hgnc_id_key").alias(key), F.col("entrez_id").alias(name))
+                     for key, name in (("ensembl_gene_id", "entrez_gene"), (f"{HP}ensembl_gene", "entrez_paralog")))
+    rows = homologs.where(present(F.col(f"{HP}ensembl_gene"))).select("ensembl_gene_id", f"{HP}ensembl_gene")
+    return (rows.join(gene, "ensembl_gene_id").join(paralog, f"{HP}ensembl_gene")
+            .select("entrez_gene", "entrez_paralog").distinct())

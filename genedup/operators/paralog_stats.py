@@ -96,7 +96,7 @@ def paralog_chromosome_counts(coding_rows: DataFrame) -> DataFrame:
     """Distinct coding homolog rows per paralog chromosome, flagged main or other region.
 
     ``coding_rows`` carries the registry holders of both ends; a row mapped through a shared
-    Ensembl id is counted once.
+    Ensembl id is counted once, and so is a repeated row.
     """
     from genedup.operators.pairs import HOMOLOG_COLUMNS
     chrom = F.col("hsapiens_paralog_chromosome")

@@ -7,11 +7,12 @@ Within one branch, with ``w(x)`` the normalised information content of term ``x`
 
 The best match of ``s`` among the terms of gene ``b`` is the largest ``w(x)`` with ``x`` an ancestor of
 ``s`` that is also an ancestor of some term of ``b``. Each gene gets one profile row per branch: its
-terms' ancestor arrays, sorted best first, and their union ``U``. A pair row meets both profiles and
-the score is computed inside the row with array functions (intersection, minimum, fold), so no
-term-by-term product and no per-term rows are built or shuffled, and nothing runs in Python. The pair
-side is the only large input; it is shuffled by gene, so the hub gene's share is split by the
-skew-join rule.
+terms' ancestor arrays, sorted best first, and their union ``U``. Each of the two sums is computed inside
+one row with array functions (intersection, minimum, fold), so no term-by-term product and no per-term
+rows are built or shuffled, and nothing runs in Python. A pair first takes up the union of the other gene,
+one flat array, and meets the nested arrays of its own gene in the last join, so these are never shuffled
+once per pair. The pair side is the only large input; it is shuffled by gene, so the hub gene's share is
+split by the skew-join rule.
 """
 
 from __future__ import annotations
@@ -93,10 +94,10 @@ class Corpus:
 
     def profile_side(self, df: DataFrame) -> DataFrame:
         """A join side built from the profiles: broadcast when their measured size is under the session's
-        limit, otherwise a shuffled hash join, whatever the planner guesses from the compressed files."""
+        limit, otherwise a sort-merge join, which can spill, whatever the planner guesses from the compressed files."""
         self.profiles
         limit = broadcast_limit(df.sparkSession)
-        return F.broadcast(df) if 0 <= self.profile_bytes <= limit else df.hint("shuffle_hash")
+        return F.broadcast(df) if 0 <= self.profile_bytes <= limit else df.hint("merge")
 
 
 def requested_pairs(pairs: DataFrame) -> DataFrame:
@@ -133,22 +134,21 @@ def _half_sum(term_ancestors: str, other_ancestors: str):
 def best_match_average(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """(entrez_gene, entrez_paralog, ontology, score) for every pair and branch where both genes score.
 
-    Each unordered pair is scored once: it meets the profile of its lower id, then the profile of its
-    higher id in the same branch, and the two half sums are evaluated in the row. The profiles are
-    broadcast only when their measured size is under the session's limit; otherwise both joins are
-    shuffled hash joins on the gene, and a hub gene's share of the pairs is split by the skew-join rule. Both directions are
-    then emitted with the same score, so the result is symmetric by construction.
+    Each unordered pair gives two rows, one for the terms of either gene. A row meets the ancestor union of
+    the other gene, then the profile of its own gene, and keeps one number; the two are added up per pair.
+    Both directions of a pair are then emitted with the same score, so the result is symmetric by construction.
     """
-    prof = corpus.profiles
-    lo = prof.select(F.col("entrez_id").alias("gene_lo"), "ontology", F.col("n_terms").alias("n_lo"),
-                     F.col("term_ancestors").alias("ta_lo"), F.col("ancestors").alias("u_lo"))
-    hi = prof.select(F.col("entrez_id").alias("gene_hi"), "ontology", F.col("n_terms").alias("n_hi"),
-                     F.col("term_ancestors").alias("ta_hi"), F.col("ancestors").alias("u_hi"))
-    joined = (unordered_pairs(pairs).join(corpus.profile_side(lo), "gene_lo")
-              .join(corpus.profile_side(hi), ["gene_hi", "ontology"]))
-    score = (_half_sum("ta_lo", "u_hi") + _half_sum("ta_hi", "u_lo")) / (F.col("n_lo") + F.col("n_hi"))
-    scored = joined.select("gene_lo", "gene_hi", "want_lo_hi", "want_hi_lo", "ontology",
-                           F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
+    own = corpus.profiles.select(F.col("entrez_id").alias("gene"), "ontology", "n_terms", "term_ancestors")
+    other = corpus.profiles.select(F.col("entrez_id").alias("other"), "ontology", F.col("ancestors").alias("other_ancestors"))
+    ends = F.explode(F.array(F.struct(F.col("gene_lo").alias("gene"), F.col("gene_hi").alias("other")),
+                             F.struct(F.col("gene_hi").alias("gene"), F.col("gene_lo").alias("other"))))
+    halves = (unordered_pairs(pairs).select(ends.alias("e"), "want_lo_hi", "want_hi_lo").select("e.*", "want_lo_hi", "want_hi_lo")
+              .join(corpus.profile_side(other), "other").join(corpus.profile_side(own), ["gene", "ontology"])
+              .select(F.least("gene", "other").alias("gene_lo"), F.greatest("gene", "other").alias("gene_hi"), "ontology",
+                      "want_lo_hi", "want_hi_lo", "n_terms", _half_sum("term_ancestors", "other_ancestors").alias("half")))
+    score = F.sum("half") / F.sum("n_terms")
+    scored = halves.groupBy("gene_lo", "gene_hi", "ontology", "want_lo_hi", "want_hi_lo").agg(
+        F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
     # Emit each requested direction: a pair asked for one way only is not returned reversed.
     both = F.explode(F.array(
         F.when(F.col("want_lo_hi"), F.struct(F.col("gene_lo").alias("entrez_gene"),
@@ -170,13 +170,15 @@ def pair_go_similarity(pairs: DataFrame, corpus: Corpus, branches=BRANCHES) -> D
 
 
 def needed_term_pairs(pairs: DataFrame, corpus: Corpus) -> DataFrame:
-    """Distinct (ontology, term_a, term_b) over every scorable pair: the first gene's terms times the second's."""
-    base = requested_pairs(pairs)
+    """Distinct (ontology, term_a, term_b) over every scorable pair: the first gene's terms times the second's.
+
+    Repeats are removed between the two joins: many genes share a term, so a hub gene keeps one row per term
+    however many paralog genes ask for it.
+    """
     ta = corpus.graph_terms.select(F.col("entrez_id").alias("entrez_gene"), "ontology", F.col("term").alias("term_a"))
-    tb = corpus.graph_terms.select(F.col("entrez_id").alias("entrez_paralog"), "ontology",
-                                   F.col("term").alias("term_b"))
-    return base.join(ta, "entrez_gene").join(tb, ["entrez_paralog", "ontology"]) \
-        .select("ontology", "term_a", "term_b").distinct()
+    tb = corpus.graph_terms.select(F.col("entrez_id").alias("entrez_paralog"), "ontology", F.col("term").alias("term_b"))
+    asked = requested_pairs(pairs).join(ta, "entrez_gene").select("ontology", "term_a", "entrez_paralog").distinct()
+    return asked.join(tb, ["entrez_paralog", "ontology"]).select("ontology", "term_a", "term_b").distinct()
 
 
 def _best_shared(term_pairs: DataFrame, corpus: Corpus) -> DataFrame:

@@ -61,8 +61,7 @@ def count_two_way_at_threshold(spark: SparkSession, data_dir: str, threshold: fl
 def entrez_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directed paralog pairs in Entrez ids."""
     apply_job_conf(spark)
-    registry = read_input(spark, data_dir, "registry")
-    return pair_ops.entrez_pairs(registry, pair_ops.coding_pair_keys(registry, read_input(spark, data_dir, "homologs")))
+    return pair_ops.homolog_entrez_pairs(read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "homologs"))
 
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def paralog_chromosome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
     registry = read_input(spark, data_dir, "registry")
     homologs = read_input(spark, data_dir, "homologs")
-    return paralog_stats.paralog_chromosome_counts(pair_ops.coding_homolog_rows(registry, homologs))
+    return paralog_stats.paralog_chromosome_counts(pair_ops.coding_homolog_rows(registry, homologs, drop_repeats=False))
 
 
 def paralog_families(spark: SparkSession, data_dir: str, threshold: float = 40) -> DataFrame:

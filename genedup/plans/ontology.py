@@ -49,7 +49,7 @@ def descendant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_gene_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct genes annotated to each term or a descendant."""
     closure = ancestor_closure(spark, data_dir)
-    return onto.term_gene_counts(closure, load_branch_annotations(spark, data_dir))
+    return onto.term_gene_counts(closure, onto.branch_annotation_rows(_read(spark, data_dir, "go_annotations")))
 
 
 def annotations_outside_dag(spark: SparkSession, data_dir: str) -> DataFrame:

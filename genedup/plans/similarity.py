@@ -36,8 +36,7 @@ def build_corpus(spark: SparkSession, data_dir: str) -> sim.Corpus:
 
 
 def _entrez_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry = read_input(spark, data_dir, "registry")
-    return pair_ops.entrez_pairs(registry, pair_ops.coding_pair_keys(registry, read_input(spark, data_dir, "homologs")))
+    return pair_ops.homolog_entrez_pairs(read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "homologs"))
 
 
 def best_match_average(spark: SparkSession, data_dir: str) -> DataFrame:

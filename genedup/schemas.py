@@ -6,6 +6,8 @@ column order reads the same.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -49,12 +51,16 @@ GO_ANNOTATIONS = _schema(
 INPUTS = {
     "registry": REGISTRY,
     "homologs": HOMOLOGS,
+    "homologs_previous": HOMOLOGS,
     "domains": DOMAINS,
     "go_terms": GO_TERMS,
     "go_edges": GO_EDGES,
     "go_annotations": GO_ANNOTATIONS,
 }
 
+# Columns that a table cannot go without, where these are fewer than all.
+REQUIRED = {"registry": ["hgnc_id", "symbol", "ensembl_gene_id", "entrez_id"]}
+
 # Directed protein-coding pair table, as saved by the paralog job.
 PAIRS = _schema(
     ("hgnc_gene_id", StringType()), ("hp_hgnc_gene_id", StringType()), ("hp_subtype", StringType()),
@@ -74,3 +80,15 @@ SIMILARITY = _schema(
 )
 
 DOMAIN_LINKS = _schema(("source", StringType()), ("hgnc_id", StringType()), ("domain", StringType()))
+
+
+def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select the schema's columns by name and cast each to its type; absent columns become null."""
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

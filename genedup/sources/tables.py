@@ -1,28 +1,36 @@
-"""Scan the input tables of a data folder, one Parquet file or folder per table."""
+"""Scan the input tables of a data folder, one Parquet file or folder per table.
+
+A table that has no Parquet file may be given as a tab-separated download with a header line instead.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from genedup.schemas import INPUTS
+from genedup.schemas import INPUTS, REQUIRED, bind_schema
+from genedup.sources.tsv import read_tsv
+
+TEXT_ENDINGS = (".tsv.gz", ".tsv")
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns by name and cast each to its type; absent columns become null."""
-    present = set(df.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    try:
+        return spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        for ending in TEXT_ENDINGS:
+            try:
+                return read_tsv(spark, f"{data_dir.rstrip('/')}/{name}{ending}", empty_as_null=True)
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        raise
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,8 +38,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Only the columns a query later selects are read: the cast projection prunes through to the scan.
     """
-    table = spark.read.parquet(table_path(data_dir, name))
-    if missing := [c for c in INPUTS[name].names if c not in table.columns]:
+    table = _open(spark, data_dir, name)
+    if missing := [c for c in REQUIRED.get(name, INPUTS[name].names) if c not in table.columns]:
         raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
     return bind_schema(table, INPUTS[name])
 

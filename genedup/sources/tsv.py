@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from genedup.sources.tables import bind_schema
+from genedup.schemas import bind_schema
 
 NULL_TEXT = "NA"
 
@@ -55,8 +55,11 @@ def write_tsv_gzip(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None,
-             rename: dict[str, str] | None = None) -> DataFrame:
-    """Read a gzip (or plain) TSV export by header name; codec comes from the file extension."""
+             rename: dict[str, str] | None = None, empty_as_null: bool = False) -> DataFrame:
+    """Read a gzip (or plain) TSV export by header name; codec comes from the file extension.
+
+    Downloads leave missing values empty: ``empty_as_null`` reads them as such in text columns too.
+    """
     lines = spark.read.text(path)
     first = lines.first()
     header = first[0] if first else "\t".join(schema.names if schema else [])
@@ -64,6 +67,8 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None,
     # Every part file starts with the header.
     raw = lines.where(F.col("value") != header).select(
         *(F.nullif(F.get(fields, F.lit(i)), F.lit(NULL_TEXT)).alias(name) for i, name in enumerate(header.split("\t"))))
+    if empty_as_null:
+        raw = raw.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns))
     if rename:
         raw = raw.withColumnsRenamed({k: v for k, v in rename.items() if k in raw.columns})
     if schema is None:

@@ -73,7 +73,7 @@ def test_profiles_broadcast_only_under_measured_limit(spark, sf_small):
     try:
         shuffled = sim.best_match_average(pairs, corpus)
         plan = _plan(shuffled)
-        assert "ShuffledHashJoin" in plan
+        assert "SortMergeJoin" in plan and "ShuffledHashJoin" not in plan
         assert spark_rows(shuffled) == spark_rows(small)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
