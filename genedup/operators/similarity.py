@@ -17,13 +17,13 @@ split by the skew-join rule.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genedup.operators.ontology import BRANCHES, closure_terms
-from genedup.session import broadcast_limit, checkpoint_root, materialize
+from genedup.session import broadcast_limit, materialize
 
 SCORE_COLUMNS = {"BP": "sim_bp", "MF": "sim_mf", "CC": "sim_cc"}
 
@@ -36,11 +36,13 @@ class Corpus:
     ``profiles``: (entrez_id, ontology, n_terms, term_ancestors, ancestors), one row per gene and branch:
     for each of the gene's terms its ancestors as aligned arrays of numbers ``r`` (best first) and
     weights ``w``, and the union of the numbers. A gene's row is bounded by its own annotations and the
-    depth of the ontology, not by the data volume. The profiles are written once to the shared
-    checkpoint folder, since every scoring job joins them twice.
+    depth of the ontology, not by the data volume. ``store`` writes the profiles once and reads them
+    back, since every scoring job joins them twice.
     """
 
-    def __init__(self, closure: DataFrame, ic: DataFrame, term_sets: DataFrame):
+    def __init__(self, closure: DataFrame, ic: DataFrame, term_sets: DataFrame,
+                 store: Callable[[DataFrame], DataFrame] = lambda df: materialize(df, "gene-profiles")):
+        self._store = store
         self.closure = closure.select("ontology", "term", "ancestor")
         self.ic = ic.select("ontology", "term", "ic", "ic_norm")
         w = self.ic.where(F.col("ic_norm").isNotNull()).select(
@@ -75,21 +77,18 @@ class Corpus:
 
     @property
     def profiles(self) -> DataFrame:
-        """The gene profiles, written once; their in-memory size is measured while they are written.
+        """The gene profiles, written once, with an estimate of each row's size in memory.
 
         Nested arrays compress well on disk, so the file size understates what a broadcast would hold;
-        ``profile_bytes`` estimates the row bytes instead (eight per array element plus row, array and
+        ``profile_bytes`` sums the row sizes instead (eight per array element plus row, array and
         struct headers), and pair scoring broadcasts the profiles only below the session's limit.
         """
         if self._materialized is None:
-            checkpoint_root(self._profiles.sparkSession)
             per_term = F.aggregate(F.col("term_ancestors"), F.lit(0).cast("long"),
                                    lambda acc, t: acc + 48 + 16 * F.size(t["r"]))
             row_bytes = 64 + 8 * F.size(F.col("ancestors")) + per_term
-            seen = Observation(f"gene-profile-bytes-{uuid.uuid4().hex[:8]}")
-            self._materialized = materialize(self._profiles.observe(seen, F.sum(row_bytes).alias("bytes")),
-                                             "gene-profiles")
-            self.profile_bytes = seen.get["bytes"] or 0
+            self._materialized = self._store(self._profiles.withColumn("row_bytes", row_bytes))
+            self.profile_bytes = self._materialized.agg(F.sum("row_bytes")).first()[0] or 0
         return self._materialized
 
     def profile_side(self, df: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from genedup.operators.quality import homologs_clean as clean_homologs
 from genedup.plans.similarity import build_corpus
 from genedup.schemas import PAIRS, PROFILE
 from genedup.session import apply_job_conf, materialize, output_root
-from genedup.sources.tables import read_input, table_path
+from genedup.sources.kept import input_files
+from genedup.sources.tables import read_input
 from genedup.sources.tsv import read_tsv, write_tsv_gzip
 
 PAIRS_INPUTS = "gene_pairs/inputs"
@@ -43,16 +44,6 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
-def _input_files(spark: SparkSession, data_dir: str) -> str:
-    """Names, sizes and times of the files that the pair table is made from."""
-    jvm, found = spark.sparkContext._jvm, []
-    for name in ("registry", "homologs"):
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-        found += [f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}" for f in files]
-    return " ".join(sorted(found))
-
-
 def build_paralog_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The paralog job: pairs and both identity profiles written as gzip TSV; returns the pairs.
 
@@ -108,7 +99,7 @@ def build_similarity_output(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     apply_job_conf(spark)
     out = out_dir or run_dir(spark, data_dir)
-    pairs_path, inputs = f"{out}/{PAIRS_FILE}", _input_files(spark, data_dir)
+    pairs_path, inputs = f"{out}/{PAIRS_FILE}", input_files(spark, data_dir, "registry", "homologs")
     noted = f"{out}/{PAIRS_INPUTS}"
     if not (_path_exists(spark, pairs_path) and _path_exists(spark, noted) and spark.read.text(noted).first()[0] == inputs):
         build_paralog_outputs(spark, data_dir, out)

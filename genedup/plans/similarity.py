@@ -11,28 +11,33 @@ from genedup.operators import domains as dom
 from genedup.operators import ontology as onto
 from genedup.operators import pairs as pair_ops
 from genedup.operators import similarity as sim
-from genedup.session import apply_job_conf, materialize, output_root
+from genedup.session import apply_job_conf, output_root
+from genedup.sources.kept import input_files, keep
 from genedup.sources.snapshots import merge_into
 from genedup.sources.tables import read_input
 
 
 def build_corpus(spark: SparkSession, data_dir: str) -> sim.Corpus:
-    """Closure, information content and gene term sets of all three branches, built once.
+    """Closure, information content and gene profiles of all three branches, made once per release.
 
     The annotations are scanned and reduced once, to one row per gene and term with its row count and
-    whether any row is not electronic; that table is written to the shared checkpoint folder and both
-    the information content and the term sets are read from it. The information content (one row per
-    term) is written there too, rather than cached, so a lost executor costs a file read.
+    whether any row is not electronic; the information content and the term sets are both read from that
+    table. All tables are kept in the shared checkpoint folder and used by later jobs until the ontology
+    or annotation files change.
     """
     apply_job_conf(spark)
-    closure = onto.ancestor_closure(read_input(spark, data_dir, "go_edges"))
-    annotations = onto.load_branch_annotations(read_input(spark, data_dir, "go_annotations"))
-    evidence = materialize(onto.gene_term_evidence(annotations), "gene-term-evidence")
-    per_term = (onto.annotations_in_graph(evidence, closure)
-                .groupBy("ontology", "term").agg(F.sum("n_rows").alias("c")))
-    ic = materialize(onto.information_content_from_counts(closure, per_term), "information-content")
+    inputs = input_files(spark, data_dir, "go_edges", "go_annotations")
+    closure = keep(spark, "closure", inputs, lambda: onto.ancestor_closure(read_input(spark, data_dir, "go_edges")))
+    evidence = keep(spark, "gene-term-evidence", inputs, lambda: onto.gene_term_evidence(
+        onto.load_branch_annotations(read_input(spark, data_dir, "go_annotations"))))
+
+    def information_content() -> DataFrame:
+        per_term = onto.annotations_in_graph(evidence, closure).groupBy("ontology", "term").agg(F.sum("n_rows").alias("c"))
+        return onto.information_content_from_counts(closure, per_term)
+
+    ic = keep(spark, "information-content", inputs, information_content)
     term_sets = evidence.where(F.col("kept") == 1).select("entrez_id", "ontology", "term")
-    return sim.Corpus(closure, ic, term_sets)
+    return sim.Corpus(closure, ic, term_sets, lambda profiles: keep(spark, "gene-profiles", inputs, lambda: profiles))
 
 
 def _entrez_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

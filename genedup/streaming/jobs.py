@@ -23,6 +23,7 @@ from genedup.operators.pairs import HOMOLOG_COLUMNS, HP, ensembl_lookup, with_cl
 from genedup.operators.profiles import AGE, GENE, count_column, profile_from_counts
 from genedup.schemas import GO_ANNOTATIONS, HOMOLOGS
 from genedup.session import apply_job_conf
+from genedup.sources.snapshots import read_latest, write_snapshot
 from genedup.sources.tables import read_input
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,6 +68,22 @@ def _batch_writer(changes_dir: str):
     return write
 
 
+def latest_counts(spark: SparkSession, state_dir: str, keys: list[str], counts: list[str]) -> DataFrame:
+    """The current counts per key, which only ever grow: the largest value written for each.
+
+    They are stored as the next base table, with the last batch that reached them; the next call reads that
+    table and the batches after it, not the whole history.
+    """
+    base = read_latest(spark, f"{state_dir}/base")
+    reader = spark.read if base is None else spark.read.schema(base.schema)
+    changes = reader.parquet(f"{state_dir}/changes")
+    if base is not None:
+        seen = base.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        changes = changes.where(F.col("batch_id") > seen).unionByName(base)
+    latest = changes.groupBy(*keys).agg(*(F.max(c).alias(c) for c in [*counts, "batch_id"]))
+    return spark.read.parquet(write_snapshot(spark, f"{state_dir}/base", latest)).drop("batch_id")
+
+
 def annotation_stream_dedup(spark: SparkSession, source_dir: str, state_dir: str,
                             trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``state_dir/table`` equal to the distinct branch annotations of everything read so far."""
@@ -94,7 +111,7 @@ def annotation_monthly_counts_stream(spark: SparkSession, source_dir: str, state
     writer = (per_gene.writeStream.outputMode("update").foreachBatch(_batch_writer(changes))
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
     _run(writer, trigger)
-    latest = (spark.read.parquet(changes).groupBy("month", "ontology", "entrez_id").agg(F.max("n").alias("n")))
+    latest = latest_counts(spark, state_dir, ["month", "ontology", "entrez_id"], ["n"])
     counts = latest.groupBy("month", "ontology").agg(F.sum("n").cast("bigint").alias("n_rows"),
                                                      F.count("entrez_id").alias("n_genes"))
     counts.write.mode("overwrite").parquet(f"{state_dir}/counts")
@@ -123,8 +140,7 @@ def homolog_stream_two_way_profile(spark: SparkSession, source_dir: str, registr
     writer = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(changes))
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
     _run(writer, trigger)
-    latest = (spark.read.parquet(changes).groupBy(GENE, AGE)
-              .agg(*[F.max(count_column(t)).alias(count_column(t)) for t in thresholds]))
+    latest = latest_counts(spark, state_dir, [GENE, AGE], [count_column(t) for t in thresholds])
     profile = profile_from_counts(registry, latest, thresholds)
     profile.write.mode("overwrite").parquet(f"{state_dir}/profile")
     return spark.read.parquet(f"{state_dir}/profile")

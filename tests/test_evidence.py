@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+
 import pytest
 
-from genedup.plans import evidence, gene_pairs
+from genedup.plans import evidence, gene_pairs, similarity
 from tests.tables import write_tables
 from tests.test_golden import _h
 
@@ -69,3 +72,27 @@ def test_summary_tables_keep_every_gene_and_pair_row(spark, folder):
     assert len(table) == gene_pairs.coding_pairs(spark, folder).count()
     first = next(r for r in table if (r.symbol, r.hp_symbol) == ("G1", "G2"))
     assert (first.shared_interpro, first.shared_pfam, first.pfam_jaccard) == (1, 1, 0.5)
+
+
+def test_text_registry_gives_the_same_pairs(spark, folder):
+    table = spark.read.parquet(f"{folder}/registry.parquet").toPandas()
+    other = tempfile.mkdtemp(prefix="genedup-tables-")
+    shutil.copytree(f"{folder}/homologs.parquet", f"{other}/homologs.parquet")
+    table["entrez_id"] = table["entrez_id"].astype("Int64")
+    table[["entrez_id", "symbol", "ensembl_gene_id", "hgnc_id"]].to_csv(f"{other}/registry.tsv.gz", sep="\t", index=False)
+    for job in (gene_pairs.coding_pairs, gene_pairs.entrez_pairs, gene_pairs.identity_profile_two_way):
+        assert sorted(map(str, job(spark, other).collect())) == sorted(map(str, job(spark, folder).collect()))
+    table[["symbol", "ensembl_gene_id", "hgnc_id"]].to_csv(f"{other}/registry.tsv.gz", sep="\t", index=False)
+    with pytest.raises(ValueError, match="entrez_id"):
+        gene_pairs.coding_pairs(spark, other)
+
+
+def test_corpus_is_reused_until_its_inputs_change(spark, folder):
+    other = shutil.copytree(folder, tempfile.mkdtemp(prefix="genedup-tables-") + "/data")
+    first, again = (similarity.build_corpus(spark, other).profiles for _ in range(2))
+    assert first.inputFiles() == again.inputFiles()
+    more = spark.createDataFrame([(101, "B", "IDA", "BP")], "entrez_id long, term string, evidence string, ontology string")
+    table = spark.read.parquet(f"{folder}/go_annotations.parquet").unionByName(more, allowMissingColumns=True)
+    table.write.mode("overwrite").parquet(f"{other}/go_annotations.parquet")
+    changed = similarity.build_corpus(spark, other).profiles
+    assert changed.inputFiles() != first.inputFiles() and changed.count() == first.count() + 1

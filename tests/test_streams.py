@@ -47,7 +47,14 @@ def test_monthly_counts_resume(spark, sf_small):
     state = tempfile.mkdtemp(prefix="genedup-stream-state-")
     _add(folder, "go_annotations", chunks, 0, 1)
     jobs.annotation_monthly_counts_stream(spark, folder, state, max_files_per_trigger=1)
-    _add(folder, "go_annotations", chunks, 1, 3)
+    _add(folder, "go_annotations", chunks, 1, 2)
+    jobs.annotation_monthly_counts_stream(spark, folder, state, max_files_per_trigger=1)
+    # The third run needs the base table and new batches only: unreadable files of old ones do no harm.
+    for batch in ("batch_id=0", "batch_id=1"):
+        for name in os.listdir(f"{state}/changes/{batch}"):
+            if name.endswith(".parquet"):
+                os.truncate(f"{state}/changes/{batch}/{name}", 0)
+    _add(folder, "go_annotations", chunks, 2, 3)
     got = jobs.annotation_monthly_counts_stream(spark, folder, state, max_files_per_trigger=1)
     expected = duck_rows(duck(sf_small), reference_sql("annotation_monthly_counts_stream"))
     assert_same(spark_rows(got.select("month", "ontology", "n_rows", "n_genes")), expected, "monthly")
