@@ -50,6 +50,14 @@ def close_entrez_pairs(aged_pairs: DataFrame, threshold: float = 50) -> DataFram
             .select("entrez_gene", "entrez_paralog").distinct())
 
 
+def genes_with_close_duplicates(registry: DataFrame, pairs: DataFrame, threshold: float = 50) -> DataFrame:
+    """(entrez_id, close) per Entrez id: whether a gene with that id has another gene at the threshold both ways."""
+    close = (pairs.where(passes_two_way(threshold) & (F.col("hgnc_gene_id") != F.col("hp_hgnc_gene_id")))
+             .select(F.col("hgnc_gene_id").alias("hgnc_id"), F.lit(True).alias("found")).distinct())
+    return (registry.where("entrez_id is not null").select("hgnc_id", "entrez_id").join(close, "hgnc_id", "left")
+            .groupBy("entrez_id").agg(F.coalesce(F.max("found"), F.lit(False)).alias("close")))
+
+
 def propose_gene_terms(close: DataFrame, terms: DataFrame) -> DataFrame:
     """For genes without terms in a branch, the terms of their close paralog genes, with their support.
 

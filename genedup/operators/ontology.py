@@ -197,20 +197,23 @@ def descendant_counts(closure: DataFrame) -> DataFrame:
             .agg(F.count_if(F.col("term") != F.col("ancestor")).alias("n_descendants")))
 
 
-def term_gene_counts(closure: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Distinct genes annotated to each term or a descendant, all evidence and non-electronic only.
+def genes_by_term(closure: DataFrame, annotations: DataFrame, flag: F.Column) -> DataFrame:
+    """(ontology, term, entrez_id, f): each gene once per term it is annotated to or below, with its greatest ``flag``.
 
     ``annotations`` may repeat rows. They are gathered to one row per gene and branch with its distinct terms,
     as many as the vocabulary has at most. The rows of that gene, expanded over the closure, then stay in one
     partition when the closure is broadcast, and are made distinct there without another shuffle.
     """
-    flag = not_electronic().cast("int").alias("f")
     genes = (annotations_in_graph(annotations, closure).groupBy("ontology", "entrez_id")
-             .agg(F.collect_set(F.struct("term", flag)).alias("terms")))
-    expanded = (genes.select("ontology", "entrez_id", F.inline("terms"))
-                .join(closure.select("ontology", "term", "ancestor"), ["ontology", "term"])
-                .groupBy("ontology", "ancestor", "entrez_id").agg(F.max("f").alias("f")))
-    return (expanded.groupBy("ontology", F.col("ancestor").alias("term"))
+             .agg(F.collect_set(F.struct("term", flag.cast("int").alias("f"))).alias("terms")))
+    return (genes.select("ontology", "entrez_id", F.inline("terms"))
+            .join(closure.select("ontology", "term", "ancestor"), ["ontology", "term"])
+            .groupBy("ontology", F.col("ancestor").alias("term"), "entrez_id").agg(F.max("f").alias("f")))
+
+
+def term_gene_counts(closure: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Distinct genes annotated to each term or a descendant, all evidence and non-electronic only."""
+    return (genes_by_term(closure, annotations, not_electronic()).groupBy("ontology", "term")
             .agg(F.count(F.lit(1)).alias("n_genes"), F.count_if(F.col("f") == 1).alias("n_genes_non_iea")))
 
 

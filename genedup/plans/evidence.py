@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genedup.operators import evidence, ontology
+from genedup.operators import enrichment, evidence, ontology
 from genedup.operators import pairs as pair_ops
 from genedup.operators import similarity as sim
 from genedup.plans import domains, gene_pairs
@@ -45,6 +45,15 @@ def propose_gene_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.propose_gene_terms(close, ontology.annotations_in_graph(terms, closure))
 
 
+def duplicate_term_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms found more often than by chance among genes with a close duplicate: functions that are backed up."""
+    apply_job_conf(spark)
+    registry, homologs = read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "homologs")
+    genes = evidence.genes_with_close_duplicates(registry, pair_ops.coding_pairs(registry, homologs, drop_repeats=False))
+    return enrichment.term_enrichment(genes, ontology.ancestor_closure(read_input(spark, data_dir, "go_edges")),
+                                      ontology.branch_annotation_rows(read_input(spark, data_dir, "go_annotations")))
+
+
 def recover_unmapped_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry genes without an Ensembl id that match an unmapped homolog gene by name, to win back lost pairs."""
     apply_job_conf(spark)

@@ -44,6 +44,16 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
+def write_gene_pairs(registry: DataFrame, homologs: DataFrame, out: str) -> DataFrame:
+    """Write the pair file and both identity profiles under ``out``; returns the pairs from the scratch folder."""
+    pairs = materialize(pair_ops.coding_pairs(registry, homologs), "coding-pairs")
+    write_tsv_gzip(pairs, f"{out}/{PAIRS_FILE}")
+    for two_way, name in ((False, ONE_WAY_FILE), (True, TWO_WAY_FILE)):
+        profile = profile_ops.identity_profile(registry, pairs, THRESHOLDS, two_way)
+        write_tsv_gzip(profile_ops.export_headers(profile, two_way), f"{out}/{name}")
+    return pairs
+
+
 def build_paralog_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The paralog job: pairs and both identity profiles written as gzip TSV; returns the pairs.
 
@@ -52,13 +62,7 @@ def build_paralog_outputs(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     apply_job_conf(spark)
     out = out_dir or run_dir(spark, data_dir)
-    registry = read_input(spark, data_dir, "registry")
-    pairs = materialize(pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs")), "coding-pairs")
-    write_tsv_gzip(pairs, f"{out}/{PAIRS_FILE}")
-    for two_way, name in ((False, ONE_WAY_FILE), (True, TWO_WAY_FILE)):
-        profile = profile_ops.identity_profile(registry, pairs, THRESHOLDS, two_way)
-        write_tsv_gzip(profile_ops.export_headers(profile, two_way), f"{out}/{name}")
-    return pairs
+    return write_gene_pairs(read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "homologs"), out)
 
 
 def pairs_tsv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Only the columns a query later selects are read: the cast projection prunes through to the scan.
     """
-    table = _open(spark, data_dir, name)
+    return _bound(_open(spark, data_dir, name), name)
+
+
+def read_text_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An input table from a tab-separated download with a header line; empty fields and ``NA`` are missing values."""
+    return _bound(read_tsv(spark, path, empty_as_null=True), name)
+
+
+def _bound(table: DataFrame, name: str) -> DataFrame:
     if missing := [c for c in REQUIRED.get(name, INPUTS[name].names) if c not in table.columns]:
         raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
     return bind_schema(table, INPUTS[name])
