@@ -1,8 +1,10 @@
 """Licences of files: notices compared with templates, and inheritance from the nearest licensed directory.
 
-Every line of a file that speaks of licensing, and the whole text of a licence file, is a passage. Its terms are
-weighted by how few templates hold them, and compared with each template by the cosine of the sparse vectors. A file
-without a notice of its own takes the licence of the nearest directory above it that has a licence file.
+A notice may be wrapped over many lines of a comment. Every run of neighbouring lines and sentences that begins at, or
+shortly before, one that speaks of licensing is a passage; so is the whole text of a licence file, which is also compared
+with full licence texts. Terms are weighted by how few licences hold them, and a passage is compared with each template by
+the cosine of the sparse vectors. The nearest template of all passages gives the licence. A file without a notice of its
+own takes the licence of the nearest directory above it that has a licence file.
 
 Null and empty texts have no notice. A null path inherits nothing. If several templates or notices are equally near, the
 licence first in alphabetical order is taken. Rows with the same doc_id count as one file.
@@ -13,21 +15,22 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from importlib import resources
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Published notices by licence identifier: how a file says that the licence applies, and how the licence text begins.
+#: Published notices by licence identifier: how a file says that the licence applies. Full texts are in licence_texts.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
-    "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met"],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": [
         "Licensed under CC BY-NC 4.0.",
@@ -36,57 +39,111 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or any later version."],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction"],
+    "MIT": ["Released under the MIT License."],
 }
 NOTICE = r"(?i)licen[cs]e|copyright|redistribut|permission is hereby|free software"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.\w+)?$"
 LEAST_COSINE = 0.7
+#: Long licence texts share much of their wording, so a copy has to be nearer.
+LEAST_LONG_COSINE = 0.93
+#: A passage may begin so many lines or sentences before the one that speaks of licensing.
+LINES_BEFORE = 2
+#: Licence texts of more words are compared with whole licence files only; no other passage is longer.
+PASSAGE_WORDS = 400
 
 
-def template_weights() -> list[tuple[str, int, str, float]]:
-    """(licence, template, term, weight) with vectors of length one."""
-    all_templates = [(name, re.findall(r"[a-z0-9]+", text.lower())) for name, texts in TEMPLATES.items() for text in texts]
-    held = Counter(term for _, words in all_templates for term in set(words))
-    rows = []
-    for number, (name, words) in enumerate(all_templates):
-        weight = {t: n * rarity(held[t], len(all_templates)) for t, n in Counter(words).items()}
-        length = math.sqrt(sum(w * w for w in weight.values()))
-        rows += [(name, number, t, w / length) for t, w in weight.items()]
-    return rows
+def terms(text: str) -> list[str]:
+    """Words and version numbers in lower case; 2.0 is the same as 2."""
+    return [re.sub(r"(\.0)+$", "", t) for t in re.findall(r"[a-z]+|\d+(?:\.\d+)*", text.lower())]
 
 
-def rarity(held: int, templates: int) -> float:
-    return 1 + math.log((1 + templates) / (1 + held))
+class Templates(NamedTuple):
+    """Template vectors of length one, as the columns of a matrix with a row for each term."""
+
+    licences: list[str]
+    #: The least cosine that counts, for each template.
+    least: np.ndarray
+    place: dict[str, int]
+    #: The weight of each term; any other term has the weight ``unseen``.
+    rarity: dict[str, float]
+    unseen: float
+    vectors: np.ndarray
+
+    def dot(self, words: list[str]) -> np.ndarray:
+        """The products of the weighted words with every template."""
+        known = [t for t in words if t in self.place]
+        return np.array([self.rarity[t] for t in known]) @ self.vectors[[self.place[t] for t in known]]
+
+    def lengths(self, parts: list[list[str]]) -> np.ndarray:
+        """The length of the vector of the first part, of the first two, and so on."""
+        count, square, out = Counter(), 0.0, []
+        for part in parts:
+            for t in part:
+                square += self.rarity.get(t, self.unseen) ** 2 * (2 * count[t] + 1)
+                count[t] += 1
+            out.append(square)
+        return np.sqrt(out)
+
+    def best(self, cosines: np.ndarray) -> tuple[float, str] | None:
+        """The best (-cosine, licence) in rows of cosines with every template."""
+        _, near = np.nonzero(cosines >= self.least)
+        return min(zip((-cosines[cosines >= self.least].round(9)).tolist(), (self.licences[k] for k in near)), default=None)
+
+
+def templates() -> tuple[Templates, Templates]:
+    """The templates for passages, and those for whole licence files, with common weights."""
+    texts = [(f.name.removesuffix(".txt"), terms(f.read_text("utf-8")))
+             for f in sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name)]
+    every = [(name, terms(text)) for name, notices in TEMPLATES.items() for text in notices] + texts
+    held = Counter(t for _, t in {(name, t) for name, words in every for t in words})
+    total = len({name for name, _ in every})
+    rarity = {t: 1 + math.log((1 + total) / (1 + n)) for t, n in held.items()}
+    place = {t: k for k, t in enumerate(rarity)}
+
+    def matrix(chosen: list[tuple[str, list[str]]]) -> Templates:
+        vectors = np.zeros((len(place), len(chosen)))
+        for k, (_, words) in enumerate(chosen):
+            np.add.at(vectors[:, k], [place[t] for t in words], [rarity[t] for t in words])
+        least = np.array([LEAST_COSINE if len(words) <= PASSAGE_WORDS else LEAST_LONG_COSINE for _, words in chosen])
+        return Templates([name for name, _ in chosen], least, place, rarity, 1 + math.log(1 + total),
+                         vectors / np.sqrt((vectors ** 2).sum(axis=0)))
+
+    return matrix([x for x in every if len(x[1]) <= PASSAGE_WORDS]), matrix(every)
+
+
+def nearest(text: str, whole: bool, short: Templates, full: Templates) -> tuple[float, str] | None:
+    """The best (-cosine, licence) of all passages of a text, and of the text itself if ``whole``."""
+    lines = [part for part in re.split(r"[\r\n]+|(?<=[.:;!?])\s+", text) if re.search("[A-Za-z0-9]", part)]
+    parts = [terms(part) for part in lines]
+    ends = np.cumsum([0, *map(len, parts)])
+    speaking = [k for k, part in enumerate(lines) if re.search(NOTICE, part)]
+    products: dict[int, np.ndarray] = {}
+    found = []
+    for start in sorted({max(0, k - before) for k in speaking for before in range(LINES_BEFORE + 1)}):
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + PASSAGE_WORDS, "right")) - 1)
+        for k in range(start, end):
+            if k not in products:
+                products[k] = short.dot(parts[k])
+        dots = np.cumsum([products[k] for k in range(start, end)], axis=0)
+        found.append(short.best(dots / short.lengths(parts[start:end])[:, None]))
+    if whole and parts:
+        words = [t for part in parts for t in part]
+        found.append(full.best(full.dot(words)[None, :] / full.lengths([words])))
+    return min(filter(None, found), default=None)
 
 
 def own_licences(files: DataFrame) -> DataFrame:
     """(doc_id, licence, cosine) for the files of ``files`` (doc_id, path, text) that hold a notice."""
-    spark = files.sparkSession
-    weights = template_weights()
-    templates = len({number for _, number, _, _ in weights})
-    # The templates are a few hundred rows, whatever the size of the corpus.
-    table = F.broadcast(spark.createDataFrame(weights, "licence string, template int, term string, weight double"))
-    held = Counter(term for _, _, term, _ in weights)
-    rare = F.broadcast(spark.createDataFrame([(t, rarity(n, templates)) for t, n in held.items()], "term string, rarity double"))
-    lines = F.filter(F.split("text", r"\R"), lambda line: line.rlike(NOTICE))
-    whole = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
-    passages = files.where(F.col("text").rlike(NOTICE)).select(
-        "doc_id", F.explode(F.array_distinct(F.concat(lines, whole))).alias("passage"))
-    # Notices repeat from file to file: each distinct one is compared once.
-    passages = passages.withColumn("notice", F.xxhash64("passage"))
-    distinct = passages.groupBy("notice").agg(F.first("passage").alias("passage"))
-    terms = (distinct.select("notice", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit("[a-z0-9]+"), F.lit(0))).alias("term"))
-             .groupBy("notice", "term").agg(F.count("*").alias("n")).join(rare, "term", "left")
-             .withColumn("own", F.col("n") * F.coalesce("rarity", F.lit(rarity(0, templates)))))
-    length = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("length"))
-    near = (terms.join(table, "term").groupBy("notice", "licence", "template").agg(F.sum(F.col("own") * F.col("weight")).alias("dot"))
-            .join(length, "notice").select("notice", "licence", (F.col("dot") / F.col("length")).alias("cosine"))
-            .where(F.col("cosine") >= LEAST_COSINE))
-    nearest = near.groupBy("notice").agg(F.min(F.struct((-F.round("cosine", 9)).alias("far"), "licence")).alias("best"))
-    return (passages.select("doc_id", "notice").join(nearest, "notice").groupBy("doc_id").agg(F.min("best").alias("best"))
+    # The templates are a few megabytes, whatever the size of the corpus.
+    shared = files.sparkSession.sparkContext.broadcast(templates())
+
+    @F.arrow_udf("struct<far double, licence string>")
+    def best(texts: pa.Array, whole: pa.Array) -> pa.Array:
+        found = [nearest(t.as_py(), bool(w.as_py()), *shared.value) for t, w in zip(texts, whole)]
+        return pa.array([x and {"far": x[0], "licence": x[1]} for x in found], pa.struct({"far": pa.float64(), "licence": pa.string()}))
+
+    found = files.where(F.col("text").rlike(NOTICE)).select("doc_id", best("text", F.col("path").rlike(LICENCE_FILE)).alias("best"))
+    return (found.groupBy("doc_id").agg(F.min("best").alias("best")).where("best is not null")
             .select("doc_id", "best.licence", (-F.col("best.far")).alias("cosine")))
 
 
