@@ -3,7 +3,8 @@
 A notice may be wrapped over many lines of a comment. Every run of neighbouring lines and sentences that begins at, or
 shortly before, one that speaks of licensing is a passage; so is the whole text of a licence file, which is also compared
 with full licence texts. Terms are weighted by how few licences hold them, and a passage is compared with each template by
-the cosine of the sparse vectors. The nearest template of all passages gives the licence. A file without a notice of its
+the cosine of the sparse vectors. The nearest template of all passages gives the licence, if the passage also holds the
+words and the version that name it in the template. A file without a notice of its
 own takes the licence of the nearest directory above it that has a licence file.
 
 Null and empty texts have no notice. A null path inherits nothing. If several templates or notices are equally near, the
@@ -40,7 +41,63 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or any later version."],
     "MIT": ["Released under the MIT License."],
+    "EPL-1.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+        "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/"],
+    "MPL-1.1": [
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this "
+        "file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
 }
+#: What notices call each licence. Versions are told apart, so that a notice is not taken for its nearest relative.
+NAMES = {
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License"],
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-1.0": ["Artistic License 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "Revised BSD License"],
+    "BSD-4-Clause": ["BSD 4-Clause License", "Original BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "CC0-1.0": ["CC0 1.0 License", "Creative Commons Zero 1.0 Universal License"],
+    "CDDL-1.0": ["Common Development and Distribution License, version 1.0"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "EUPL-1.1": ["European Union Public Licence, version 1.1", "EUPL 1.1"],
+    "EUPL-1.2": ["European Union Public Licence, version 1.2", "EUPL 1.2"],
+    "ISC": ["ISC License"],
+    "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0 License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
+}
+for short, long, versions in [("GPL", "GNU General Public License", "123"), ("AGPL", "GNU Affero General Public License", "3"),
+                              ("LGPL", "GNU Library General Public License", "2"), ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+                              ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3"))]:
+    for version in versions:
+        name = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+        NAMES[name] = [f"{long}, version {version}", f"{short} version {version}", f"{short}v{version}"]
+        if short != "GFDL":
+            TEMPLATES.setdefault(name, []).append(
+                f"This program is free software; you can redistribute it and/or modify it under the terms of the {long} as published by "
+                f"the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+for short, long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        scope = {"3.0": "Unported ", "4.0": "International "}.get(version, "")
+        NAMES[f"CC-{short}-{version}"] = [f"CC {short} {version}", f"Creative Commons {long} {version} {scope}License"]
+#: Words of names that a notice may leave out.
+FILLERS = {"license", "licence", "version", "v", "clause", "gnu", "international", "unported", "universal", "software", "and", "sil"}
 NOTICE = r"(?i)licen[cs]e|copyright|redistribut|permission is hereby|free software"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.\w+)?$"
 LEAST_COSINE = 0.7
@@ -68,45 +125,55 @@ class Templates(NamedTuple):
     rarity: dict[str, float]
     unseen: float
     vectors: np.ndarray
+    #: The words naming the licence in each template, all of which a passage must hold.
+    needed: list[set[str]]
 
     def dot(self, words: list[str]) -> np.ndarray:
         """The products of the weighted words with every template."""
         known = [t for t in words if t in self.place]
         return np.array([self.rarity[t] for t in known]) @ self.vectors[[self.place[t] for t in known]]
 
-    def lengths(self, parts: list[list[str]]) -> np.ndarray:
-        """The length of the vector of the first part, of the first two, and so on."""
-        count, square, out = Counter(), 0.0, []
-        for part in parts:
+    def best(self, parts: list[list[str]], dots: np.ndarray) -> tuple[float, str] | None:
+        """The best (-cosine, licence) of the first part, of the first two, and so on; ``dots`` are their products."""
+        count, square, squares, first = Counter(), 0.0, [], {}
+        for k, part in enumerate(parts):
             for t in part:
                 square += self.rarity.get(t, self.unseen) ** 2 * (2 * count[t] + 1)
                 count[t] += 1
-            out.append(square)
-        return np.sqrt(out)
-
-    def best(self, cosines: np.ndarray) -> tuple[float, str] | None:
-        """The best (-cosine, licence) in rows of cosines with every template."""
-        _, near = np.nonzero(cosines >= self.least)
-        return min(zip((-cosines[cosines >= self.least].round(9)).tolist(), (self.licences[k] for k in near)), default=None)
+                first.setdefault(t, k)
+            squares.append(square)
+        cosines = dots / np.sqrt(squares)[:, None]
+        found = []
+        for k in np.flatnonzero((cosines >= self.least).any(axis=0)):
+            if self.needed[k] <= first.keys():
+                cosine = cosines[max((first[t] for t in self.needed[k]), default=0):, k].max()
+                if cosine >= self.least[k]:
+                    found.append((-round(float(cosine), 9), self.licences[k]))
+        return min(found, default=None)
 
 
 def templates() -> tuple[Templates, Templates]:
     """The templates for passages, and those for whole licence files, with common weights."""
     texts = [(f.name.removesuffix(".txt"), terms(f.read_text("utf-8")))
              for f in sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name)]
-    every = [(name, terms(text)) for name, notices in TEMPLATES.items() for text in notices] + texts
-    held = Counter(t for _, t in {(name, t) for name, words in every for t in words})
-    total = len({name for name, _ in every})
+    notices = [(name, terms(text)) for name, known in TEMPLATES.items() for text in known]
+    for name, called in NAMES.items():
+        notices += [(name, terms(text)) for n in called for text in (n, f"Licensed under the {n}.")]
+        notices.append((name, terms(f"SPDX-License-Identifier: {name}")))
+    naming = {name: {t for n in [name, *called] for t in terms(n)} - FILLERS for name, called in NAMES.items()}
+    every = [(name, words, naming[name] & set(words)) for name, words in notices] + [(name, words, set()) for name, words in texts]
+    held = Counter(t for _, t in {(name, t) for name, words, _ in every for t in words})
+    total = len({name for name, _, _ in every})
     rarity = {t: 1 + math.log((1 + total) / (1 + n)) for t, n in held.items()}
     place = {t: k for k, t in enumerate(rarity)}
 
-    def matrix(chosen: list[tuple[str, list[str]]]) -> Templates:
+    def matrix(chosen: list[tuple[str, list[str], set[str]]]) -> Templates:
         vectors = np.zeros((len(place), len(chosen)))
-        for k, (_, words) in enumerate(chosen):
+        for k, (_, words, _) in enumerate(chosen):
             np.add.at(vectors[:, k], [place[t] for t in words], [rarity[t] for t in words])
-        least = np.array([LEAST_COSINE if len(words) <= PASSAGE_WORDS else LEAST_LONG_COSINE for _, words in chosen])
-        return Templates([name for name, _ in chosen], least, place, rarity, 1 + math.log(1 + total),
-                         vectors / np.sqrt((vectors ** 2).sum(axis=0)))
+        least = np.array([LEAST_COSINE if len(words) <= PASSAGE_WORDS else LEAST_LONG_COSINE for _, words, _ in chosen])
+        return Templates([name for name, _, _ in chosen], least, place, rarity, 1 + math.log(1 + total),
+                         vectors / np.sqrt((vectors ** 2).sum(axis=0)), [needed for _, _, needed in chosen])
 
     return matrix([x for x in every if len(x[1]) <= PASSAGE_WORDS]), matrix(every)
 
@@ -125,10 +192,10 @@ def nearest(text: str, whole: bool, short: Templates, full: Templates) -> tuple[
             if k not in products:
                 products[k] = short.dot(parts[k])
         dots = np.cumsum([products[k] for k in range(start, end)], axis=0)
-        found.append(short.best(dots / short.lengths(parts[start:end])[:, None]))
+        found.append(short.best(parts[start:end], dots))
     if whole and parts:
         words = [t for part in parts for t in part]
-        found.append(full.best(full.dot(words)[None, :] / full.lengths([words])))
+        found.append(full.best([words], full.dot(words)[None, :]))
     return min(filter(None, found), default=None)
 
 
