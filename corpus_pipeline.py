@@ -16,8 +16,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the documents table names; lang becomes the language found."""
-    classify = language.fit_on_documents(spark, sf_dir)
+    """Documents in one of the languages that the documents table names; lang becomes the language found.
+
+    Texts in other languages, and letters without sense, are unlike all of these and go.
+    """
+    classify = language.fit_on_documents(spark, sf_dir, only_typical=True)
     lang, _ = language.predicted(F.col("_found"))
     found = docs.withColumn("_found", classify("text")).withColumn("_found", lang)
     return found.where(F.col("_found") != language.UNKNOWN).withColumn("lang", F.col("_found")).select(docs.columns)

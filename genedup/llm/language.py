@@ -5,10 +5,14 @@ reaches the driver. Its log probabilities are broadcast, and texts are scored in
 
 A text that is null or has no letter gets ``und`` and score 0; so does every text if no row names a language.
 Whole texts are scored, whatever their length. Ties go to the language first in alphabetical order.
+
+The score only says which learned language is nearest. On request, texts that are not typical of it get ``und`` too:
+those in a language that was not learned, and letters without sense.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -23,6 +27,9 @@ BUCKETS = 1 << 16
 TRAINING_DOCUMENTS = 20_000
 UNKNOWN = "und"
 GROUP_CHARS = 1_000_000
+#: So many standard deviations of a trigram's log probability may the mean of a text lie below that of its language, and
+#: so many standard errors of that mean besides, which matter for short texts only.
+TYPICAL_DEVIATIONS, TYPICAL_ERRORS = 1.75, 3.0
 
 
 def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +84,37 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return langs, np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
-def classifier(spark: SparkSession, langs: list[str], log_probability: np.ndarray) -> Callable[[Column], Column]:
-    """A column function from a text to ``lang:score``; the score is the language's posterior probability."""
+def own_level(log_probability: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation, for each language, of the log probability of the trigrams it was learned from.
+
+    Each trigram is judged by the others only, or small training sets would look more probable than fresh texts.
+    """
+    share = np.exp(log_probability.astype(np.float64))
+    least = share.min(axis=0, initial=1.0)
+    seen = np.maximum(share / least - 1, 1e-9)  # the least share is that of a trigram counted once, by the one added
+    level, weight = np.log(seen * least), seen / seen.sum(axis=0)
+    mean = (weight * level).sum(axis=0)
+    return mean, np.sqrt((weight * (level - mean) ** 2).sum(axis=0))
+
+
+def typical(text: str, log_probability: np.ndarray, mean: float, deviation: float) -> bool:
+    """Whether the trigrams of a text are about as probable as those of its language.
+
+    Numbers, addresses and keys belong to no language, so words that hold such characters do not count.
+    """
+    words = " ".join(w for w in text.split() if not re.search(r"[\d@_=/\\]", w))
+    found = log_probability[trigrams([words])[0]]
+    least = mean - deviation * (TYPICAL_DEVIATIONS + TYPICAL_ERRORS / np.sqrt(len(found)))
+    return bool(words) and float(found.mean(dtype=np.float64)) >= least
+
+
+def classifier(spark: SparkSession, langs: list[str], log_probability: np.ndarray, only_typical: bool = False) -> Callable[[Column], Column]:
+    """A column function from a text to ``lang:score``; the score is the language's posterior probability.
+
+    With ``only_typical``, texts unlike those of every learned language get ``und`` and score 0.
+    """
     shared = spark.sparkContext.broadcast(log_probability)
+    mean, deviation = own_level(log_probability)
 
     def classify(texts: list[str]) -> list[str]:
         found, start = trigrams(texts)
@@ -88,8 +123,13 @@ def classifier(spark: SparkSession, langs: list[str], log_probability: np.ndarra
         total = np.stack([np.add.reduceat(column[found], start, dtype=np.float64) for column in shared.value.T], axis=1)
         best = total.argmax(axis=1)
         score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-        return [f"{langs[b]}:{s!r}" if s and any(map(str.isalpha, t)) else f"{UNKNOWN}:0"
-                for t, b, s in zip(texts, best.tolist(), score.tolist())]
+        known = [s > 0 and any(map(str.isalpha, t)) for t, s in zip(texts, score.tolist())]
+        if only_typical:
+            # Most texts are typical as they stand; only the others are looked at without numbers and keys.
+            average = total.max(axis=1) / np.diff(start, append=len(found))
+            for k in np.flatnonzero(average < (mean - TYPICAL_DEVIATIONS * deviation)[best]):
+                known[k] = known[k] and typical(texts[k], shared.value[:, best[k]], mean[best[k]], deviation[best[k]])
+        return [f"{langs[b]}:{s!r}" if k else f"{UNKNOWN}:0" for k, b, s in zip(known, best.tolist(), score.tolist())]
 
     @F.arrow_udf("string")
     def language(texts: pa.Array) -> pa.Array:
@@ -99,13 +139,13 @@ def classifier(spark: SparkSession, langs: list[str], log_probability: np.ndarra
     return language
 
 
-def fit_on_documents(spark: SparkSession, data_dir: str) -> Callable[[Column], Column]:
+def fit_on_documents(spark: SparkSession, data_dir: str, only_typical: bool = False) -> Callable[[Column], Column]:
     """The classifier learned from the documents table, without the quarter held out for measuring accuracy."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out("doc_id"))
     share = min(1.0, TRAINING_DOCUMENTS / max(1, labelled.select("doc_id").count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    return classifier(spark, *fit(labelled.where(chosen)))
+    return classifier(spark, *fit(labelled.where(chosen)), only_typical)
 
 
 def held_out(doc_id: str) -> Column:
