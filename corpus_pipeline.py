@@ -27,16 +27,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near copies."""
-    classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every class of near copies.
+
+    Rows are told apart by a key of their own, as ids may be null or repeated.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    classes = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id").join(classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+            .groupBy("class_id").agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with every secret in their texts replaced by a mark."""
-    found = secrets.find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+    """All documents, with every secret in their texts replaced by a mark.
+
+    Spans are joined to the texts they were found in by a digest of the text, as ids may be null or repeated.
+    """
+    digest = F.md5(F.col("text").cast("binary"))
+    found = secrets.find_secrets(docs.select(digest.alias("doc_id"), "text")).where(F.size("spans") > 0)
+    found = found.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_digest")
     masked = secrets.mask(F.col("text"), F.col("spans"))
-    out = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked))
+    out = docs.withColumn("_digest", digest).join(found, "_digest", "left").withColumn(
+        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
