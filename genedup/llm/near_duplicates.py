@@ -1,9 +1,10 @@
-"""Join of documents whose sets of word n-grams overlap, by a MinHash forest and exact verification.
+"""Join of documents whose sets of word n-grams overlap, by bands of MinHash values and exact verification.
 
-Every document gets one MinHash signature per tree. A tree is a trie of the sorted signatures; two documents meet
-where they share a prefix. Prefixes start at full length and are shortened until documents of the least similarity
-asked for meet in some tree with the target recall. Documents that meet, directly or through others, form a
-candidate group. Within groups the Jaccard similarity of all pairs is computed exactly from the n-gram sets.
+Every document gets one MinHash signature per tree. Two documents meet where they share a prefix of it. All prefixes have
+one length, the longest at which documents of the least similarity asked for meet in some tree with the target recall.
+As the join asks for all pairs above a similarity, not for a number of partners, no document needs a shorter prefix.
+Documents that meet, directly or through others, form a candidate group. Within groups the Jaccard similarity of all pairs
+is computed exactly from the n-gram sets.
 
 Documents with equal sets are joined as one, so copies cost nothing. Large groups are cut into blocks, and each
 task compares two blocks; pairs are counted there and never leave it.
