@@ -14,6 +14,7 @@ from genedup.functions.cleaning import present
 from genedup.operators.pairs import extract_by_keys
 
 SOURCES = ("interpro", "pfam")
+OTHER_SOURCES = ("pirsf", "prints", "scanprosite", "pfscan", "smart", "superfamily", "tigrfam")
 
 
 def registry_genes(registry: DataFrame) -> DataFrame:
@@ -36,6 +37,13 @@ def domain_links(registry: DataFrame, domains: DataFrame, sources=SOURCES) -> Da
     return out
 
 
+def stacked_links(registry: DataFrame, domains: DataFrame, sources=OTHER_SOURCES) -> DataFrame:
+    """The same rows as :func:`domain_links`, for many sources: one scan and one shuffle serve all of them."""
+    rows = domains.select("hgnc_id", F.explode(F.array(*(F.struct(F.lit(s).alias("source"), F.col(s).alias("domain")) for s in sources))).alias("d"))
+    rows = rows.select("d.source", "hgnc_id", "d.domain").where(present(F.col("domain")))
+    return extract_by_keys(rows, registry_genes(registry), "hgnc_id", ["source", "hgnc_id", "domain"])
+
+
 def domain_gene_counts(registry: DataFrame, domains: DataFrame) -> DataFrame:
     """Registry genes per InterPro domain, with the domain's description (the smallest if they differ)."""
     counts = (gene_domains(registry, domains, "interpro")

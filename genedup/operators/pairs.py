@@ -33,6 +33,11 @@ def short_name(name: str) -> str:
     return "hp_" + name[len(HP):] if name.startswith(HP) else name
 
 
+def long_name(name: str) -> str:
+    """``hp_x`` -> ``hsapiens_paralog_x``."""
+    return HP + name[len("hp_"):] if name.startswith("hp_") else name
+
+
 def with_clean_identities(homologs: DataFrame) -> DataFrame:
     """NaN identities become null; other columns untouched."""
     return homologs.withColumns({

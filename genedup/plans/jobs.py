@@ -1,18 +1,21 @@
 """End-to-end jobs that write files: paralog exports, TSV round trips, cleaned homologs, similarity table.
 
 Outputs go under a folder per input data folder (``run_dir``), so runs over different inputs never
-read each other's files. Writes replace earlier outputs; Spark's commit protocol publishes a folder
-only when its job succeeds, so a run stopped part way and started again ends with the same rows.
+read each other's files. Text files are replaced together once all of them are written, so a run that is refused or
+stopped leaves the earlier ones, and one started again ends with the same rows.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genedup.functions.identity import THRESHOLDS
+from genedup.operators import domains as dom
 from genedup.operators import pairs as pair_ops
 from genedup.operators import profiles as profile_ops
 from genedup.operators import similarity as sim
@@ -20,9 +23,9 @@ from genedup.operators.quality import homologs_clean as clean_homologs
 from genedup.plans.similarity import build_corpus
 from genedup.schemas import PAIRS, PROFILE
 from genedup.session import apply_job_conf, materialize, output_root
-from genedup.sources.kept import input_files
+from genedup.sources.kept import input_version
 from genedup.sources.tables import read_input
-from genedup.sources.tsv import read_tsv, write_tsv_gzip
+from genedup.sources.tsv import read_tsv, write_all_tsv_gzip, write_tsv_gzip
 
 PAIRS_INPUTS = "gene_pairs/inputs"
 PAIRS_FILE = "gene_pairs/pairs.tsv.gz"
@@ -47,13 +50,39 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 def write_gene_pairs(registry: DataFrame, homologs: DataFrame, out: str) -> DataFrame:
     """Write the pair file and both identity profiles under ``out``; returns the pairs from the scratch folder."""
     pairs = materialize(pair_ops.coding_pairs(registry, homologs), "coding-pairs")
-    write_tsv_gzip(pairs, f"{out}/{PAIRS_FILE}")
-    for two_way, name in ((False, ONE_WAY_FILE), (True, TWO_WAY_FILE)):
-        profile = profile_ops.identity_profile(registry, pairs, THRESHOLDS, two_way)
-        write_tsv_gzip(profile_ops.export_headers(profile, two_way), f"{out}/{name}")
+    profiles = {two_way: profile_ops.export_headers(profile_ops.identity_profile(registry, pairs, THRESHOLDS, two_way), two_way)
+                for two_way in (False, True)}
+    write_all_tsv_gzip({f"{out}/{PAIRS_FILE}": pairs, f"{out}/{ONE_WAY_FILE}": profiles[False], f"{out}/{TWO_WAY_FILE}": profiles[True]})
     return pairs
 
 
+def publish_result_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs, both profiles and both domain sets as files with the column headers of the homology export, and their inventory.
+
+    Scripts written for that export's names (``hsapiens_paralog_...``) read these files unchanged. Returns per file and
+    column (file, position, header, n_rows, n_missing), as found in the saved files. All files are replaced, or none.
+    """
+    apply_job_conf(spark)
+    out = out_dir or f"{run_dir(spark, data_dir)}/published"
+    registry, domains = read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "domains")
+    pairs = materialize(pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs")), "coding-pairs")
+    results = {"pairs": pairs}
+    for two_way, name in ((False, "profile_one_way"), (True, "profile_two_way")):
+        results[name] = profile_ops.export_headers(profile_ops.identity_profile(registry, pairs, THRESHOLDS, two_way), two_way)
+    results |= {source: dom.gene_domains(registry, domains, source) for source in dom.SOURCES}
+    results = {name: df.toDF(*map(pair_ops.long_name, df.columns)) for name, df in results.items()}
+    write_all_tsv_gzip({f"{out}/{name}.tsv.gz": df for name, df in results.items()})
+    return reduce(DataFrame.unionByName, (column_inventory(name, read_tsv(spark, f"{out}/{name}.tsv.gz")) for name in results))
+
+
+def column_inventory(name: str, saved: DataFrame) -> DataFrame:
+    """(file, position, header, n_rows, n_missing) for each column of a saved table, from one pass over it."""
+    counts = saved.agg(F.count("*").alias("n"), *(F.count_if(F.col(f"`{c}`").isNull()).alias(f"missing{i}") for i, c in enumerate(saved.columns)))
+    columns = F.array(*(F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("header"), F.col("n").alias("n_rows"),
+                                 F.col(f"missing{i}").alias("n_missing")) for i, c in enumerate(saved.columns)))
+    return counts.select(F.lit(name).alias("file"), F.inline(columns))
+
+
 def build_paralog_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The paralog job: pairs and both identity profiles written as gzip TSV; returns the pairs.
 
@@ -103,7 +132,7 @@ def build_similarity_output(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     apply_job_conf(spark)
     out = out_dir or run_dir(spark, data_dir)
-    pairs_path, inputs = f"{out}/{PAIRS_FILE}", input_files(spark, data_dir, "registry", "homologs")
+    pairs_path, inputs = f"{out}/{PAIRS_FILE}", input_version(spark, data_dir, "registry", "homologs")
     noted = f"{out}/{PAIRS_INPUTS}"
     if not (_path_exists(spark, pairs_path) and _path_exists(spark, noted) and spark.read.text(noted).first()[0] == inputs):
         build_paralog_outputs(spark, data_dir, out)

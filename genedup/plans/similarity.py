@@ -12,7 +12,7 @@ from genedup.operators import ontology as onto
 from genedup.operators import pairs as pair_ops
 from genedup.operators import similarity as sim
 from genedup.session import apply_job_conf, output_root
-from genedup.sources.kept import input_files, keep
+from genedup.sources.kept import input_version, keep
 from genedup.sources.snapshots import merge_into
 from genedup.sources.tables import read_input
 
@@ -26,7 +26,7 @@ def build_corpus(spark: SparkSession, data_dir: str) -> sim.Corpus:
     or annotation files change.
     """
     apply_job_conf(spark)
-    inputs = input_files(spark, data_dir, "go_edges", "go_annotations")
+    inputs = input_version(spark, data_dir, "go_edges", "go_annotations")
     closure = keep(spark, "closure", inputs, lambda: onto.ancestor_closure(read_input(spark, data_dir, "go_edges")))
     evidence = keep(spark, "gene-term-evidence", inputs, lambda: onto.gene_term_evidence(
         onto.load_branch_annotations(read_input(spark, data_dir, "go_annotations"))))

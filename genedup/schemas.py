@@ -35,6 +35,12 @@ DOMAINS = _schema(
     ("interpro_description", StringType()), ("pfam", StringType()),
 )
 
+DOMAINS_OTHER = _schema(
+    ("hgnc_id", StringType()), ("ensembl_transcript_id", StringType()), ("pirsf", StringType()), ("prints", StringType()),
+    ("scanprosite", StringType()), ("pfscan", StringType()), ("smart", StringType()), ("superfamily", StringType()),
+    ("tigrfam", StringType()),
+)
+
 GO_TERMS = _schema(
     ("term", StringType()), ("ontology", StringType()), ("name", StringType()), ("is_obsolete", BooleanType()),
 )
@@ -53,6 +59,8 @@ INPUTS = {
     "homologs": HOMOLOGS,
     "homologs_previous": HOMOLOGS,
     "domains": DOMAINS,
+    "domains_previous": DOMAINS,
+    "domains_other": DOMAINS_OTHER,
     "go_terms": GO_TERMS,
     "go_edges": GO_EDGES,
     "go_annotations": GO_ANNOTATIONS,

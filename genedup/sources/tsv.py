@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from genedup.schemas import bind_schema
+from genedup.sources.publish import publish
 
 NULL_TEXT = "NA"
 
@@ -43,15 +44,21 @@ def refuse_separators(df: DataFrame, what: str = "value") -> DataFrame:
 
 
 def write_tsv_gzip(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as gzip TSV under ``path``, replacing what was there.
+    """Write ``df`` as gzip TSV under ``path``, replacing what was there once all is written.
 
     The output is a folder of part files; ``single_file`` merges to one part, which only suits small
     tables because one task then writes everything.
     """
-    out = refuse_separators(df)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    write_all_tsv_gzip({path: df.coalesce(1) if single_file else df})
+
+
+def write_all_tsv_gzip(tables: dict[str, DataFrame]) -> None:
+    """Write each table as gzip TSV under its path. If a value of any is refused, all earlier files stay as they were."""
+    def writer(df: DataFrame):
+        return lambda path: refuse_separators(df).write.options(**_WRITE_OPTIONS).csv(path)
+
+    spark = next(iter(tables.values())).sparkSession
+    publish(spark, {path: writer(df) for path, df in tables.items()})
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None,

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("registry", "homologs", "domains", "go_terms", "go_edges", "go_annotations")
+TABLES = ("registry", "homologs", "homologs_previous", "domains", "domains_previous", "domains_other", "go_terms", "go_edges", "go_annotations")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import gzip
+import os
 import tempfile
 
 import pytest
@@ -110,3 +111,54 @@ def test_similarity_job_notices_new_homologs(spark, workdir):
     changed = spark.read.parquet(f"{newer}/homologs.parquet")
     changed.write.mode("overwrite").parquet(f"{folder}/homologs.parquet")
     assert jobs.build_similarity_output(spark, folder, workdir).count() == 2
+
+
+def test_a_refused_rerun_leaves_all_earlier_files(spark, workdir):
+    """Made-up domains: one value of the second run holds a tab, so no file of that run may appear."""
+    def tables(*ids):
+        return {"registry": [{"hgnc_id": "HGNC:1", "symbol": "A"}],
+                "domains_other": [{"hgnc_id": "HGNC:1", "ensembl_transcript_id": "T", "pirsf": "P1", "tigrfam": i} for i in ids]}
+
+    first = domains.build_other_domain_outputs(spark, write_tables(spark, tables("a", "b")), workdir)
+    assert sorted(map(tuple, first.collect())) == [("pirsf", "HGNC:1", "P1"), ("tigrfam", "HGNC:1", "a"), ("tigrfam", "HGNC:1", "b")]
+    with pytest.raises(Exception, match="tab or line break"):
+        domains.build_other_domain_outputs(spark, write_tables(spark, tables("c", "d\te")), workdir)
+    assert sorted(_lines(f"{workdir}/tigrfam.tsv.gz")) == ["HGNC:1\ta", "HGNC:1\tb", "hgnc_id\ttigrfam"]
+    assert _lines(f"{workdir}/pirsf.tsv.gz") == ["hgnc_id\tpirsf", "HGNC:1\tP1"]
+    domains.build_other_domain_outputs(spark, write_tables(spark, tables("c")), workdir)
+    assert _lines(f"{workdir}/tigrfam.tsv.gz") == ["hgnc_id\ttigrfam", "HGNC:1\tc"]
+
+
+def test_published_files_carry_the_headers_of_the_export(spark, sf_small, workdir):
+    got = {(r.file, r.position): r for r in jobs.publish_result_files(spark, sf_small, workdir).collect()}
+    pairs = gene_pairs.coding_pairs(spark, sf_small)
+    assert [got["pairs", i].header for i in range(1, 9)] == [c.replace("hp_", "hsapiens_paralog_", 1) if c.startswith("hp_") else c for c in pairs.columns]
+    assert got["profile_two_way", 5].header == "bidir.%identical.aa>0" and got["profile_one_way", 10].header == "unidir.%identical.aa>50"
+    assert got["pairs", 6].n_rows == pairs.count() and got["pairs", 6].n_missing == pairs.where("hp_perc_id is null").count() > 0
+    assert got["pfam", 2].header == "pfam" and got["pfam", 1].n_rows == domains.pfam_domains(spark, sf_small).count()
+
+
+def test_kept_tables_notice_files_at_any_depth_and_changed_code(spark, workdir, monkeypatch):
+    """Made-up annotations in folders by year and month."""
+    from genedup.plans import similarity
+    from genedup.sources import kept
+
+    row = {"entrez_id": 1, "term": "GO:1", "evidence": "IDA", "ontology": "BP"}
+    folder = write_tables(spark, {"go_edges": [{"ontology": "BP", "term": t, "parent": "GO:0", "relation": "is_a"} for t in ("GO:1", "GO:2")]})
+    path = f"{workdir}/go_annotations.parquet"
+    os.symlink(f"{folder}/go_edges.parquet", f"{workdir}/go_edges.parquet")
+
+    def add(month, **changes):
+        new = spark.read.parquet(f"{write_tables(spark, {'go_annotations': [row | changes]})}/go_annotations.parquet")
+        new.write.parquet(f"{path}/year=2001/month={month}")
+
+    def content():
+        return {r.term: round(r.ic, 6) for r in similarity.build_corpus(spark, workdir).ic.collect() if r.ic}
+
+    add(1)
+    assert content() == {}
+    add(2, term="GO:2")
+    assert content() == {"GO:1": 0.693147, "GO:2": 0.693147}
+    before = kept.input_version(spark, workdir, "go_edges")
+    monkeypatch.setattr(kept, "code_version", lambda: "changed")
+    assert kept.input_version(spark, workdir, "go_edges") != before
