@@ -12,11 +12,14 @@ The first two are combined into the probability that an ordinary word of this le
 candidates of the corpus the expected share of false ones among those reported is held at a set level; long runs, on
 which the tests can tell more, get a larger part of that allowance. All steps are Spark SQL functions.
 
-Positions are code points from 0, the end exclusive. Null and empty texts have no spans.
+Positions are code points from 0, the end exclusive. Null and empty texts have no spans. Repeated rows are scanned each for
+itself, and an empty table gives no rows. The work grows in line with the matches of a text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,35 @@ WORD_CHANGES = 0.12
 FALSE_SHARE = 0.01
 TYPICAL_LENGTH = 32
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
+#: Running values are worked out over so many array elements at a time, and texts cut from blocks of so many characters.
+CHUNK, BLOCK = 64, 1000
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each value all values up to it combined, such as running sums.
+
+    Growing an array copies it, so short stretches are worked out on their own and then shifted.
+    """
+    def within(xs: Column) -> Column:
+        return F.aggregate(xs, F.array().cast("array<int>"), lambda done, x: F.concat(
+            done, F.array(F.coalesce(combine(F.get(done, F.size(done) - 1), x), x))))
+
+    def shifted(chunks: Column) -> Column:
+        totals = within(F.transform(chunks, lambda c: F.get(c, F.size(c) - 1)))
+        return let(totals, lambda before: F.flatten(F.transform(chunks, lambda chunk, i: F.transform(
+            chunk, lambda x: F.coalesce(combine(F.get(before, i - 1), x), x)))))
+
+    def all_of(xs: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(xs) - 1) / CHUNK).cast("int")),
+                             lambda i: within(F.slice(xs, i * CHUNK + 1, F.lit(CHUNK))))
+        return F.when(F.size(xs) == 0, xs).otherwise(let(chunks, shifted))
+
+    return let(values, all_of)
 
 
 def spans(text: Column, pattern: str, kind: str, least: int = 0) -> Column:
@@ -44,20 +76,36 @@ def spans(text: Column, pattern: str, kind: str, least: int = 0) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if least else found
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    steps = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("found"), value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    steps = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), F.transform(found, F.length).alias("length"), value.alias("value"))
 
-    def add(state: Column, step: Column) -> Column:
-        begin = state["at"] + step["gap"]
-        end = begin + F.length(step["found"])
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def located(steps: Column) -> Column:
+        ends = running(F.transform(steps, lambda s: s["gap"] + s["length"]), lambda a, b: a + b)
+        return F.zip_with(steps, ends, lambda s, end: F.struct(
+            (end - s["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), s["value"].alias("value")))
 
-    all_spans = F.aggregate(steps, start, add, lambda state: state["spans"])
+    all_spans = let(steps, located)
     kept = F.filter(all_spans, lambda s: F.length(s["value"]) >= least) if least else all_spans
     return F.when(text.rlike(pattern), kept).otherwise(F.array().cast(SPAN))
 
 
+def without_overlaps(runs: Column, taken: Column) -> Column:
+    """The spans of ``runs`` that share no character with any of ``taken``.
+
+    All starts of taken spans and ends of runs are put in order. A run is free if no span that starts before its end
+    reaches beyond its start.
+    """
+    starts = F.transform(taken, lambda t: F.struct(t["start"].alias("at"), F.lit(1).alias("taken"), t["end"].alias("reach"), F.lit(None).cast(
+        "struct<start:int,rank:int,end:int,value:string>").alias("run")))
+    ends = F.transform(runs, lambda r: F.struct(r["end"].alias("at"), F.lit(0).alias("taken"), F.lit(0).alias("reach"), r.alias("run")))
+
+    def free(events: Column) -> Column:
+        reach = running(F.transform(events, lambda e: e["reach"]), F.greatest)
+        checked = F.arrays_zip(events.alias("event"), reach.alias("reach"))
+        return F.transform(F.filter(checked, lambda c: (c["event"]["taken"] == 0) & (c["reach"] <= c["event"]["run"]["start"])), lambda c: c["event"]["run"])
+
+    return F.when((F.size(taken) == 0) | (F.size(runs) == 0), runs).otherwise(let(F.array_sort(F.concat(starts, ends)), free))
+
+
 def normal_tail(z: Column) -> Column:
     """Probability that a standard normal value is above ``z``, within a few per cent far into the tail."""
     x = F.abs(z)
@@ -109,7 +157,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     base = F.concat(spans(text, ASSIGNED, "assign", least=6), spans(text, ACCESS_KEY, "access"), spans(text, HEXADECIMAL, "hex"))
     found = docs.select("doc_id", base.alias("base"), spans(text, CANDIDATE, "random").alias("runs"))
-    apart = F.filter("runs", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    apart = without_overlaps(F.col("runs"), F.col("base"))
     weighted = F.transform(apart, lambda r: F.struct(
         r["start"].alias("start"), r["rank"].alias("rank"), r["end"].alias("end"),
         F.least(randomness(r["value"]) * TYPICAL_LENGTH / F.length(r["value"]), F.lit(1.0)).alias("chance")))
@@ -138,13 +186,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask(text: Column, spans_: Column, mark: str = "[secret]") -> Column:
-    """The text with each span, or run of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """The text with each span, or run of overlapping spans, replaced by ``mark``; ``spans_`` are in order of start."""
+
+    def masked(blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = (F.floor(x / BLOCK).cast("int") for x in (start, end))
+            near = F.when(first == last, F.get(blocks, first)).otherwise(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""))
+            return F.substring(near, F.pmod(start, F.lit(BLOCK)) + 1, end - start)
+
+        def joined(gaps: Column) -> Column:
+            # Every gap follows a mark but the first. One that ends before it starts lies within spans that overlap.
+            parts = F.transform(gaps, lambda gap, i: F.when(gap["start"] <= gap["end"], F.concat(
+                F.when(i > 0, mark).otherwise(""), F.coalesce(between(gap["start"], gap["end"]), F.lit("")))).otherwise(""))
+            return F.array_join(parts, "")
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before, F.lit(mark)))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+        reach = running(F.transform(spans_, lambda s: s["end"]), F.greatest)
+        ends = F.concat(F.transform(spans_, lambda s: s["start"]), F.array(F.length(text)))
+        return let(F.arrays_zip(F.concat(F.array(F.lit(0)), reach).alias("start"), ends.alias("end")), joined)
 
-    return F.aggregate(spans_, start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(spans_) == 0, text).otherwise(let(F.regexp_extract_all(text, F.lit("(?s).{1," + str(BLOCK) + "}"), F.lit(0)), masked))
