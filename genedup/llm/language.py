@@ -136,7 +136,8 @@ def classifier(spark: SparkSession, langs: list[str], log_probability: np.ndarra
         groups = in_groups(t.as_py() for t in texts)
         return pa.array((x for group in groups for x in classify(group)), pa.string(), size=len(texts))
 
-    return language
+    # Declared so that a query which filters by the answer and returns it still classifies each text once.
+    return language.asNondeterministic()
 
 
 def fit_on_documents(spark: SparkSession, data_dir: str, only_typical: bool = False) -> Callable[[Column], Column]:
