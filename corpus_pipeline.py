@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in stages that each read what the one before wrote."""
+"""From raw documents to packed training sequences, in stages that each read what the one before wrote.
+
+Every stage takes rows with null or repeated ids, null and empty texts and further columns of any name, which it keeps.
+An empty table gives no rows.
+"""
 
 from __future__ import annotations
 
@@ -21,9 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts in other languages, and letters without sense, are unlike all of these and go.
     """
     classify = language.fit_on_documents(spark, sf_dir, only_typical=True)
-    lang, _ = language.predicted(F.col("_found"))
-    found = docs.withColumn("_found", classify("text")).withColumn("_found", lang)
-    return found.where(F.col("_found") != language.UNKNOWN).withColumn("lang", F.col("_found")).select(docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), classify("text").alias("answer"))
+    lang, _ = language.predicted(F.col("answer"))
+    return found.where(lang != language.UNKNOWN).select(*(lang.alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,26 +35,21 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Rows are told apart by a key of their own, as ids may be null or repeated.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    classes = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = (rows.select("_row", "doc_id").join(classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
-            .groupBy("class_id").agg(first.alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-rows")
+    classes = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
+    kept = (rows.select("row", F.col("doc.doc_id").alias("id")).join(classes.select(F.col("doc_id").alias("row"), "class_id"), "row")
+            .groupBy("class_id").agg(first.alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with every secret in their texts replaced by a mark.
-
-    Spans are joined to the texts they were found in by a digest of the text, as ids may be null or repeated.
-    """
-    digest = F.md5(F.col("text").cast("binary"))
-    found = secrets.find_secrets(docs.select(digest.alias("doc_id"), "text")).where(F.size("spans") > 0)
-    found = found.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_digest")
-    masked = secrets.mask(F.col("text"), F.col("spans"))
-    out = docs.withColumn("_digest", digest).join(found, "_digest", "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked))
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, with every secret in their texts replaced by a mark."""
+    found = secrets.find_secrets(docs.select(F.struct("*").alias("doc_id"), "text"))
+    text = F.when(F.size("spans") == 0, F.col("doc_id.text")).otherwise(secrets.mask(F.col("doc_id.text"), F.col("spans")))
+    masked = found.select("doc_id", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*(new.get(c, F.col(f"doc_id.`{c}`")).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
