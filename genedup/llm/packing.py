@@ -6,14 +6,13 @@ each into the first sequence with room. A tournament tree over the sequences' fr
 in a logarithmic number of steps.
 
 Null and empty texts hold the end id alone. Repeated rows are packed once each. A text's length is not bounded:
-its pieces go to different groups.
+its pieces go to different groups, whose number follows from that of all pieces. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,33 +24,25 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genedup.llm.bpe import PieceEncoder, Vocabulary, copy_of, default_tokenizer, ship
+from genedup.llm.bpe import Vocabulary, copy_of, default_tokenizer, ship
+from genedup.session import materialize
 
 PIECES_PER_GROUP = 20_000
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-class LibraryEncoder(PieceEncoder):
-    """Encodes new pieces with the tokenizer library; needs a vocabulary numbered in merge order."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__(vocabulary.special, None)
-        ranks = {t: i for i, t in enumerate(vocabulary.tokens) if t.decode("utf-8", "replace") not in vocabulary.special}
-        if (np.diff(vocabulary.merged[np.argsort(vocabulary.ranks)]) <= 0).any():
-            raise ValueError("the vocabulary is not numbered in merge order")
-        self.library = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-
-    def _encode_each(self, pieces: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in map(self.library.encode_ordinary, pieces)]
-
-
 #: The published split pattern of this kind of vocabulary.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(1)
-def _encoder(name: str) -> LibraryEncoder:
-    return LibraryEncoder(Vocabulary(SparkFiles.get(name)))
+def _encoding(name: str) -> tiktoken.Encoding:
+    """The tokenizer library's encoding for a vocabulary file numbered in merge order."""
+    vocabulary = Vocabulary(SparkFiles.get(name))
+    if (np.diff(vocabulary.merged[np.argsort(vocabulary.ranks)]) <= 0).any():
+        raise ValueError("the vocabulary is not numbered in merge order")
+    ranks = {t: i for i, t in enumerate(vocabulary.tokens) if t.decode("utf-8", "replace") not in vocabulary.special}
+    return tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=vocabulary.special)
 
 
 def cut_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, tokenizer: str | None = None) -> DataFrame:
@@ -62,9 +53,8 @@ def cut_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, tokeni
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            texts = (t.as_py() for t in batch.column("text"))
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), _encoder(name).encode_all(texts)):
-                ids += end
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = _encoding(name).encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
                 for at in range(0, len(ids), 4 * capacity):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
@@ -108,13 +98,14 @@ def pack(pieces: DataFrame, rows: int, capacity: int = 1024) -> DataFrame:
         placed = group.drop(columns="_group")
         return placed.assign(sequence_id=(int(group["_group"].iat[0]) << 32) + bins, offset=offsets)
 
-    return (pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    return (pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
             .groupBy("_group").applyInPandas(place, PIECE + ", sequence_id long, offset long"))
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024) -> DataFrame:
     """Every piece of every document of ``docs`` (doc_id, text) with its place in a sequence."""
-    return pack(cut_documents(docs, capacity), docs.count(), capacity)
+    pieces = materialize(cut_documents(docs, capacity), "pieces")
+    return pack(pieces, pieces.count(), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
