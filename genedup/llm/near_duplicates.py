@@ -3,11 +3,12 @@
 Every document gets one MinHash signature per tree. Two documents meet where they share a prefix of it. All prefixes have
 one length, the longest at which documents of the least similarity asked for meet in some tree with the target recall.
 As the join asks for all pairs above a similarity, not for a number of partners, no document needs a shorter prefix.
-Documents that meet, directly or through others, form a candidate group. Within groups the Jaccard similarity of all pairs
-is computed exactly from the n-gram sets.
+The Jaccard similarity of documents that meet is computed exactly from their n-gram sets.
 
-Documents with equal sets are joined as one, so copies cost nothing. Large groups are cut into blocks, and each
-task compares two blocks; pairs are counted there and never leave it.
+Documents with equal sets are joined as one, so copies cost nothing. Documents that meet, directly or through others, form
+a group. A small group is compared as a whole. Shared passages can chain a large one, so there only documents with a common
+prefix are compared, each pair in the first tree where it has one: a chain costs about its number of links. Prefixes
+that very many documents share are cut into blocks, and each task compares two; pairs are counted there and never leave it.
 
 Words are separated by white space; case is ignored. A text of fewer words than an n-gram has one n-gram of all its
 words. Null texts and texts without words are linked to nothing. Rows with the same doc_id count as one document.
@@ -28,7 +29,7 @@ from genedup.llm.language import in_groups
 from genedup.operators.components import connected_components
 from genedup.session import materialize
 
-WORDS, SIMILARITY, RECALL = 5, 0.8, 0.995
+WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
 TREES, DEPTH = 24, 10
 BLOCK_DOCUMENTS = 512
 GROUPS_PER_TASK = 400
@@ -130,20 +131,25 @@ def similarities(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def link(members: pd.DataFrame) -> pd.DataFrame:
-    """Links of each member of a candidate group to the others, and the smallest id it is connected to.
+    """Links of each of some documents to the others, and the smallest id it is connected to.
 
-    With two blocks, only links between them count, or within the first if both are the same.
+    Of documents that met in a tree (``tree`` is not -1), only pairs count that met in none before it. With two blocks,
+    only links between them count, or within the first if both are the same.
     """
-    ids, copies, block = (members[c].to_numpy() for c in ("doc_id", "copies", "block"))
+    ids, copies, block, tree = (members[c].to_numpy() for c in ("doc_id", "copies", "block", "tree"))
     linked = similarities([np.frombuffer(s, np.uint64) for s in members["set"]]) >= SIMILARITY - 1e-6
     np.fill_diagonal(linked, False)
+    if tree[0] > 0:
+        before = np.stack(members["meets"].to_numpy())[:, :tree[0]]
+        for one in before.T:
+            linked &= one[:, None] != one[None, :]
     if block.min() != block.max():
         linked &= block[:, None] != block[None, :]
     label = ids.copy()
     while True:
         lower = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1))
         if (lower == label).all():
-            return pd.DataFrame({"doc_id": ids, "n_links": linked @ copies, "label": label, "blocks": members["blocks"].to_numpy()})
+            return pd.DataFrame({"doc_id": ids, "n_links": linked @ copies, "label": label, "large": tree >= 0})
         label = lower
 
 
@@ -161,24 +167,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = met.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     edges = met.join(first, "prefix").where("doc_id <> first").select(F.col("first").alias("src"), F.col("doc_id").alias("dst"))
     groups = connected_components(edges).withColumnRenamed("node", "doc_id").withColumnRenamed("label", "group")
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
-    members = materialize(groups.join(sizes, "group").join(unique.select("doc_id", "copies"), "doc_id").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), "blocks")), "candidates")
-    tasks = max(1, members.count() // GROUPS_PER_TASK)
+    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
+    members = materialize(groups.join(sizes, "group").join(unique, "doc_id").drop("grams"), "candidates")
     sets = gram_sets(docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    paired = sets.withColumn("other", other).select(
-        "*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(tasks))).alias("task"),
-        (F.col("blocks") > 1).alias("large"))
+    zero = F.lit(0).cast("long")
+    # A small group is compared as a whole. In a large one, which may be a long chain, only documents that met are.
+    small, large = F.col("size") <= BLOCK_DOCUMENTS, members.where(F.col("size") > BLOCK_DOCUMENTS)
+    whole = sets.where(small).select("doc_id", "copies", "set", F.array().cast("array<long>").alias("meets"), F.lit(-1).alias("tree"), "group",
+                                     zero.alias("block"), zero.alias("low"), zero.alias("high"), F.lit(False).alias("split"))
+    trees = large.select("doc_id", F.posexplode("meets").alias("tree", "group")).join(first.select(F.col("prefix").alias("group"), "n"), "group")
+    trees = trees.withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCUMENTS)).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    trees = trees.select("*", F.explode(F.sequence(zero, F.col("blocks") - 1)).alias("other"))
+    parted = sets.where(~small).drop("group").join(trees, "doc_id").select(
+        "doc_id", "copies", "set", "meets", "tree", "group", "block", F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"), (F.col("blocks") > 1).alias("split"))
+    tasks = max(1, (members.count() + (TREES - 1) * large.count()) // GROUPS_PER_TASK)
+    task = F.when(F.col("split"), F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(tasks)))
 
     def verify(task: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([link(group.drop_duplicates("doc_id")) for _, group in task.groupby("group")])
+        return pd.concat([link(group.drop_duplicates("doc_id")) for _, group in task.groupby(["tree", "group"])])
 
-    links = materialize(paired.groupBy("large", "task", "low", "high").applyInPandas(
-        verify, "doc_id long, n_links long, label long, blocks long"), "links")
+    links = materialize(whole.unionByName(parted).withColumn("task", task).groupBy("split", "task", "low", "high").applyInPandas(
+        verify, "doc_id long, n_links long, label long, large boolean"), "links")
     counted = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"), F.min("label").alias("label"))
-    spread = connected_components(links.where("blocks > 1").select(F.col("label").alias("src"), F.col("doc_id").alias("dst")))
+    spread = connected_components(links.where("large").select(F.col("label").alias("src"), F.col("doc_id").alias("dst")))
     counted = counted.join(spread.select(F.col("node").alias("doc_id"), F.col("label").alias("joined")), "doc_id", "left")
     classes = unique.select("doc_id", "grams", "copies").join(counted, "doc_id", "left").select(
         "grams", F.coalesce("joined", "label", "doc_id").alias("class_id"),
