@@ -1,15 +1,14 @@
 """Phrases whose words stand together more often than chance, found by merging stripes.
 
-A stripe belongs to one phrase, its prefix, and counts the words that follow it; under the empty word it counts the
-prefix itself. Every task counts stripes over a few million characters at a time, and Spark adds them up word by
-word. One merged stripe then tells how often its phrase occurs, which longer phrases it grows into, and how
-often the commonest of these occurs.
+The stripe of a phrase counts the words that follow it. Every task counts stripes over a few million characters at a time,
+and Spark adds them up word by word. A merged stripe tells how often the phrases that are one word longer occur, which is
+also the total of the stripes that these have in turn, and the largest of its counts tells whether one longer phrase makes up
+all occurrences. The first stripe, of the empty phrase, counts all words.
 
-Prefixes of one word come first, then longer ones in turn. A phrase can only be frequent if the phrases one word
-shorter that it begins and ends with are, so each scan skips the others, and after the first one only the runs of
-words are read in which every two neighbours are frequent. Frequent phrases are told by a bitmap of fixed size: where it
-errs, a rare phrase is counted and dropped afterwards, so results stay exact however full it gets. A stripe is cut by
-its following words into parts, as many as the size of the corpus asks for, so that common words don't pile up in one task.
+A phrase can only be frequent if the phrases one word shorter that it begins and ends with are, so each scan skips the others,
+and after the second one only the runs of words are read in which every two neighbours are frequent. Frequent phrases are
+told by a bitmap of fixed size: where it errs, a rare phrase is counted and dropped afterwards, so results stay exact
+however full it gets. The stripes of the commonest words are cut by the following word into parts, so that none piles up in one task.
 
 Letters A to Z are lower-cased. The marks ``.,;:!?`` and line breaks end a piece of text, and blanks and tabs separate
 words. Null and empty texts have no words. Rows count as often as they occur. Documents without a language are
@@ -34,12 +33,16 @@ from pyspark.sql.window import Window
 from genedup.session import materialize
 
 UNKNOWN = "und"
-#: Bytes of text that a task counts at once, and bytes of the corpus for each part of a stripe.
-GROUP_BYTES, PART_BYTES = 8_000_000, 256_000_000
+#: Bytes of text that a task counts at once.
+GROUP_BYTES = 8_000_000
+#: A word with this share of a language's words has a stripe in parts, one for so many occurrences.
+COMMON_SHARE, PART_WORDS = 1e-4, 4_000_000
 FILTER_BITS = 26
 #: Words of a row of frequent runs, about.
 RUN_WORDS = 50_000
-STRIPE = "lang string, prefix string, part long, following string, counts array<long>"
+#: Stripes travel in buckets, at least so many and one for so many words of the corpus.
+LEAST_BUCKETS, BUCKET_WORDS = 256, 500_000
+STRIPES = "lang string, bucket long, stripes array<struct<prefix:string,following:string,counts:array<long>>>"
 
 END = b"\xff"  # no byte of any UTF-8 text
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + END * 10)
@@ -81,34 +84,48 @@ def begins(ids: np.ndarray, hashes: np.ndarray, length: int, frequent: np.ndarra
     return found
 
 
-def count_stripes(lang: str, texts: list[bytes], frequent: np.ndarray | None = None, *, length: int, parts: int) -> pa.RecordBatch:
-    """The stripes of all prefixes of ``length`` words in ``texts``."""
+def count_words(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+    """How often each word occurs: the stripe of the empty phrase, one row for each word."""
+    ids, words = numbered_words(texts)
+    count = np.bincount(ids, minlength=len(words))[1:]
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(count), pa.string()), pa.array(words[1:], pa.binary()).cast(pa.string()),
+                                       pa.array(count, pa.int64())], ["lang", "phrase", "n"])
+
+
+def count_stripes(lang: str, texts: list[bytes], frequent: np.ndarray, length: int, common: dict[tuple[str, bytes], int],
+                  buckets: int) -> pa.RecordBatch:
+    """The stripes of all prefixes of ``length`` words in ``texts``, by bucket; those of ``common`` words are in so many parts."""
     ids, words = numbered_words(texts)
     hashes = word_hashes(lang, words)
     starts = begins(ids, hashes, length, frequent)
-    at = np.flatnonzero(starts)
+    at = np.flatnonzero(starts & np.append(starts[1:], False))
     prefix, known = ids[at], len(words)
     for k in range(1, length):
         values, prefix = np.unique(prefix * len(words) + ids[at + k], return_inverse=True)
         known = len(values)
     place = np.zeros(known, np.int64)
     place[prefix] = at
-    grows = np.append(starts, False)[at + 1]
-    following = ids[at[grows] + length]
-    part = (hashes % np.uint64(parts)).astype(np.int64)
-    part[0] = 0  # the count of the prefix itself
-    row = np.append(prefix * parts, prefix[grows] * parts + part[following])
-    entry, count = np.unique(row * len(words) + np.append(np.zeros_like(prefix), following), return_counts=True)
+    following = ids[at + length]
+    cut = np.fromiter((common.get((lang, w), 1) for w in words), np.uint64, len(words))
+    part = (hashes[following] % np.minimum.reduce([cut[ids[at + k]] for k in range(length)])).astype(np.int64)
+    parts = int(cut.max(initial=1))
+    entry, count = np.unique((prefix * parts + part) * len(words) + following, return_counts=True)
     row, following = entry // len(words), entry % len(words)
     begin = np.flatnonzero(np.diff(row, prepend=-1))
     lists = pa.array(np.append(begin, len(row)), pa.int32())
     text = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
     of = place[row[begin] // parts]
     prefixes = pc.binary_join_element_wise(*(text.take(pa.array(ids[of + k])) for k in range(length)), " ")
-    return pa.RecordBatch.from_arrays([
-        pa.array([lang] * len(begin), pa.string()), prefixes, pa.array(row[begin] % parts, pa.int64()),
-        pc.binary_join(pa.ListArray.from_arrays(lists, text.take(pa.array(following))), " "),
-        pa.ListArray.from_arrays(lists, pa.array(count, pa.int64()))], ["lang", "prefix", "part", "following", "counts"])
+    stripes = pa.StructArray.from_arrays([
+        prefixes, pc.binary_join(pa.ListArray.from_arrays(lists, text.take(pa.array(following))), " "),
+        pa.ListArray.from_arrays(lists, pa.array(count, pa.int64()))], ["prefix", "following", "counts"])
+    mixed = sum((hashes[ids[of + k]] * PLACES[k] for k in range(length)), (row[begin] % parts).astype(np.uint64))
+    bucket = (((mixed ^ (mixed >> np.uint64(29))) * PLACES[-2]) >> np.uint64(20)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    first = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+    lists = pa.array(np.append(first, len(order)), pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), pa.array(bucket[order][first].astype(np.int64)),
+                                       pa.ListArray.from_arrays(lists, stripes.take(pa.array(order)))], ["lang", "bucket", "stripes"])
 
 
 def frequent_runs(lang: str, texts: list[bytes], frequent: np.ndarray) -> pa.RecordBatch:
@@ -144,13 +161,15 @@ def by_language(docs: DataFrame, work: Callable[..., pa.RecordBatch], schema: st
     return docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
-def stripes(docs: DataFrame, length: int, frequent: Broadcast | None, parts: int) -> DataFrame:
-    """(lang, prefix, following, n) of the merged stripes."""
-    found = by_language(docs, partial(count_stripes, length=length, parts=parts), STRIPE, frequent)
-    entries = F.explode(F.arrays_zip(F.split("following", " ").alias("following"), F.col("counts").alias("n"))).alias("e")
-    # The stripes are dealt by prefix and part, which the sums per following word reuse.
-    return (found.repartition("lang", "prefix", "part").select("lang", "prefix", "part", entries)
-            .groupBy("lang", "prefix", "part", F.col("e.following").alias("following")).agg(F.sum("e.n").alias("n")).drop("part"))
+def stripes(docs: DataFrame, length: int, frequent: Broadcast, common: dict[tuple[str, bytes], int], buckets: int) -> DataFrame:
+    """(lang, prefix, phrase, n): the phrases that the merged stripes of all prefixes of ``length`` words count."""
+    found = by_language(docs, partial(count_stripes, length=length, common=common, buckets=buckets), STRIPES, frequent)
+    entries = F.explode(F.arrays_zip(F.split("s.following", " ").alias("following"), F.col("s.counts").alias("n"))).alias("e")
+    # The sums per following word reuse the partitions by bucket, which hold every part of a stripe whole.
+    merged = (found.repartition("lang", "bucket").select("lang", "bucket", F.explode("stripes").alias("s"))
+              .select("lang", "bucket", "s.prefix", entries)
+              .groupBy("lang", "bucket", "prefix", F.col("e.following").alias("following")).agg(F.sum("e.n").alias("n")))
+    return merged.select("lang", "prefix", F.concat_ws(" ", "prefix", "following").alias("phrase"), "n")
 
 
 def bitmap(phrases: DataFrame, length: int) -> bytes:
@@ -169,10 +188,6 @@ def bitmap(phrases: DataFrame, length: int) -> bytes:
     return out.tobytes()
 
 
-def joined(*parts: str | Column) -> Column:
-    return F.concat_ws(" ", *parts)
-
-
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, held: int = 100) -> DataFrame:
     """The ``top`` phrases of each language of ``docs`` (lang, text): (lang, rank, phrase, a, l, r, n, score).
 
@@ -181,25 +196,24 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     the worst cut. Phrases go if one longer phrase around them makes up ``held`` per cent of their occurrences.
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
-    parts = 1 + (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // PART_BYTES
-    merged = materialize(stripes(docs, 1, None, parts), "stripes")
-    words = merged.where("following = ''").groupBy("lang").agg(F.sum("n").alias("words"))
-    levels = [merged.where(F.col("n") >= least)]
-    for length in range(2, longest):
-        longer = levels[-1].where("following <> ''").select("lang", joined("prefix", "following").alias("phrase"))
+    every = materialize(by_language(docs, count_words, "lang string, phrase string, n long", None).groupBy("lang", "phrase").agg(
+        F.sum("n").alias("n")), "words")
+    words = every.groupBy("lang").agg(F.sum("n").alias("words"))
+    common = every.join(words, "lang").where((F.col("n") > PART_WORDS) & (F.col("n") > COMMON_SHARE * F.col("words"))).collect()
+    common = {(r["lang"], r["phrase"].encode()): 1 + r["n"] // PART_WORDS for r in common}
+    buckets = max(LEAST_BUCKETS, (words.agg(F.sum("words")).first()[0] or 0) // BUCKET_WORDS)
+    counts = longer = every.where(F.col("n") >= least)
+    grown = None
+    for length in range(1, longest):
         frequent = docs.sparkSession.sparkContext.broadcast(bitmap(longer, length))
         if length == 2:
             docs = materialize(by_language(docs, frequent_runs, "lang string, text string", frequent), "frequent-runs")
-        levels.append(materialize(stripes(docs, length, frequent, parts).where(F.col("n") >= least), "stripes"))
+        longer = materialize(stripes(docs, length, frequent, common, buckets).where(F.col("n") >= least), "stripes")
         frequent.unpersist()
-    singles = levels[0].where("following = ''").select("lang", F.col("prefix").alias("phrase"), "n")
-    grown = levels[0]
-    for merged in levels[1:]:
-        grown = grown.unionByName(merged)
-    grown = grown.where("following <> ''").select("lang", "prefix", joined("prefix", "following").alias("phrase"), "n")
-    counts = singles.unionByName(grown.select("lang", "phrase", "n"))
-
-    # A phrase is held best by one that is a word longer: the best entry of its own stripe, or of those ending in it.
+        grown = longer if grown is None else grown.unionByName(longer)
+    counts = counts.unionByName(grown.drop("prefix"))
+
+    # One that is a word longer holds a phrase best: the largest entry of its own stripe, or of those of phrases that end in it.
     rest = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
     around = grown.select("lang", F.col("prefix").alias("phrase"), "n").unionByName(grown.select("lang", rest.alias("phrase"), "n"))
     around = around.groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
