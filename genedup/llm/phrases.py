@@ -164,11 +164,11 @@ def by_language(docs: DataFrame, work: Callable[..., pa.RecordBatch], schema: st
 def stripes(docs: DataFrame, length: int, frequent: Broadcast, common: dict[tuple[str, bytes], int], buckets: int) -> DataFrame:
     """(lang, prefix, phrase, n): the phrases that the merged stripes of all prefixes of ``length`` words count."""
     found = by_language(docs, partial(count_stripes, length=length, common=common, buckets=buckets), STRIPES, frequent)
-    entries = F.explode(F.arrays_zip(F.split("s.following", " ").alias("following"), F.col("s.counts").alias("n"))).alias("e")
+    entries = F.flatten(F.transform("stripes", lambda s: F.zip_with(F.split(s["following"], " "), s["counts"], lambda word, n: F.struct(
+        s["prefix"].alias("prefix"), word.alias("following"), n.alias("n")))))
     # The sums per following word reuse the partitions by bucket, which hold every part of a stripe whole.
-    merged = (found.repartition("lang", "bucket").select("lang", "bucket", F.explode("stripes").alias("s"))
-              .select("lang", "bucket", "s.prefix", entries)
-              .groupBy("lang", "bucket", "prefix", F.col("e.following").alias("following")).agg(F.sum("e.n").alias("n")))
+    merged = (found.repartition("lang", "bucket").select("lang", "bucket", F.inline(entries))
+              .groupBy("lang", "bucket", "prefix", "following").agg(F.sum("n").alias("n")))
     return merged.select("lang", "prefix", F.concat_ws(" ", "prefix", "following").alias("phrase"), "n")
 
 
