@@ -4,11 +4,13 @@ The lexicon is the band of terms that neither nearly all documents nor hardly an
 distinct terms of that band, sorts them, and hashes them once for each of several randomised subsets of the
 lexicon. Small subsets survive many edits and large ones few, so the share of equal hashes tells how near two texts are.
 
-Terms are counted by hash bucket. The counts of a corpus of any size fit into a table of fixed size, and the
-lexicon is one bitmap that goes with the plan. All steps are Spark SQL functions.
+Every term is counted on its own, over all documents. The lexicon goes with the plan: its size is bounded by the mean
+number of distinct terms in a document over the least share of documents, whatever the size of the corpus. All steps
+are Spark SQL functions.
 
 Terms are runs of letters and digits in lower case. Null and empty texts, and texts without a term of the band,
-have empty subsets only; their fingerprints are equal. Equal texts always have equal fingerprints.
+have empty subsets only; their fingerprints are equal. Equal texts always have equal fingerprints. The same holds for an empty table, which has an empty lexicon. Texts of any length are read whole.
+Repeated rows count as documents of their own. Only the given text column is read, whatever other columns are called.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TERM_BUCKETS = 1 << 18
+#: A term is looked up in one of these parts of the lexicon. All are as long as the fullest.
+LEXICON_PARTS = 1 << 14
+TERM_BYTES = 8
 #: Share of documents that hold a term of the lexicon, at least and at most; and the least number of documents.
 LEAST_SHARE, MOST_SHARE, LEAST_DOCUMENTS = 5e-4, 0.3, 2
 #: Random bits of a term's hash, as many as listed for each subset; a subset keeps the terms with none of them set.
@@ -32,37 +36,48 @@ def terms(text: Column) -> Column:
     return F.array_sort(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def bucket(term: Column) -> Column:
-    return F.pmod(term, F.lit(TERM_BUCKETS)).cast("int")
+def part(term: Column) -> Column:
+    return F.pmod(term, F.lit(LEXICON_PARTS)).cast("int")
 
 
-def lexicon(docs: DataFrame) -> Column:
-    """The term buckets within the band of document frequencies over all of ``docs`` (text), one byte for each.
-
-    Bind it to a column before :func:`fingerprint` uses it.
-    """
+def lexicon_terms(docs: DataFrame) -> DataFrame:
+    """(term): the hashes of all terms within the band of document frequencies over ``docs`` (text)."""
     total = docs.count()
-    held = docs.select(F.explode(F.array_distinct(F.transform(terms(F.col("text")), bucket))).alias("bucket"))
-    band = held.groupBy("bucket").count().where(
-        F.col("count").between(max(LEAST_DOCUMENTS, LEAST_SHARE * total), max(LEAST_DOCUMENTS, MOST_SHARE * total)))
-    inside = bytearray(TERM_BUCKETS)
-    for row in band.select("bucket").collect():
-        inside[row["bucket"]] = 1
-    return docs.sparkSession.createDataFrame([(inside,)], "inside binary").scalar()
+    held = docs.select(F.explode(terms(F.col("text"))).alias("term"))
+    return held.groupBy("term").count().where(F.col("count").between(
+        max(LEAST_DOCUMENTS, LEAST_SHARE * total), max(LEAST_DOCUMENTS, MOST_SHARE * total))).select("term")
+
+
+def digits(term: Column) -> Column:
+    return F.lpad(F.hex(term), 2 * TERM_BYTES, "0")
 
 
-def fingerprint(text: Column, inside: Column) -> Column:
+def lexicon(docs: DataFrame) -> tuple[Column, int]:
+    """The lexicon of ``docs`` (text) for :func:`fingerprint`: the terms of all parts, and the length of a part in bytes."""
+    held = lexicon_terms(docs).groupBy(part(F.col("term")).alias("part")).agg(F.array_sort(F.collect_list(digits(F.col("term")))).alias("terms"))
+    every = docs.sparkSession.range(LEXICON_PARTS).select(F.col("id").cast("int").alias("part")).join(held, "part", "left")
+    parts = every.select("part", F.coalesce(F.concat_ws("", "terms"), F.lit("")).alias("terms"))
+    listed = F.array_sort(F.collect_list(F.struct("part", "terms")))
+    found = parts.agg(F.greatest(F.max(F.length("terms")), F.lit(2 * TERM_BYTES)).alias("width"), listed.alias("parts"))
+    padded = F.transform("parts", lambda p: F.rpad(p["terms"], F.col("width"), "0"))
+    text, width = found.select(F.unhex(F.array_join(padded, "")), "width").first()
+    return F.lit(text), width // 2
+
+
+def fingerprint(text: Column, inside: tuple[Column, int]) -> Column:
     """The hashes of a text's terms within each lexicon subset, joined by blanks; an empty subset gives a dash."""
 
-    def known(x: Column) -> Column:
-        return F.filter(x["terms"], lambda t: F.substring(x["inside"], bucket(t) + 1, F.lit(1)) == F.lit(b"\1"))
+    held, width = inside
+
+    def known(found: Column) -> Column:
+        return F.filter(found, lambda t: F.contains(F.substring(held, part(t) * width + 1, F.lit(width)), F.unhex(digits(t))))
 
     def one(found: Column, subset: int) -> Column:
         kept = F.filter(found, lambda t: t.bitwiseAND(F.lit(subset)) == 0)
         return F.when(F.size(kept) == 0, EMPTY).otherwise(F.hex(F.xxhash64(kept)))
 
     # Arrays of one element hold what the steps after them use many times.
-    found = F.transform(F.array(F.struct(terms(text).alias("terms"), inside.alias("inside"))), known)
+    found = F.transform(F.array(terms(text)), known)
     return F.get(F.transform(found, lambda f: F.concat_ws(" ", *(one(f, subset) for subset in SUBSETS))), F.lit(0))
 
 
