@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genedup.operators import enrichment, evidence, ontology
+from genedup.operators import duplicate_fate, enrichment, evidence, ontology
 from genedup.operators import pairs as pair_ops
 from genedup.operators import similarity as sim
 from genedup.plans import domains, gene_pairs
@@ -54,6 +54,28 @@ def duplicate_term_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
                                       ontology.branch_annotation_rows(read_input(spark, data_dir, "go_annotations")))
 
 
+def identity_for_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pair's identity lies from what is usual for its age: duplicates that changed fast, or were made alike again."""
+    apply_job_conf(spark)
+    registry, homologs = read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "homologs")
+    return duplicate_fate.identity_for_age(pair_ops.coding_pairs(registry, homologs, drop_repeats=False))
+
+
+def local_duplication_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per duplication age, the share of pairs on one chromosome against chance: local or dispersed duplication."""
+    apply_job_conf(spark)
+    registry, homologs = read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "homologs")
+    return duplicate_fate.local_duplication_by_age(registry, homologs, pair_ops.coding_pairs(registry, homologs, drop_repeats=False))
+
+
+def term_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ontology term, how often both genes of a duplicate pair carry it when one does: functions that survive duplication."""
+    apply_job_conf(spark)
+    pairs = pair_ops.homolog_entrez_pairs(read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "homologs"))
+    terms = ontology.gene_term_sets(ontology.branch_annotation_rows(read_input(spark, data_dir, "go_annotations")))
+    return duplicate_fate.term_retention(pairs, terms, ontology.ancestor_closure(read_input(spark, data_dir, "go_edges")))
+
+
 def recover_unmapped_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry genes without an Ensembl id that match an unmapped homolog gene by name, to win back lost pairs."""
     apply_job_conf(spark)
