@@ -137,3 +137,9 @@ def family_domain_consistency(spark: SparkSession, data_dir: str, threshold: flo
     registry = read_input(spark, data_dir, "registry")
     links = gene_domains(registry, read_input(spark, data_dir, "domains"), "pfam")
     return consistency(paralog_families(spark, data_dir, threshold), links, "pfam")
+
+
+def duplication_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How gene families grew: each union of groups of genes by duplications of one age, and the older union it went into."""
+    from genedup.operators.families import duplication_history as history
+    return history(_pairs(spark, data_dir, drop_repeats=False)[1])
