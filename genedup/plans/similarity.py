@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,19 +19,22 @@ from genedup.sources.snapshots import merge_into
 from genedup.sources.tables import read_input
 
 
-def build_corpus(spark: SparkSession, data_dir: str) -> sim.Corpus:
+def build_corpus(spark: SparkSession, data_dir: str, annotated_before: datetime | None = None) -> sim.Corpus:
     """Closure, information content and gene profiles of all three branches, made once per release.
 
     The annotations are scanned and reduced once, to one row per gene and term with its row count and
     whether any row is not electronic; the information content and the term sets are both read from that
     table. All tables are kept in the shared checkpoint folder and used by later jobs until the ontology
-    or annotation files change.
+    or annotation files change. With ``annotated_before``, only annotations made before that time count.
     """
     apply_job_conf(spark)
     inputs = input_version(spark, data_dir, "go_edges", "go_annotations")
     closure = keep(spark, "closure", inputs, lambda: onto.ancestor_closure(read_input(spark, data_dir, "go_edges")))
-    evidence = keep(spark, "gene-term-evidence", inputs, lambda: onto.gene_term_evidence(
-        onto.load_branch_annotations(read_input(spark, data_dir, "go_annotations"))))
+    annotations = read_input(spark, data_dir, "go_annotations")
+    if annotated_before is not None:
+        annotations = annotations.where(F.col("annotated_at") < F.lit(annotated_before))
+        inputs = hashlib.sha1(f"{inputs} {annotated_before.isoformat()}".encode()).hexdigest()
+    evidence = keep(spark, "gene-term-evidence", inputs, lambda: onto.gene_term_evidence(onto.load_branch_annotations(annotations)))
 
     def information_content() -> DataFrame:
         per_term = onto.annotations_in_graph(evidence, closure).groupBy("ontology", "term").agg(F.sum("n_rows").alias("c"))
