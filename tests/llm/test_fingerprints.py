@@ -38,13 +38,11 @@ def test_fingerprints_equal_a_plain_version(spark):
     held = Counter(t for text in TEXTS for t in plain_terms(text))
     band = {t for t, n in held.items() if 2 <= n <= fingerprints.MOST_SHARE * len(TEXTS)}
     assert {r.term for r in fingerprints.lexicon_terms(docs).collect()} == band
-    sets = docs.select("doc_id", fingerprints.terms(F.col("text")).alias("f"))
-    got = fingerprints.fingerprints(sets, fingerprints.lexicon_terms(docs), ["f"]).collect()
+    got = fingerprints.with_fingerprint(docs, "f", F.col("text"), fingerprints.lexicon(docs)).collect()
     assert {r.doc_id: r.f for r in got} == {i: plain_fingerprint(sorted(plain_terms(t) & band)) for i, t in enumerate(TEXTS)}
 
 
 def test_an_empty_table_has_an_empty_lexicon(spark):
-    lexicon = fingerprints.lexicon_terms(spark.createDataFrame([], "text string"))
-    sets = spark.createDataFrame([(1, [5, 7])], "doc_id long, f array<long>")
-    (row,) = fingerprints.fingerprints(sets, lexicon, ["f"]).collect()
-    assert row.doc_id == 1 and set(row.f.split()) == {fingerprints.EMPTY}
+    inside = fingerprints.lexicon(spark.createDataFrame([], "text string"))
+    (row,) = fingerprints.with_fingerprint(spark.createDataFrame([("some words",)], "text string"), "f", F.col("text"), inside).collect()
+    assert set(row.f.split()) == {fingerprints.EMPTY}
