@@ -176,11 +176,16 @@ def written(spans_: Column) -> Column:
         ":", F.get(kind, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def count_of(spans_: Column, kind: str) -> Column:
+    """How many of the spans are of ``kind``."""
+    return F.size(F.filter(spans_, lambda s: s["rank"] == KINDS.index(kind))).cast("long")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """All secrets of every document, with counts by shape and a digest of those found by shape."""
     found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     shaped = F.filter("spans", lambda s: s["rank"] < KINDS.index("random"))
-    counts = (F.size(F.filter("spans", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3))
+    counts = (count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in KINDS[:3])
     return found.select("doc_id", *counts, F.sha2(written(shaped).cast("binary"), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
 
