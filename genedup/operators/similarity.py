@@ -68,7 +68,8 @@ class Corpus:
                                                                  F.col("_a.id").alias("id")).alias("anc")))
         per_term = self.terms.join(self.term_arrays, ["ontology", "term"]).select(
             "entrez_id", "ontology", F.struct(F.col("anc.r").alias("r"), F.col("anc.w").alias("w")).alias("anc"))
-        profiles = (per_term.groupBy("entrez_id", "ontology")
+        # Dealt before they are gathered, rows stay in order of term, so that the equal arrays of neighbours compress.
+        profiles = (per_term.repartition("entrez_id", "ontology").groupBy("entrez_id", "ontology")
                     .agg(F.count(F.lit(1)).alias("n_terms"), F.collect_list("anc").alias("term_ancestors"))
                     .withColumn("ancestors", F.array_distinct(F.flatten(F.col("term_ancestors.r")))))
         self._profiles = profiles
@@ -189,7 +190,7 @@ def _best_shared(term_pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """
     ta = corpus.term_arrays.select("ontology", F.col("term").alias("term_a"), F.col("anc").alias("_a"))
     tb = corpus.term_arrays.select("ontology", F.col("term").alias("term_b"), F.col("anc.r").alias("_rb"))
-    j = term_pairs.join(ta, ["ontology", "term_a"], "left").join(tb, ["ontology", "term_b"], "left")
+    j = term_pairs.join(tb, ["ontology", "term_b"], "left").join(ta, ["ontology", "term_a"], "left")
     top = F.array_min(F.array_intersect(F.col("_a.r"), F.col("_rb")))
     return j.withColumn("_pos", F.array_position(F.col("_a.r"), top).cast("int"))
 
