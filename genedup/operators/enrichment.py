@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from genedup.operators.ontology import annotations_in_graph, genes_by_term
+from genedup.operators.ontology import annotations_in_graph, gene_counts_by_term
 
 
 def _log_choose(n: int, k: int) -> float:
@@ -42,8 +42,7 @@ def term_enrichment(genes: DataFrame, closure: DataFrame, annotations: DataFrame
     known = annotations_in_graph(annotations, closure).join(genes, "entrez_id")
     background = known.groupBy("ontology").agg(
         F.count_distinct("entrez_id").alias("total"), F.count_distinct(F.when(F.col("close"), F.col("entrez_id"))).alias("marked"))
-    terms = (genes_by_term(closure, known, F.col("close")).groupBy("ontology", "term")
-             .agg(F.count(F.lit(1)).alias("n_genes"), F.count_if(F.col("f") == 1).alias("n_close")))
+    terms = gene_counts_by_term(closure, known, F.col("close")).withColumnRenamed("n_flagged", "n_close")
     tested = terms.join(background, "ontology").withColumn("p_value", _p_value("n_close", "n_genes", "marked", "total"))
     branch = Window.partitionBy("ontology")
     # Equal p-values are peers: both ranks below include all of them.

@@ -57,14 +57,21 @@ def branch_terms(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def longer_paths(reached: DataFrame, length: int) -> DataFrame:
+    """Paths of more than ``length`` edges, up to twice as many: those of exactly ``length`` extended by every known one."""
+    x, y = reached.where(F.col("distance") == length).alias("x"), reached.where(F.col("distance") > 0).alias("y")
+    return (x.join(y, (F.col("x.ontology") == F.col("y.ontology")) & (F.col("x.ancestor") == F.col("y.term")))
+            .select(F.col("x.ontology").alias("ontology"), F.col("x.term").alias("term"), F.col("y.ancestor").alias("ancestor"),
+                    (F.col("x.distance") + F.col("y.distance")).alias("distance")))
+
+
 def path_doubling(base: DataFrame, keep: str, label: str, max_rounds: int = 10000) -> DataFrame:
     """Close (ontology, term, ancestor, distance) rows under path composition, keeping the min or max distance.
 
-    ``base`` holds every reflexive row at distance 0 and every edge at distance 1. Each round joins the
-    table with itself on ``x.ancestor = y.term``; because reflexive rows are present, a round keeps
-    what it had and adds every path made of two known paths, so after round k all paths of up to 2^k
-    edges are covered. With ``keep="min"`` the result is the shortest distance between every reachable
-    pair; with ``keep="max"`` it is the longest, which is only finite on a graph without cycles, so
+    ``base`` holds every reflexive row at distance 0 and every edge at distance 1. After round k all paths
+    of up to 2^k edges are covered. A path of more than half that length begins with one of exactly half of
+    it, so a round extends only those, by all known paths, and keeps what it had. With ``keep="min"`` the
+    result is the shortest distance between every reachable pair; with ``keep="max"`` it is the longest, which is only finite on a graph without cycles, so
     callers remove cycles first.
 
     The loop stops after round k when the largest distance is below 2^k: a pair whose shortest (or
@@ -78,12 +85,8 @@ def path_doubling(base: DataFrame, keep: str, label: str, max_rounds: int = 1000
     keys = ["ontology", "term", "ancestor"]
     reached, path = base.select(*keys, F.col("distance").cast("int").alias("distance")), None
     for k in range(1, min(max_rounds, 31) + 1):
-        x, y = reached.alias("x"), reached.alias("y")
-        composed = (x.join(y, (F.col("x.ontology") == F.col("y.ontology")) & (F.col("x.ancestor") == F.col("y.term")))
-                    .select(F.col("x.ontology").alias("ontology"), F.col("x.term").alias("term"),
-                            F.col("y.ancestor").alias("ancestor"),
-                            (F.col("x.distance") + F.col("y.distance")).alias("distance")))
-        nxt, nxt_path = materialize_path(composed.groupBy(*keys).agg(agg("distance").alias("distance")), label)
+        longer = longer_paths(reached, 1 << (k - 1))
+        nxt, nxt_path = materialize_path(reached.unionByName(longer).groupBy(*keys).agg(agg("distance").alias("distance")), label)
         if path is not None:
             remove_scratch(reached.sparkSession, path)
         reached, path = nxt, nxt_path
@@ -197,24 +200,34 @@ def descendant_counts(closure: DataFrame) -> DataFrame:
             .agg(F.count_if(F.col("term") != F.col("ancestor")).alias("n_descendants")))
 
 
-def genes_by_term(closure: DataFrame, annotations: DataFrame, flag: F.Column) -> DataFrame:
-    """(ontology, term, entrez_id, f): each gene once per term it is annotated to or below, with its greatest ``flag``.
+def gene_counts_by_term(closure: DataFrame, annotations: DataFrame, flag: F.Column) -> DataFrame:
+    """(ontology, term, n_genes, n_flagged): distinct genes annotated to each term or below, and those with ``flag`` on any such row.
 
-    ``annotations`` may repeat rows. They are gathered to one row per gene and branch with its distinct terms,
-    as many as the vocabulary has at most. The rows of that gene, expanded over the closure, then stay in one
-    partition when the closure is broadcast, and are made distinct there without another shuffle.
+    ``annotations`` may repeat rows. Each annotated term brings the numbers of its ancestors as one array. The arrays of a
+    gene are united in its row, so genes are never shuffled once per ancestor, and only counts leave the tasks.
     """
-    genes = (annotations_in_graph(annotations, closure).groupBy("ontology", "entrez_id")
-             .agg(F.collect_set(F.struct("term", flag.cast("int").alias("f"))).alias("terms")))
-    return (genes.select("ontology", "entrez_id", F.inline("terms"))
-            .join(closure.select("ontology", "term", "ancestor"), ["ontology", "term"])
-            .groupBy("ontology", F.col("ancestor").alias("term"), "entrez_id").agg(F.max("f").alias("f")))
+    numbers = closure_terms(closure).select("ontology", "term", F.row_number().over(
+        Window.partitionBy("ontology").orderBy("term")).alias("number"))
+    above = (closure.select("ontology", "term", "ancestor").join(numbers.withColumnRenamed("term", "ancestor"), ["ontology", "ancestor"])
+             .groupBy("ontology", "term").agg(F.array_sort(F.collect_list("number")).alias("above")))
+    genes = (annotations.groupBy("ontology", "term", "entrez_id").agg(F.max(flag.cast("int")).alias("f"))
+             .join(above, ["ontology", "term"])
+             # Dealt before they are gathered, rows stay in order of term, so that the equal arrays of neighbours compress.
+             .repartition("ontology", "entrez_id").groupBy("ontology", "entrez_id").agg(F.collect_list(F.struct("f", "above")).alias("sets")))
+
+    def united(sets: F.Column, f: int) -> F.Column:
+        numbers_ = F.array_distinct(F.flatten(F.transform(sets, lambda s: s["above"])))
+        return F.transform(numbers_, lambda n: F.struct(n.alias("number"), F.lit(f).alias("f")))
+
+    flagged = F.filter("sets", lambda s: s["f"] == 1)
+    counts = (genes.select("ontology", F.inline(F.concat(united(F.col("sets"), 0), united(flagged, 1))))
+              .groupBy("ontology", "number").agg(F.count_if(F.col("f") == 0).alias("n_genes"), F.count_if(F.col("f") == 1).alias("n_flagged")))
+    return counts.join(numbers, ["ontology", "number"]).select("ontology", "term", "n_genes", "n_flagged")
 
 
 def term_gene_counts(closure: DataFrame, annotations: DataFrame) -> DataFrame:
     """Distinct genes annotated to each term or a descendant, all evidence and non-electronic only."""
-    return (genes_by_term(closure, annotations, not_electronic()).groupBy("ontology", "term")
-            .agg(F.count(F.lit(1)).alias("n_genes"), F.count_if(F.col("f") == 1).alias("n_genes_non_iea")))
+    return gene_counts_by_term(closure, annotations, not_electronic()).withColumnRenamed("n_flagged", "n_genes_non_iea")
 
 
 def annotations_outside_dag(terms: DataFrame, closure: DataFrame, annotations: DataFrame) -> DataFrame:

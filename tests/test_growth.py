@@ -4,11 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from genedup.operators import ontology as onto
 from genedup.session import apply_job_conf
 
+ANNOTATION = "ontology string, term string, entrez_id long, evidence string"
+
+
+def test_longer_paths_reach_each_ancestor_of_a_chain_once(spark):
+    chain = [("BP", f"t{i:02d}", f"t{j:02d}", j - i) for i in range(20) for j in range(i, min(i + 5, 20))]
+    known = spark.createDataFrame(chain, "ontology string, term string, ancestor string, distance int")
+    got = sorted((r.term, r.ancestor, r.distance) for r in onto.longer_paths(known, 4).collect())
+    assert got == [(f"t{i:02d}", f"t{j:02d}", j - i) for i in range(20) for j in range(i + 5, min(i + 9, 20))]
+
 
 def test_tables_that_compress_well_are_not_taken_for_small(spark, workdir):
     apply_job_conf(spark)
     spark.range(200_000).select(F.format_string("HGNC:%d", "id").alias("hgnc_id")).write.parquet(f"{workdir}/genes")
     guessed = spark.read.parquet(f"{workdir}/genes")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert int(str(guessed)) >= 200_000 * 32  # a row holds its null bits, the place of the text and the text
+
+
+def test_genes_count_once_per_term_however_many_ways_lead_up(spark):
+    edges = spark.createDataFrame([("BP", t, p, "is_a") for t, p in ("ba", "ca", "db", "dc", "dc")], "ontology string, term string, parent string, relation string")
+    rows = [("BP", "d", 1, "IEA"), ("BP", "d", 1, "IEA"), ("BP", "b", 1, None), ("BP", "d", 2, "IEA"), ("BP", "a", 3, "IDA"), ("MF", "a", 4, "IDA")]
+    found = onto.gene_counts_by_term(onto.ancestor_closure(edges), spark.createDataFrame(rows, ANNOTATION), onto.not_electronic())
+    assert sorted(map(tuple, found.collect())) == [("BP", "a", 3, 2), ("BP", "b", 2, 1), ("BP", "c", 2, 0), ("BP", "d", 2, 0)]
