@@ -6,11 +6,16 @@ Within one branch, with ``w(x)`` the normalised information content of term ``x`
 * ``BMA(A, B) = (sum_s max_t sim(s, t) + sum_t max_s sim(s, t)) / (|A| + |B|)``.
 
 The best match of ``s`` among the terms of gene ``b`` is the largest ``w(x)`` with ``x`` an ancestor of
-``s`` that is also an ancestor of some term of ``b``. Each gene gets one profile row per branch: its
-terms' ancestor arrays, sorted best first, and their union ``U``. Each of the two sums is computed inside
-one row with array functions (intersection, minimum, fold), so no term-by-term product and no per-term
-rows are built or shuffled, and nothing runs in Python. A pair first takes up the union of the other gene,
-one flat array, and meets the nested arrays of its own gene in the last join, so these are never shuffled
+``s`` that is also an ancestor of some term of ``b``. The graph is cut into lines (``ancestor_lines``): of two
+terms on a line, one is an ancestor of the other. So whoever has a term of a line among its ancestors has all
+above it, and the lowest one, with the largest ``w``, stands for them. Two terms share the line from the higher
+of their two lowest ones up, whose ``w`` is the smaller of the two. A gene's profile therefore grows with the lines
+above its terms, not with all their ancestors.
+
+Each gene gets one profile row per branch: the lines above each of its terms, and above any of them. Each of the two
+sums is computed inside one row with array functions, so no term-by-term product and no per-term
+rows are built or shuffled, and nothing runs in Python. A pair first takes up the lines of the other gene,
+in flat arrays, and meets the nested arrays of its own gene in the last join, so these are never shuffled
 once per pair. The pair side is the only large input; it is shuffled by gene, so the hub gene's share is
 split by the skew-join rule.
 """
@@ -19,29 +24,47 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genedup.operators.ontology import BRANCHES, closure_terms
+from genedup.operators.ontology import BRANCHES, closure_terms, path_doubling
 from genedup.session import broadcast_limit, materialize
 
 SCORE_COLUMNS = {"BP": "sim_bp", "MF": "sim_mf", "CC": "sim_cc"}
 
 
+def ancestor_lines(closure: DataFrame, ranked: DataFrame) -> DataFrame:
+    """(ontology, ancestor, w, line): the numbered ancestors of ``ranked`` cut into lines, each named by the number of its top.
+
+    A term goes on to its parent with the smallest number, and a parent takes up the child with the largest one. Numbers
+    rise on the way up, so ``w`` never does, and a cycle in the graph cannot close a line.
+    """
+    low = ranked.select("ontology", F.col("ancestor").alias("term"), F.col("r").alias("low"))
+    high = ranked.select("ontology", "ancestor", F.col("r").alias("high"))
+    steps = (closure.where("distance = 1").join(low, ["ontology", "term"]).join(high, ["ontology", "ancestor"]).where("low < high")
+             .groupBy("ontology", "low").agg(F.min("high").alias("high"))
+             .groupBy("ontology", "high").agg(F.max("low").alias("low")))
+    alone = ranked.select("ontology", F.col("r").alias("term"), F.col("r").alias("ancestor"), F.lit(0).alias("distance"))
+    above = path_doubling(alone.unionByName(steps.select("ontology", F.col("low").alias("term"), F.col("high").alias("ancestor"),
+                                                         F.lit(1).alias("distance"))), "min", "ancestor-lines")
+    tops = above.groupBy("ontology", F.col("term").alias("r")).agg(F.max("ancestor").cast("int").alias("line"))
+    return ranked.join(tops, ["ontology", "r"]).select("ontology", "ancestor", "w", "line")
+
+
 class Corpus:
     """The per-branch tables pair scoring needs, built once and shared by all scoring jobs.
 
     ``graph_terms``: (entrez_id, ontology, term), each gene's non-electronic terms in the branch graph.
     ``terms``: the same, in branches whose normalised IC is defined.
-    ``profiles``: (entrez_id, ontology, n_terms, term_ancestors, ancestors), one row per gene and branch:
-    for each of the gene's terms its ancestors as aligned arrays of numbers ``r`` (best first) and
-    weights ``w``, and the union of the numbers. A gene's row is bounded by its own annotations and the
-    depth of the ontology, not by the data volume. ``store`` writes the profiles once and reads them
-    back, since every scoring job joins them twice.
+    ``profiles``: (entrez_id, ontology, n_terms, term_lines, lines, weights), one row per gene and branch:
+    for each of the gene's terms the lines of its ancestors as aligned arrays of names ``line`` and largest
+    weights ``w``, and the same for all terms together. A gene's row is bounded by its own annotations and the
+    width of the ontology above them, not by the data volume. ``store`` writes the profiles it is to make once and
+    reads them back, since every scoring job joins them twice.
     """
 
     def __init__(self, closure: DataFrame, ic: DataFrame, term_sets: DataFrame,
-                 store: Callable[[DataFrame], DataFrame] = lambda df: materialize(df, "gene-profiles")):
+                 store: Callable[[Callable[[], DataFrame]], DataFrame] = lambda make: materialize(make(), "gene-profiles")):
         self._store = store
         self.closure = closure.select("ontology", "term", "ancestor")
         self.ic = ic.select("ontology", "term", "ic", "ic_norm")
@@ -58,37 +81,44 @@ class Corpus:
         # of rows per branch, whatever the annotation volume.
         ranked = w.select("ontology", "ancestor", "w", F.row_number().over(
             Window.partitionBy("ontology").orderBy(F.col("w").desc(), F.col("ancestor"))).cast("long").alias("r"))
-        # Each term's ancestor arrays are built once per term (a table the size of the closure), then
-        # attached to the genes' terms: a gene's profile is the list of its terms' arrays.
+        self._full_closure, self._ranked = closure, ranked
+        # Each term's ancestor arrays, best first, for the similarity of single terms: a table the size of the closure.
         self.term_arrays = (self.closure.join(ranked, ["ontology", "ancestor"])
                             .groupBy("ontology", "term")
                             .agg(F.array_sort(F.collect_list(F.struct("r", "w", F.col("ancestor").alias("id"))))
                                  .alias("_a"))
                             .select("ontology", "term", F.struct(F.col("_a.r").alias("r"), F.col("_a.w").alias("w"),
                                                                  F.col("_a.id").alias("id")).alias("anc")))
-        per_term = self.terms.join(self.term_arrays, ["ontology", "term"]).select(
-            "entrez_id", "ontology", F.struct(F.col("anc.r").alias("r"), F.col("anc.w").alias("w")).alias("anc"))
-        # Dealt before they are gathered, rows stay in order of term, so that the equal arrays of neighbours compress.
-        profiles = (per_term.repartition("entrez_id", "ontology").groupBy("entrez_id", "ontology")
-                    .agg(F.count(F.lit(1)).alias("n_terms"), F.collect_list("anc").alias("term_ancestors"))
-                    .withColumn("ancestors", F.array_distinct(F.flatten(F.col("term_ancestors.r")))))
-        self._profiles = profiles
         self._materialized = None
         self.profile_bytes = None
 
+    def _gene_profiles(self) -> DataFrame:
+        """The profiles, made from the lines of each term, which are gathered once per term."""
+        best_first = lambda labels: F.sort_array(labels, asc=False)
+        term_lines = (self.closure.join(ancestor_lines(self._full_closure, self._ranked), ["ontology", "ancestor"])
+                      .groupBy("ontology", "term", "line").agg(F.max("w").alias("w"))
+                      .groupBy("ontology", "term").agg(best_first(F.collect_list(F.struct("w", "line"))).alias("a")))
+        # Dealt before they are gathered, rows stay in order of term, so that the equal arrays of neighbours compress.
+        genes = (self.terms.join(term_lines, ["ontology", "term"]).repartition("entrez_id", "ontology").groupBy("entrez_id", "ontology")
+                 .agg(F.count(F.lit(1)).alias("n_terms"), F.collect_list("a").alias("all"))
+                 .withColumn("flat", best_first(F.flatten("all"))).withColumn("lines", F.array_distinct("flat.line")))
+        return genes.select(
+            "entrez_id", "ontology", "n_terms", "lines",
+            F.transform("all", lambda a: F.struct(a["line"].alias("line"), a["w"].alias("w"))).alias("term_lines"),
+            F.transform("lines", lambda line: _weight(F.col("flat.line"), F.col("flat.w"), line)).alias("weights"))
+
     @property
     def profiles(self) -> DataFrame:
         """The gene profiles, written once, with an estimate of each row's size in memory.
 
         Nested arrays compress well on disk, so the file size understates what a broadcast would hold;
-        ``profile_bytes`` sums the row sizes instead (eight per array element plus row, array and
+        ``profile_bytes`` sums the row sizes instead (twelve per line plus row, array and
         struct headers), and pair scoring broadcasts the profiles only below the session's limit.
         """
         if self._materialized is None:
-            per_term = F.aggregate(F.col("term_ancestors"), F.lit(0).cast("long"),
-                                   lambda acc, t: acc + 48 + 16 * F.size(t["r"]))
-            row_bytes = 64 + 8 * F.size(F.col("ancestors")) + per_term
-            self._materialized = self._store(self._profiles.withColumn("row_bytes", row_bytes))
+            per_term = F.aggregate(F.col("term_lines"), F.lit(0).cast("long"), lambda acc, t: acc + 64 + 12 * F.size(t["line"]))
+            row_bytes = 96 + 12 * F.size(F.col("lines")) + per_term
+            self._materialized = self._store(lambda: self._gene_profiles().withColumn("row_bytes", row_bytes))
             self.profile_bytes = self._materialized.agg(F.sum("row_bytes")).first()[0] or 0
         return self._materialized
 
@@ -117,35 +147,40 @@ def unordered_pairs(pairs: DataFrame) -> DataFrame:
             .agg(F.max(F.col("_f")).alias("want_lo_hi"), F.max(~F.col("_f")).alias("want_hi_lo")))
 
 
-def _half_sum(term_ancestors: str, other_ancestors: str):
+def _weight(lines: Column, weights: Column, line: Column) -> Column:
+    """The weight that stands where ``line`` first occurs in ``lines``."""
+    return F.element_at(weights, F.array_position(lines, line).cast("int"))
+
+
+def _half_sum(term_lines: str, other_lines: str, other_weights: str) -> Column:
     """Sum over one gene's terms of the best match in the other gene.
 
-    A term's best match is the largest w over its ancestors that are also ancestors of some term of
-    the other gene: the smallest shared ancestor number, whose w sits at the same position of the
-    term's w array; 0 when they share none. Evaluated inside the row, so no term-by-term rows are
-    built or shuffled.
+    On each line that both have above them, the best shared ancestor is the higher of their two lowest ones, so its
+    weight is the smaller of the two. A term's best match is the largest of these weights, 0 when they share no
+    line. Evaluated inside the row, so no term-by-term rows are built or shuffled.
     """
-    def best(anc):
-        top = F.array_min(F.array_intersect(anc["r"], F.col(other_ancestors)))
-        return F.coalesce(F.element_at(anc["w"], F.array_position(anc["r"], top).cast("int")), F.lit(0.0))
-    return F.aggregate(F.col(term_ancestors), F.lit(0.0), lambda acc, anc: acc + best(anc))
+    def best(term):
+        shared = F.array_intersect(term["line"], F.col(other_lines))
+        return F.coalesce(F.array_max(F.transform(shared, lambda line: F.least(
+            _weight(term["line"], term["w"], line), _weight(F.col(other_lines), F.col(other_weights), line)))), F.lit(0.0))
+    return F.aggregate(F.col(term_lines), F.lit(0.0), lambda acc, term: acc + best(term))
 
 
 def best_match_average(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """(entrez_gene, entrez_paralog, ontology, score) for every pair and branch where both genes score.
 
-    Each unordered pair gives two rows, one for the terms of either gene. A row meets the ancestor union of
+    Each unordered pair gives two rows, one for the terms of either gene. A row meets the lines of
     the other gene, then the profile of its own gene, and keeps one number; the two are added up per pair.
     Both directions of a pair are then emitted with the same score, so the result is symmetric by construction.
     """
-    own = corpus.profiles.select(F.col("entrez_id").alias("gene"), "ontology", "n_terms", "term_ancestors")
-    other = corpus.profiles.select(F.col("entrez_id").alias("other"), "ontology", F.col("ancestors").alias("other_ancestors"))
+    own = corpus.profiles.select(F.col("entrez_id").alias("gene"), "ontology", "n_terms", "term_lines")
+    other = corpus.profiles.select(F.col("entrez_id").alias("other"), "ontology", "lines", "weights")
     ends = F.explode(F.array(F.struct(F.col("gene_lo").alias("gene"), F.col("gene_hi").alias("other")),
                              F.struct(F.col("gene_hi").alias("gene"), F.col("gene_lo").alias("other"))))
     halves = (unordered_pairs(pairs).select(ends.alias("e"), "want_lo_hi", "want_hi_lo").select("e.*", "want_lo_hi", "want_hi_lo")
               .join(corpus.profile_side(other), "other").join(corpus.profile_side(own), ["gene", "ontology"])
               .select(F.least("gene", "other").alias("gene_lo"), F.greatest("gene", "other").alias("gene_hi"), "ontology",
-                      "want_lo_hi", "want_hi_lo", "n_terms", _half_sum("term_ancestors", "other_ancestors").alias("half")))
+                      "want_lo_hi", "want_hi_lo", "n_terms", _half_sum("term_lines", "lines", "weights").alias("half")))
     score = F.sum("half") / F.sum("n_terms")
     scored = halves.groupBy("gene_lo", "gene_hi", "ontology", "want_lo_hi", "want_hi_lo").agg(
         F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))

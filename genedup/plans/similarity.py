@@ -42,7 +42,7 @@ def build_corpus(spark: SparkSession, data_dir: str, annotated_before: datetime
 
     ic = keep(spark, "information-content", inputs, information_content)
     term_sets = evidence.where(F.col("kept") == 1).select("entrez_id", "ontology", "term")
-    return sim.Corpus(closure, ic, term_sets, lambda profiles: keep(spark, "gene-profiles", inputs, lambda: profiles))
+    return sim.Corpus(closure, ic, term_sets, lambda make: keep(spark, "gene-profiles", inputs, make))
 
 
 def _entrez_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

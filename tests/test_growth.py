@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from genedup.operators import ontology as onto
+from genedup.operators import similarity as sim
 from genedup.session import apply_job_conf
 
 ANNOTATION = "ontology string, term string, entrez_id long, evidence string"
@@ -29,3 +30,20 @@ def test_genes_count_once_per_term_however_many_ways_lead_up(spark):
     rows = [("BP", "d", 1, "IEA"), ("BP", "d", 1, "IEA"), ("BP", "b", 1, None), ("BP", "d", 2, "IEA"), ("BP", "a", 3, "IDA"), ("MF", "a", 4, "IDA")]
     found = onto.gene_counts_by_term(onto.ancestor_closure(edges), spark.createDataFrame(rows, ANNOTATION), onto.not_electronic())
     assert sorted(map(tuple, found.collect())) == [("BP", "a", 3, 2), ("BP", "b", 2, 1), ("BP", "c", 2, 0), ("BP", "d", 2, 0)]
+
+
+def test_profiles_do_not_grow_with_the_depth_of_the_ontology(spark):
+    """A chain of 20 terms with a side branch: genes hold one entry per line above them, and score by their best shared ancestor."""
+    steps = [(f"t{i:02d}", f"t{i - 1:02d}") for i in range(1, 20)] + [("side", "t05"), ("t05", "t07")]  # the last one closes a cycle
+    edges = spark.createDataFrame([("BP", t, p, "is_a") for t, p in steps], "ontology string, term string, parent string, relation string")
+    closure = onto.ancestor_closure(edges)
+    terms = {1: "t19", 2: "side", 3: "t12"} | {10 + i: f"t{i:02d}" for i in range(20)}
+    annotations = spark.createDataFrame([("BP", t, g, "IDA") for g, t in terms.items()], ANNOTATION)
+    ic = onto.information_content(closure, annotations)
+    corpus = sim.Corpus(closure, ic, onto.gene_term_sets(annotations))
+    lines = {r.entrez_id: len(r.lines) for r in corpus.profiles.collect()}
+    assert lines.keys() == terms.keys() and max(lines.values()) <= 4  # the cycle cuts the chain
+    weight = {r.term: r.ic_norm for r in ic.collect()}
+    pairs = spark.createDataFrame([(1, 2), (3, 1), (2, 3)], "entrez_gene long, entrez_paralog long")
+    found = {(r.entrez_gene, r.entrez_paralog): r.score for r in sim.best_match_average(pairs, corpus).collect()}
+    assert found == {(1, 2): weight["t07"], (3, 1): weight["t12"], (2, 3): weight["t07"]}
