@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from genedup.operators import ontology as onto
 from genedup.operators import similarity as sim
-from genedup.session import apply_job_conf
+from genedup.session import DEFAULT_CONF, apply_job_conf
 
 ANNOTATION = "ontology string, term string, entrez_id long, evidence string"
 
@@ -47,3 +47,9 @@ def test_profiles_do_not_grow_with_the_depth_of_the_ontology(spark):
     pairs = spark.createDataFrame([(1, 2), (3, 1), (2, 3)], "entrez_gene long, entrez_paralog long")
     found = {(r.entrez_gene, r.entrez_paralog): r.score for r in sim.best_match_average(pairs, corpus).collect()}
     assert found == {(1, 2): weight["t07"], (3, 1): weight["t12"], (2, 3): weight["t07"]}
+
+
+def test_a_partition_fits_a_task_once_its_rows_are_unpacked():
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        packed = int(DEFAULT_CONF[f"spark.sql.adaptive.{size}"].removesuffix("m"))
+        assert packed * 20 <= 512  # megabytes; homolog rows take some 20 times their compressed size
