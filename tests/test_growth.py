@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from genedup.operators import domains
 from genedup.operators import ontology as onto
 from genedup.operators import similarity as sim
 from genedup.session import DEFAULT_CONF, apply_job_conf
@@ -53,3 +54,18 @@ def test_a_partition_fits_a_task_once_its_rows_are_unpacked():
     for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
         packed = int(DEFAULT_CONF[f"spark.sql.adaptive.{size}"].removesuffix("m"))
         assert packed * 20 <= 512  # megabytes; homolog rows take some 20 times their compressed size
+
+
+def test_repeated_domains_are_dropped_before_they_meet_the_genes(spark):
+    """Their rows compress so well that a partition of them would be larger in memory than its size tells."""
+    genes = spark.createDataFrame([("g1",), ("g2",)], "hgnc_id string")
+    rows = spark.createDataFrame([("g1", "d")] * 50 + [("g2", "d"), ("g3", "e"), (None, "e"), ("g2", "")], "hgnc_id string, pfam string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = domains.gene_domains(genes, rows, "pfam")
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert -1 < plan.index("Join LeftSemi") < plan.index("Aggregate")
+        assert sorted(map(tuple, found.collect())) == [("g1", "d"), ("g2", "d")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
