@@ -207,13 +207,21 @@ def pair_go_similarity(pairs: DataFrame, corpus: Corpus, branches=BRANCHES) -> D
 def needed_term_pairs(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """Distinct (ontology, term_a, term_b) over every scorable pair: the first gene's terms times the second's.
 
-    Repeats are removed between the two joins: many genes share a term, so a hub gene keeps one row per term
-    however many paralog genes ask for it.
+    Each pair first takes up the terms of the end that stands in fewer pairs, and repeats are removed before it meets the
+    other one: many genes share a term, so a hub gene keeps one row per term of its partners, however many they are.
     """
-    ta = corpus.graph_terms.select(F.col("entrez_id").alias("entrez_gene"), "ontology", F.col("term").alias("term_a"))
-    tb = corpus.graph_terms.select(F.col("entrez_id").alias("entrez_paralog"), "ontology", F.col("term").alias("term_b"))
-    asked = requested_pairs(pairs).join(ta, "entrez_gene").select("ontology", "term_a", "entrez_paralog").distinct()
-    return asked.join(tb, ["entrez_paralog", "ontology"]).select("ontology", "term_a", "term_b").distinct()
+    asked = requested_pairs(pairs)
+    n = F.count(F.lit(1))
+    ends = (asked.join(asked.groupBy("entrez_gene").agg(n.alias("n_gene")), "entrez_gene")
+            .join(asked.groupBy("entrez_paralog").agg(n.alias("n_paralog")), "entrez_paralog"))
+    gene_first = F.col("n_gene") <= F.col("n_paralog")
+    ends = ends.select(gene_first.alias("gene_first"), F.when(gene_first, F.col("entrez_gene")).otherwise(F.col("entrez_paralog")).alias("few"),
+                       F.when(gene_first, F.col("entrez_paralog")).otherwise(F.col("entrez_gene")).alias("many"))
+    few, many = (corpus.graph_terms.select(F.col("entrez_id").alias(end), "ontology", F.col("term").alias(f"{end}_term")) for end in ("few", "many"))
+    met = ends.join(few, "few").select("ontology", "many", "gene_first", "few_term").distinct().join(many, ["many", "ontology"])
+    first, second = F.col("few_term"), F.col("many_term")
+    return met.select("ontology", F.when(F.col("gene_first"), first).otherwise(second).alias("term_a"),
+                      F.when(F.col("gene_first"), second).otherwise(first).alias("term_b")).distinct()
 
 
 def _best_shared(term_pairs: DataFrame, corpus: Corpus) -> DataFrame:

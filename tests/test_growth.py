@@ -69,3 +69,23 @@ def test_repeated_domains_are_dropped_before_they_meet_the_genes(spark):
         assert sorted(map(tuple, found.collect())) == [("g1", "d"), ("g2", "d")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_hub_gene_asks_once_for_each_term_of_its_partners(spark):
+    edges = spark.createDataFrame([("BP", t, "root", "is_a") for t in "abcd"], "ontology string, term string, parent string, relation string")
+    closure = onto.ancestor_closure(edges)
+    terms = {0: "ab", 1: "d"} | {g: "c" for g in range(2, 300)}
+    annotations = spark.createDataFrame([("BP", t, g, "IDA") for g, of_gene in terms.items() for t in of_gene], ANNOTATION)
+    corpus = sim.Corpus(closure, onto.information_content(closure, annotations), onto.gene_term_sets(annotations))
+    asked = [(0, g) for g in range(2, 300)] + [(g, 0) for g in range(2, 300)] + [(1, 2)]
+    found = sim.needed_term_pairs(spark.createDataFrame(asked, "entrez_gene long, entrez_paralog long"), corpus)
+    assert sorted((r.term_a, r.term_b) for r in found.collect()) == [("a", "c"), ("b", "c"), ("c", "a"), ("c", "b"), ("d", "c")]
+    nodes, rows = [found._jdf.queryExecution().executedPlan().finalPhysicalPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if "Join" in node.nodeName():
+            rows.append(node.metrics().apply("numOutputRows").value())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if "QueryStage" in node.nodeName():
+            nodes.append(node.plan())
+    assert max(rows) <= len(asked)  # a row per pair, not one per pair and term of the hub
