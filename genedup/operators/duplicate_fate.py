@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genedup.operators.ontology import annotations_in_graph
+from genedup.operators.ontology import annotations_in_graph, term_numbers
 from genedup.operators.pairs import HP, ensembl_lookup
 from genedup.operators.paralog_stats import MAIN_CHROMOSOMES
 from genedup.operators.similarity import unordered_pairs
@@ -62,18 +62,21 @@ def term_retention(entrez_pairs: DataFrame, terms: DataFrame, closure: DataFrame
     A gene has the ancestors of its terms too. ``expected`` is the ratio if partners were unrelated. Genes count once per
     term, weighted by their number of pairs; only terms that both genes of a pair have become rows per pair.
     """
-    held = (annotations_in_graph(terms, closure).join(closure.select("ontology", "term", "ancestor"), ["ontology", "term"])
-            .groupBy("ontology", "entrez_id").agg(F.collect_set("ancestor").alias("held")))
+    numbers = term_numbers(closure)
+    above = (closure.select("ontology", "term", "ancestor").join(numbers.withColumnRenamed("term", "ancestor"), ["ontology", "ancestor"])
+             .groupBy("ontology", "term").agg(F.array_sort(F.collect_list("number")).alias("above")))
+    held = (annotations_in_graph(terms, closure).join(above, ["ontology", "term"])
+            .groupBy("ontology", "entrez_id").agg(F.array_distinct(F.flatten(F.collect_list("above"))).alias("held")))
     low, high = (held.select("ontology", F.col("entrez_id").alias(gene), F.col("held").alias(f"{gene}_held")) for gene in ("gene_lo", "gene_hi"))
     pairs = unordered_pairs(entrez_pairs).select("gene_lo", "gene_hi").join(low, "gene_lo").join(high, ["ontology", "gene_hi"])
     ends = pairs.select("ontology", F.explode(F.array("gene_lo", "gene_hi")).alias("entrez_id"))
     of_gene = ends.groupBy("ontology", "entrez_id").agg(F.count(F.lit(1)).alias("n"))
-    once = of_gene.join(held, ["ontology", "entrez_id"]).select("ontology", F.explode("held").alias("term"), "n")
-    counted = once.groupBy("ontology", "term").agg(F.sum("n").alias("n_ends"))
-    both = (pairs.select("ontology", F.explode(F.array_intersect("gene_lo_held", "gene_hi_held")).alias("term"))
-            .groupBy("ontology", "term").agg(F.count(F.lit(1)).alias("n_both")))
+    once = of_gene.join(held, ["ontology", "entrez_id"]).select("ontology", F.explode("held").alias("number"), "n")
+    counted = once.groupBy("ontology", "number").agg(F.sum("n").alias("n_ends"))
+    both = (pairs.select("ontology", F.explode(F.array_intersect("gene_lo_held", "gene_hi_held")).alias("number"))
+            .groupBy("ontology", "number").agg(F.count(F.lit(1)).alias("n_both")))
     totals = of_gene.groupBy("ontology").agg(F.sum("n").alias("all_ends"))
     n_both, p = F.coalesce("n_both", F.lit(0).cast("long")), F.col("n_ends") / F.col("all_ends")
-    out = counted.join(both, ["ontology", "term"], "left").join(totals, "ontology")
+    out = counted.join(both, ["ontology", "number"], "left").join(totals, "ontology").join(numbers, ["ontology", "number"])
     return out.select("ontology", "term", (F.col("n_ends") - n_both).alias("n_either"), n_both.alias("n_both"),
                       (n_both / (F.col("n_ends") - n_both)).alias("retention"), (p / (2 - p)).alias("expected"))

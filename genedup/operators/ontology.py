@@ -123,6 +123,12 @@ def closure_terms(closure: DataFrame) -> DataFrame:
     return closure.where(F.col("distance") == 0).select("ontology", "term")
 
 
+def term_numbers(closure: DataFrame) -> DataFrame:
+    """(ontology, term, number): the terms of each branch counted in order of id. Sets of numbers are smaller and faster than sets of ids."""
+    return closure_terms(closure).select("ontology", "term", F.row_number().over(
+        Window.partitionBy("ontology").orderBy("term")).alias("number"))
+
+
 def annotations_in_graph(branch_annotations: DataFrame, closure: DataFrame) -> DataFrame:
     """Branch annotations whose term is a term of that branch's graph."""
     return branch_annotations.join(closure_terms(closure), ["ontology", "term"], "left_semi")
@@ -206,8 +212,7 @@ def gene_counts_by_term(closure: DataFrame, annotations: DataFrame, flag: F.Colu
     ``annotations`` may repeat rows. Each annotated term brings the numbers of its ancestors as one array. The arrays of a
     gene are united in its row, so genes are never shuffled once per ancestor, and only counts leave the tasks.
     """
-    numbers = closure_terms(closure).select("ontology", "term", F.row_number().over(
-        Window.partitionBy("ontology").orderBy("term")).alias("number"))
+    numbers = term_numbers(closure)
     above = (closure.select("ontology", "term", "ancestor").join(numbers.withColumnRenamed("term", "ancestor"), ["ontology", "ancestor"])
              .groupBy("ontology", "term").agg(F.array_sort(F.collect_list("number")).alias("above")))
     genes = (annotations.groupBy("ontology", "term", "entrez_id").agg(F.max(flag.cast("int")).alias("f"))

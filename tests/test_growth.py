@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from genedup.operators import domains
+from genedup.operators import domains, duplicate_fate
 from genedup.operators import ontology as onto
 from genedup.operators import similarity as sim
 from genedup.session import DEFAULT_CONF, apply_job_conf
@@ -89,3 +89,16 @@ def test_a_hub_gene_asks_once_for_each_term_of_its_partners(spark):
         if "QueryStage" in node.nodeName():
             nodes.append(node.plan())
     assert max(rows) <= len(asked)  # a row per pair, not one per pair and term of the hub
+
+
+def test_pairs_carry_the_terms_of_their_genes_as_numbers(spark):
+    edges = spark.createDataFrame([("BP", "a", "root", "is_a"), ("BP", "b", "root", "is_a")], "ontology string, term string, parent string, relation string")
+    terms = spark.createDataFrame([(1, "BP", "a"), (2, "BP", "a"), (2, "BP", "b"), (3, "BP", "b")], "entrez_id long, ontology string, term string")
+    pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 3)], "entrez_gene long, entrez_paralog long")
+    found = duplicate_fate.term_retention(pairs, terms, onto.ancestor_closure(edges))
+    assert sorted((r.term, r.n_either, r.n_both) for r in found.collect()) == [("a", 2, 1), ("b", 2, 0), ("root", 2, 2)]
+    nodes = [found._jdf.queryExecution().optimizedPlan()]
+    while nodes:
+        node = nodes.pop()
+        assert "array<string>" not in node.schema().simpleString()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
