@@ -5,19 +5,13 @@ Within one branch, with ``w(x)`` the normalised information content of term ``x`
 * ``sim(s, t)`` is the largest ``w(x)`` over common ancestors ``x`` of ``s`` and ``t`` (0 if none);
 * ``BMA(A, B) = (sum_s max_t sim(s, t) + sum_t max_s sim(s, t)) / (|A| + |B|)``.
 
-The best match of ``s`` among the terms of gene ``b`` is the largest ``w(x)`` with ``x`` an ancestor of
-``s`` that is also an ancestor of some term of ``b``. The graph is cut into lines (``ancestor_lines``): of two
-terms on a line, one is an ancestor of the other. So whoever has a term of a line among its ancestors has all
-above it, and the lowest one, with the largest ``w``, stands for them. Two terms share the line from the higher
-of their two lowest ones up, whose ``w`` is the smaller of the two. A gene's profile therefore grows with the lines
-above its terms, not with all their ancestors.
-
-Each gene gets one profile row per branch: the lines above each of its terms, and above any of them. Each of the two
-sums is computed inside one row with array functions, so no term-by-term product and no per-term
-rows are built or shuffled, and nothing runs in Python. A pair first takes up the lines of the other gene,
-in flat arrays, and meets the nested arrays of its own gene in the last join, so these are never shuffled
-once per pair. The pair side is the only large input; it is shuffled by gene, so the hub gene's share is
-split by the skew-join rule.
+The best match of ``s`` among the terms of gene ``b`` is the largest ``w(x)`` with ``x`` an ancestor of ``s`` that is also an
+ancestor of some term of ``b``, and BMA is the mean of the best matches of all terms of both genes.
+
+Each gene has one profile row: the numbers of its own terms. Only these are shuffled. What lies above a term is bounded by the
+vocabulary and broadcast; it is looked up where a pair meets the other gene, one row per term at a time, and each
+row leaves one number. The pair side is the only large input. It is shuffled by gene, and pairs of the hub gene
+are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -27,28 +21,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genedup.operators.ontology import BRANCHES, closure_terms, path_doubling
+from genedup.operators.ontology import BRANCHES, closure_terms
 from genedup.session import broadcast_limit, materialize
 
 SCORE_COLUMNS = {"BP": "sim_bp", "MF": "sim_mf", "CC": "sim_cc"}
-
-
-def ancestor_lines(closure: DataFrame, ranked: DataFrame) -> DataFrame:
-    """(ontology, ancestor, w, line): the numbered ancestors of ``ranked`` cut into lines, each named by the number of its top.
-
-    A term goes on to its parent with the smallest number, and a parent takes up the child with the largest one. Numbers
-    rise on the way up, so ``w`` never does, and a cycle in the graph cannot close a line.
-    """
-    low = ranked.select("ontology", F.col("ancestor").alias("term"), F.col("r").alias("low"))
-    high = ranked.select("ontology", "ancestor", F.col("r").alias("high"))
-    steps = (closure.where("distance = 1").join(low, ["ontology", "term"]).join(high, ["ontology", "ancestor"]).where("low < high")
-             .groupBy("ontology", "low").agg(F.min("high").alias("high"))
-             .groupBy("ontology", "high").agg(F.max("low").alias("low")))
-    alone = ranked.select("ontology", F.col("r").alias("term"), F.col("r").alias("ancestor"), F.lit(0).alias("distance"))
-    above = path_doubling(alone.unionByName(steps.select("ontology", F.col("low").alias("term"), F.col("high").alias("ancestor"),
-                                                         F.lit(1).alias("distance"))), "min", "ancestor-lines")
-    tops = above.groupBy("ontology", F.col("term").alias("r")).agg(F.max("ancestor").cast("int").alias("line"))
-    return ranked.join(tops, ["ontology", "r"]).select("ontology", "ancestor", "w", "line")
+#: The pairs of one gene are scored in so many parts, as the hub gene stands in a tenth of all.
+PARTS = 4
 
 
 class Corpus:
@@ -56,11 +34,11 @@ class Corpus:
 
     ``graph_terms``: (entrez_id, ontology, term), each gene's non-electronic terms in the branch graph.
     ``terms``: the same, in branches whose normalised IC is defined.
-    ``profiles``: (entrez_id, ontology, n_terms, term_lines, lines, weights), one row per gene and branch:
-    for each of the gene's terms the lines of its ancestors as aligned arrays of names ``line`` and largest
-    weights ``w``, and the same for all terms together. A gene's row is bounded by its own annotations and the
-    width of the ontology above them, not by the data volume. ``store`` writes the profiles it is to make once and
-    reads them back, since every scoring job joins them twice.
+    ``above``: (number, ontology, above, weights), one row per term, numbered through all branches: its ancestors' numbers,
+    best first, and their weights.
+    ``profiles``: (entrez_id, terms, n_above), one row per gene: the numbers of its terms in all branches, and how many
+    ancestors these have. ``store`` writes the profiles it is to make once and reads them back, since every scoring job
+    joins them twice.
     """
 
     def __init__(self, closure: DataFrame, ic: DataFrame, term_sets: DataFrame,
@@ -81,7 +59,6 @@ class Corpus:
         # of rows per branch, whatever the annotation volume.
         ranked = w.select("ontology", "ancestor", "w", F.row_number().over(
             Window.partitionBy("ontology").orderBy(F.col("w").desc(), F.col("ancestor"))).cast("long").alias("r"))
-        self._full_closure, self._ranked = closure, ranked
         # Each term's ancestor arrays, best first, for the similarity of single terms: a table the size of the closure.
         self.term_arrays = (self.closure.join(ranked, ["ontology", "ancestor"])
                             .groupBy("ontology", "term")
@@ -89,37 +66,27 @@ class Corpus:
                                  .alias("_a"))
                             .select("ontology", "term", F.struct(F.col("_a.r").alias("r"), F.col("_a.w").alias("w"),
                                                                  F.col("_a.id").alias("id")).alias("anc")))
+        # Numbers of different branches differ, by their remainder.
+        branch = F.array_position(F.array(*map(F.lit, BRANCHES)), F.col("ontology"))
+        number = lambda r: (r * len(BRANCHES) + branch).cast("int")
+        self._numbered = self.term_arrays.join(
+            ranked.select("ontology", F.col("ancestor").alias("term"), number(F.col("r")).alias("number")), ["ontology", "term"])
+        self.above = self._numbered.select("number", "ontology", F.transform("anc.r", number).alias("above"), F.col("anc.w").alias("weights"))
         self._materialized = None
         self.profile_bytes = None
 
-    def _gene_profiles(self) -> DataFrame:
-        """The profiles, made from the lines of each term, which are gathered once per term."""
-        best_first = lambda labels: F.sort_array(labels, asc=False)
-        term_lines = (self.closure.join(ancestor_lines(self._full_closure, self._ranked), ["ontology", "ancestor"])
-                      .groupBy("ontology", "term", "line").agg(F.max("w").alias("w"))
-                      .groupBy("ontology", "term").agg(best_first(F.collect_list(F.struct("w", "line"))).alias("a")))
-        # Dealt before they are gathered, rows stay in order of term, so that the equal arrays of neighbours compress.
-        genes = (self.terms.join(term_lines, ["ontology", "term"]).repartition("entrez_id", "ontology").groupBy("entrez_id", "ontology")
-                 .agg(F.count(F.lit(1)).alias("n_terms"), F.collect_list("a").alias("all"))
-                 .withColumn("flat", best_first(F.flatten("all"))).withColumn("lines", F.array_distinct("flat.line")))
-        return genes.select(
-            "entrez_id", "ontology", "n_terms", "lines",
-            F.transform("all", lambda a: F.struct(a["line"].alias("line"), a["w"].alias("w"))).alias("term_lines"),
-            F.transform("lines", lambda line: _weight(F.col("flat.line"), F.col("flat.w"), line)).alias("weights"))
-
     @property
     def profiles(self) -> DataFrame:
-        """The gene profiles, written once, with an estimate of each row's size in memory.
+        """The gene profiles, written once, with an estimate of their size in memory.
 
-        Nested arrays compress well on disk, so the file size understates what a broadcast would hold;
-        ``profile_bytes`` sums the row sizes instead (twelve per line plus row, array and
-        struct headers), and pair scoring broadcasts the profiles only below the session's limit.
+        ``profile_bytes`` counts the ancestors that pair scoring looks up for each gene too, which no file size tells;
+        the profiles are broadcast only below the session's limit.
         """
         if self._materialized is None:
-            per_term = F.aggregate(F.col("term_lines"), F.lit(0).cast("long"), lambda acc, t: acc + 64 + 12 * F.size(t["line"]))
-            row_bytes = 96 + 12 * F.size(F.col("lines")) + per_term
-            self._materialized = self._store(lambda: self._gene_profiles().withColumn("row_bytes", row_bytes))
-            self.profile_bytes = self._materialized.agg(F.sum("row_bytes")).first()[0] or 0
+            terms = self._numbered.select("ontology", "term", "number", F.size("anc.r").alias("n"))
+            self._materialized = self._store(lambda: self.terms.join(terms, ["ontology", "term"]).groupBy("entrez_id").agg(
+                F.array_sort(F.collect_list("number")).alias("terms"), F.sum("n").alias("n_above")))
+            self.profile_bytes = self._materialized.agg(F.sum(96 + 4 * (F.size("terms") + F.col("n_above")))).first()[0] or 0
         return self._materialized
 
     def profile_side(self, df: DataFrame) -> DataFrame:
@@ -147,61 +114,70 @@ def unordered_pairs(pairs: DataFrame) -> DataFrame:
             .agg(F.max(F.col("_f")).alias("want_lo_hi"), F.max(~F.col("_f")).alias("want_hi_lo")))
 
 
-def _weight(lines: Column, weights: Column, line: Column) -> Column:
-    """The weight that stands where ``line`` first occurs in ``lines``."""
-    return F.element_at(weights, F.array_position(lines, line).cast("int"))
+def _ancestors_by_gene(corpus: Corpus) -> DataFrame:
+    """(other, part, <branch>...): per gene and branch the ancestors of its terms, empty where it has no term.
+
+    The profiles are dealt by gene while they are small, and the ancestors are looked up and gathered where they then lie.
+    """
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    dealt = corpus.profiles.select(F.col("entrez_id").alias("other"), "terms", part).repartition("other", "part")
+    found = dealt.select("other", "part", F.explode("terms").alias("number")).join(F.broadcast(corpus.above.drop("weights")), "number")
+    return found.groupBy("other", "part").agg(*(
+        F.array_distinct(F.flatten(F.collect_list(F.when(F.col("ontology") == b, F.col("above"))))).alias(b) for b in BRANCHES))
 
 
-def _half_sum(term_lines: str, other_lines: str, other_weights: str) -> Column:
-    """Sum over one gene's terms of the best match in the other gene.
+def pair_go_similarity(pairs: DataFrame, corpus: Corpus, branches=BRANCHES) -> DataFrame:
+    """Every input pair with one score column per branch, null where that branch cannot score it.
 
-    On each line that both have above them, the best shared ancestor is the higher of their two lowest ones, so its
-    weight is the smaller of the two. A term's best match is the largest of these weights, 0 when they share no
-    line. Evaluated inside the row, so no term-by-term rows are built or shuffled.
+    A pair asked for in both directions is scored once. It gives two rows, one for the terms of either gene; each term
+    finds its best match among the ancestors of the other gene. Null ends and equal ones stay, without a score.
     """
-    def best(term):
-        shared = F.array_intersect(term["line"], F.col(other_lines))
-        return F.coalesce(F.array_max(F.transform(shared, lambda line: F.least(
-            _weight(term["line"], term["w"], line), _weight(F.col(other_lines), F.col(other_weights), line)))), F.lit(0.0))
-    return F.aggregate(F.col(term_lines), F.lit(0.0), lambda acc, term: acc + best(term))
+    gene, paralog = F.col("entrez_gene"), F.col("entrez_paralog")
+    turned = F.coalesce(gene > paralog, F.lit(False))
+    asked = (pairs.groupBy(F.when(turned, paralog).otherwise(gene).alias("low"), F.when(turned, gene).otherwise(paralog).alias("high"))
+             .agg(F.count_if(~turned).cast("int").alias("n"), F.count_if(turned).cast("int").alias("n_turned")))
+    way = lambda a, b, back: F.struct(F.col(a).alias("gene"), F.col(b).alias("other"), F.lit(back).alias("back"))
+    ends = asked.select("n", "n_turned", F.inline(F.array(way("low", "high", False), way("high", "low", True))))
+    own = corpus.profiles.select(F.col("entrez_id").alias("gene"), "terms")
+    met = (ends.join(corpus.profile_side(own), "gene", "left").withColumn("part", F.pmod("gene", F.lit(PARTS)).cast("int"))
+           .join(corpus.profile_side(_ancestors_by_gene(corpus)), ["other", "part"], "left")
+           .select("gene", "other", "back", "n", "n_turned", *BRANCHES, F.explode_outer("terms").alias("number"))
+           .join(F.broadcast(corpus.above), "number", "left"))
+
+    def best_match(branch: str) -> Column:
+        shared = F.array_min(F.array_intersect("above", branch))
+        weight = F.get("weights", (F.array_position("above", shared) - 1).cast("int"))
+        return F.when((F.col("ontology") == branch) & (F.size(branch) > 0), F.coalesce(weight, F.lit(0.0)))
+
+    low, high = F.when(F.col("back"), F.col("other")).otherwise(F.col("gene")), F.when(F.col("back"), F.col("gene")).otherwise(F.col("other"))
+    scored = met.groupBy(low.alias("low"), high.alias("high"), "n", "n_turned").agg(*(F.avg(best_match(b)).alias(b) for b in branches))
+    # Each requested direction is given as often as it was asked for.
+    directions = F.concat(F.array_repeat(F.struct(F.col("low").alias("entrez_gene"), F.col("high").alias("entrez_paralog")), F.col("n")),
+                          F.array_repeat(F.struct(F.col("high").alias("entrez_gene"), F.col("low").alias("entrez_paralog")), F.col("n_turned")))
+    different = F.col("low") < F.col("high")
+    return scored.select(F.inline(directions), *(F.when(different, F.col(b)).alias(SCORE_COLUMNS[b]) for b in branches))
 
 
 def best_match_average(pairs: DataFrame, corpus: Corpus) -> DataFrame:
-    """(entrez_gene, entrez_paralog, ontology, score) for every pair and branch where both genes score.
+    """(entrez_gene, entrez_paralog, ontology, score) for every requested pair and branch where both genes score."""
+    return scores_by_branch(pair_go_similarity(requested_pairs(pairs), corpus))
 
-    Each unordered pair gives two rows, one for the terms of either gene. A row meets the lines of
-    the other gene, then the profile of its own gene, and keeps one number; the two are added up per pair.
-    Both directions of a pair are then emitted with the same score, so the result is symmetric by construction.
-    """
-    own = corpus.profiles.select(F.col("entrez_id").alias("gene"), "ontology", "n_terms", "term_lines")
-    other = corpus.profiles.select(F.col("entrez_id").alias("other"), "ontology", "lines", "weights")
-    ends = F.explode(F.array(F.struct(F.col("gene_lo").alias("gene"), F.col("gene_hi").alias("other")),
-                             F.struct(F.col("gene_hi").alias("gene"), F.col("gene_lo").alias("other"))))
-    halves = (unordered_pairs(pairs).select(ends.alias("e"), "want_lo_hi", "want_hi_lo").select("e.*", "want_lo_hi", "want_hi_lo")
-              .join(corpus.profile_side(other), "other").join(corpus.profile_side(own), ["gene", "ontology"])
-              .select(F.least("gene", "other").alias("gene_lo"), F.greatest("gene", "other").alias("gene_hi"), "ontology",
-                      "want_lo_hi", "want_hi_lo", "n_terms", _half_sum("term_lines", "lines", "weights").alias("half")))
-    score = F.sum("half") / F.sum("n_terms")
-    scored = halves.groupBy("gene_lo", "gene_hi", "ontology", "want_lo_hi", "want_hi_lo").agg(
-        F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
-    # Emit each requested direction: a pair asked for one way only is not returned reversed.
-    both = F.explode(F.array(
-        F.when(F.col("want_lo_hi"), F.struct(F.col("gene_lo").alias("entrez_gene"),
-                                             F.col("gene_hi").alias("entrez_paralog"))),
-        F.when(F.col("want_hi_lo"), F.struct(F.col("gene_hi").alias("entrez_gene"),
-                                             F.col("gene_lo").alias("entrez_paralog"))))).alias("p")
-    return (scored.select(both, "ontology", "score").where(F.col("p").isNotNull())
-            .select("p.entrez_gene", "p.entrez_paralog", "ontology", "score"))
 
+def scores_by_branch(scored: DataFrame) -> DataFrame:
+    """Rows with one score column per branch, once per branch that scores them: (..., ontology, score)."""
+    kept = [c for c in scored.columns if c not in SCORE_COLUMNS.values()]
+    branches = F.array(*(F.struct(F.lit(b).alias("ontology"), F.col(name).alias("score")) for b, name in SCORE_COLUMNS.items()))
+    return scored.select(*kept, F.inline(branches)).where(F.col("score").isNotNull())
 
-def pair_go_similarity(pairs: DataFrame, corpus: Corpus, branches=BRANCHES) -> DataFrame:
-    """Every input pair with one score column per branch, null where that branch cannot score it."""
-    scores = best_match_average(pairs, corpus)
-    wide = scores.groupBy("entrez_gene", "entrez_paralog").agg(*[
-        F.max(F.when(F.col("ontology") == b, F.col("score"))).alias(SCORE_COLUMNS[b]) for b in branches])
-    base = pairs.select("entrez_gene", "entrez_paralog")
-    return base.join(wide, ["entrez_gene", "entrez_paralog"], "left").select(
-        "entrez_gene", "entrez_paralog", *[SCORE_COLUMNS[b] for b in branches])
+
+def score_rows(rows: DataFrame, corpus: Corpus) -> DataFrame:
+    """``rows``, repeats kept, with one score column per branch for their ``entrez_gene`` and ``entrez_paralog``.
+
+    The rows are written once, as they are read twice: for their pairs, and to take up the scores.
+    """
+    rows = materialize(rows, "rows-to-score")
+    scores = pair_go_similarity(requested_pairs(rows), corpus)
+    return rows.join(scores, ["entrez_gene", "entrez_paralog"], "left").select(*rows.columns, *SCORE_COLUMNS.values())
 
 
 def needed_term_pairs(pairs: DataFrame, corpus: Corpus) -> DataFrame:
@@ -273,7 +249,7 @@ def unscorable_pairs(similarity: DataFrame) -> DataFrame:
 
 
 def gene_mean_similarity(bma: DataFrame) -> DataFrame:
-    """Per (gene, branch): scored paralog genes, mean and largest score."""
+    """Per (gene, branch): scored paralog genes, mean and largest score. ``bma`` holds each pair once per branch."""
     return bma.groupBy("entrez_gene", "ontology").agg(
-        F.count_distinct("entrez_paralog").alias("paralog_count"),
+        F.count(F.lit(1)).alias("paralog_count"),
         F.avg("score").alias("mean_score"), F.max("score").alias("max_score"))

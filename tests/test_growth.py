@@ -34,7 +34,7 @@ def test_genes_count_once_per_term_however_many_ways_lead_up(spark):
 
 
 def test_profiles_do_not_grow_with_the_depth_of_the_ontology(spark):
-    """A chain of 20 terms with a side branch: genes hold one entry per line above them, and score by their best shared ancestor."""
+    """A chain of 20 terms with a side branch: genes hold their own term alone, and score by their best shared ancestor."""
     steps = [(f"t{i:02d}", f"t{i - 1:02d}") for i in range(1, 20)] + [("side", "t05"), ("t05", "t07")]  # the last one closes a cycle
     edges = spark.createDataFrame([("BP", t, p, "is_a") for t, p in steps], "ontology string, term string, parent string, relation string")
     closure = onto.ancestor_closure(edges)
@@ -42,8 +42,8 @@ def test_profiles_do_not_grow_with_the_depth_of_the_ontology(spark):
     annotations = spark.createDataFrame([("BP", t, g, "IDA") for g, t in terms.items()], ANNOTATION)
     ic = onto.information_content(closure, annotations)
     corpus = sim.Corpus(closure, ic, onto.gene_term_sets(annotations))
-    lines = {r.entrez_id: len(r.lines) for r in corpus.profiles.collect()}
-    assert lines.keys() == terms.keys() and max(lines.values()) <= 4  # the cycle cuts the chain
+    held = {r.entrez_id: len(r.terms) for r in corpus.profiles.collect()}
+    assert held.keys() == terms.keys() and max(held.values()) == 1
     weight = {r.term: r.ic_norm for r in ic.collect()}
     pairs = spark.createDataFrame([(1, 2), (3, 1), (2, 3)], "entrez_gene long, entrez_paralog long")
     found = {(r.entrez_gene, r.entrez_paralog): r.score for r in sim.best_match_average(pairs, corpus).collect()}
@@ -102,3 +102,27 @@ def test_pairs_carry_the_terms_of_their_genes_as_numbers(spark):
         node = nodes.pop()
         assert "array<string>" not in node.schema().simpleString()
         nodes += [node.children().apply(i) for i in range(node.children().size())]
+
+
+def test_pairs_are_dealt_with_the_terms_of_a_gene_alone(spark):
+    """What lies above the terms grows with the ontology, so no shuffle carries it."""
+    edges = spark.createDataFrame([("BP", t, p, "is_a") for t, p in ("ba", "cb", "db")], "ontology string, term string, parent string, relation string")
+    closure = onto.ancestor_closure(edges)
+    annotations = spark.createDataFrame([("BP", t, g, "IDA") for g, t in {1: "c", 2: "d", 3: "a"}.items()], ANNOTATION)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        corpus = sim.Corpus(closure, onto.information_content(closure, annotations), onto.gene_term_sets(annotations))
+        found = sim.pair_go_similarity(spark.createDataFrame([(1, 2), (2, 1), (3, 3), (None, 1)], "entrez_gene long, entrez_paralog long"), corpus)
+        rows = {(r.entrez_gene, r.entrez_paralog): r.sim_bp for r in found.collect()}
+        assert rows.keys() == {(1, 2), (2, 1), (3, 3), (None, 1)} and rows[1, 2] == rows[2, 1] > 0 and rows[3, 3] is rows[None, 1] is None
+        nodes, dealt = [found._jdf.queryExecution().executedPlan().initialPlan()], []
+        while nodes:
+            node = nodes.pop()
+            if node.nodeName() == "Exchange":
+                dealt += [f for f in node.schema().simpleString()[7:-1].split(",") if "array<" in f]
+            if node.nodeName() != "BroadcastExchange":  # the vocabulary
+                nodes += [node.children().apply(i) for i in range(node.children().size())]
+        assert dealt and set(dealt) == {"terms:array<int>"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
