@@ -9,6 +9,7 @@ from genedup.functions.identity import passes_two_way
 from genedup.operators.ontology import BRANCHES
 from genedup.operators.pairs import HP
 from genedup.operators.quality import unmapped_homolog_genes
+from genedup.operators.similarity import SCORE_COLUMNS
 
 AGE = "hp_subtype_ordinal"
 
@@ -29,19 +30,15 @@ def closest_paralog(pairs: DataFrame) -> DataFrame:
         "hgnc_id", "closest_id", "identity", F.coalesce("mutual", F.lit(False)).alias("mutual"))
 
 
-def scorable_share(aged_pairs: DataFrame, scores: DataFrame) -> DataFrame:
+def scorable_share(scored: DataFrame) -> DataFrame:
     """Per age and branch, how many of the age's distinct Entrez pairs have a score.
 
-    ``aged_pairs`` has (hp_subtype_ordinal, entrez_gene, entrez_paralog), ``scores`` one row per scored pair and branch.
+    ``scored`` has each (hp_subtype_ordinal, entrez_gene, entrez_paralog) once, with one score column per branch.
     """
-    rows = aged_pairs.distinct()
-    branches = F.explode(F.array(*map(F.lit, BRANCHES))).alias("ontology")
-    ages = rows.groupBy(AGE).agg(F.count(F.lit(1)).alias("n_pairs")).select(AGE, "n_pairs", branches)
-    scored = (rows.join(scores.where("score is not null"), ["entrez_gene", "entrez_paralog"])
-              .groupBy(F.col(AGE).alias("_age"), F.col("ontology").alias("_branch")).agg(F.count(F.lit(1)).alias("n")))
-    n = F.coalesce("n", F.lit(0).cast("long"))
-    return (ages.join(scored, F.col(AGE).eqNullSafe(F.col("_age")) & (F.col("ontology") == F.col("_branch")), "left")
-            .select(AGE, "ontology", "n_pairs", n.alias("n_scored"), (n / F.col("n_pairs")).alias("share")))
+    counts = scored.groupBy(AGE).agg(F.count(F.lit(1)).alias("n_pairs"), *(F.count(name).alias(name) for name in SCORE_COLUMNS.values()))
+    branches = F.array(*(F.struct(F.lit(b).alias("ontology"), F.col(name).alias("n_scored")) for b, name in SCORE_COLUMNS.items()))
+    return (counts.select(AGE, "n_pairs", F.inline(branches))
+            .select(AGE, "ontology", "n_pairs", "n_scored", (F.col("n_scored") / F.col("n_pairs")).alias("share")))
 
 
 def close_entrez_pairs(aged_pairs: DataFrame, threshold: float = 50) -> DataFrame:

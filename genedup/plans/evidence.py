@@ -33,8 +33,8 @@ def closest_paralog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_scorable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per duplication age and branch, the share of pairs that annotations allow to score."""
-    rows = _entrez_rows(spark, data_dir).select("hp_subtype_ordinal", "entrez_gene", "entrez_paralog")
-    return evidence.scorable_share(rows, sim.best_match_average(rows, build_corpus(spark, data_dir)))
+    rows = _entrez_rows(spark, data_dir).select("hp_subtype_ordinal", "entrez_gene", "entrez_paralog").distinct()
+    return evidence.scorable_share(sim.score_rows(rows, build_corpus(spark, data_dir)))
 
 
 def propose_gene_terms(spark: SparkSession, data_dir: str) -> DataFrame:
