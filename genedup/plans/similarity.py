@@ -90,7 +90,7 @@ def top_similar_pairs(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
 
 def _scored_pair_rows(spark: SparkSession, data_dir: str, fraction: float | None = None,
                       seed: int | None = None, keep=("hp_subtype_ordinal",)) -> DataFrame:
-    """Coding pair rows (repeats kept, optionally a uniform sample) with their score per branch."""
+    """Coding pair rows (repeats kept, optionally a uniform sample) once per branch that scores them."""
     registry = read_input(spark, data_dir, "registry")
     pairs = pair_ops.coding_pairs(registry, read_input(spark, data_dir, "homologs"))
     if fraction is not None:
@@ -100,9 +100,7 @@ def _scored_pair_rows(spark: SparkSession, data_dir: str, fraction: float | None
         pairs = pairs.where(F.pmod(F.xxhash64(*pairs.columns, F.lit(seed)), F.lit(steps)) < int(fraction * steps))
     rows = pair_ops.with_entrez_ends(registry, pairs.select("hgnc_gene_id", "hp_hgnc_gene_id", *keep))
     rows = rows.select(*keep, "entrez_gene", "entrez_paralog")
-    scores = sim.best_match_average(rows.select("entrez_gene", "entrez_paralog").distinct(),
-                                    build_corpus(spark, data_dir))
-    return rows.join(scores, ["entrez_gene", "entrez_paralog"])
+    return sim.scores_by_branch(sim.score_rows(rows, build_corpus(spark, data_dir)))
 
 
 def similarity_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,13 +160,11 @@ def domain_vs_function(spark: SparkSession, data_dir: str, source: str = "pfam",
     overlap = dom.pair_jaccard(registry, read_input(spark, data_dir, "domains"), keys, source) \
         .where(F.col("jaccard").isNotNull())
     rows = pair_ops.with_entrez_ends(registry, pairs.select("hgnc_gene_id", "hp_hgnc_gene_id", "hp_subtype_ordinal"))
-    scores = sim.best_match_average(rows.select("entrez_gene", "entrez_paralog").distinct(),
-                                    build_corpus(spark, data_dir)).where(F.col("ontology") == branch)
+    scored = sim.scores_by_branch(sim.score_rows(rows, build_corpus(spark, data_dir))).where(F.col("ontology") == branch)
     x, y = F.col("jaccard"), F.col("score")
     sx, sy = F.stddev_pop(x), F.stddev_pop(y)
     corr = F.when((sx > 0) & (sy > 0), F.covar_pop(x, y) / (sx * sy))
-    return (rows.join(overlap, ["hgnc_gene_id", "hp_hgnc_gene_id"])
-            .join(scores, ["entrez_gene", "entrez_paralog"])
+    return (scored.join(overlap, ["hgnc_gene_id", "hp_hgnc_gene_id"])
             .groupBy("hp_subtype_ordinal")
             .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(x).alias("mean_jaccard"), F.avg(y).alias("mean_score"),
                  corr.alias("correlation")))
