@@ -116,9 +116,8 @@ def gene_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
     genes = read_input(spark, data_dir, "registry").select("hgnc_id", "symbol", "entrez_id")
     corpus = build_corpus(spark, data_dir)
-    scores = sim.best_match_average(gene_pairs.entrez_pairs(spark, data_dir), corpus)
-    means = scores.groupBy(F.col("entrez_gene").alias("entrez_id")).agg(*(
-        F.avg(F.when(F.col("ontology") == branch, F.col("score"))).alias(f"mean_{name}") for branch, name in sim.SCORE_COLUMNS.items()))
+    scores = sim.pair_go_similarity(gene_pairs.entrez_pairs(spark, data_dir), corpus)
+    means = scores.groupBy(F.col("entrez_gene").alias("entrez_id")).agg(*(F.avg(name).alias(f"mean_{name}") for name in sim.SCORE_COLUMNS.values()))
     terms = ontology.gene_term_sets(ontology.branch_annotation_rows(read_input(spark, data_dir, "go_annotations")))
     closest = closest_paralog(spark, data_dir).select("hgnc_id", "closest_id", F.col("identity").alias("closest_identity"))
     counts = [(domains.interpro_domains(spark, data_dir), "hgnc_id", "n_interpro"),
